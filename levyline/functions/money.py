@@ -19,10 +19,27 @@ def cents(amount: ColumnOrName) -> Column:
     return column(amount).cast(MONEY)
 
 
+def count_cents(amount: ColumnOrName) -> Column:
+    """An amount of whole cents as their number."""
+    return (column(amount) * 100).cast("bigint")
+
+
+def from_cents(number: ColumnOrName) -> Column:
+    return cents(column(number) * F.lit(CENT))
+
+
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the sum over matching rows, rounded only at the end, and 0 if there are none."""
-    counted = column(amount) if where is None else F.when(where, column(amount))
-    return cents(or_zero(F.sum(counted)))
+    """Aggregate: the sum of whole-cent amounts over matching rows, 0 if there are none.
+
+    A sum of decimals outgrows 64 bits and then allocates on every row. Adding up the cents as
+    integers is just as exact and takes half the time.
+    """
+    return from_cents(or_zero(F.sum(_only(count_cents(amount), where))))
+
+
+def rounded_total(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: like `total`, for amounts with fractions of a cent. Only the sum is rounded."""
+    return cents(or_zero(F.sum(_only(column(amount), where))))
 
 
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -44,3 +61,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Co
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`, to one decimal place."""
     return ratio(column(part) * 100, whole, 1)
+
+
+def _only(value: Column, where: Column | None) -> Column:
+    return value if where is None else F.when(where, value)

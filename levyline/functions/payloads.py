@@ -6,13 +6,11 @@ between numbers and text. Both matter to a load, so payloads are read as variant
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from levyline.schema import STORED, Field
+from levyline.schema import Field
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -21,60 +19,48 @@ def parse_sealed(payload: Column) -> Column:
     """Parse the payload as the first item of an array whose second item is its own hash.
 
     Spark's parser ignores whatever follows the first complete value. The hash is found in
-    second place only if the payload was exactly one value; `members_of` checks that.
+    second place only if the payload was exactly one value; `unseal` checks that.
     """
     seal = F.xxhash64(payload).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
 
 
-def members_of(sealed: Column, payload: Column) -> Column:
-    """The members by name, or null unless the payload is exactly one JSON object."""
+def unseal(sealed: Column, payload: Column) -> Column:
+    """The parsed payload, or null unless it is exactly one JSON object."""
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(payload)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
-
-
-def fits_table(members: Column, table_name: Column) -> Column:
-    """Whether the table exists and each member that names one of its columns fits the type."""
-    catalog = {
-        table.name: {field.name: field.type.simpleString() for field in table.fields}
-        for table in STORED.values()
-    }
-    declared = F.from_json(F.lit(json.dumps(catalog)), "map<string,map<string,string>>")[table_name]
-    types = {field.type for table in STORED.values() for field in table.fields}
-
-    def acceptable(member: Column) -> Column:
-        verdict = F.when(F.is_variant_null(member["value"]), True)
-        for data_type in sorted(types, key=str):
-            verdict = verdict.when(
-                declared[member["key"]] == data_type.simpleString(),
-                _fits(member["value"], data_type),
-            )
-        return verdict.otherwise(True)
+    return F.when(intact & payload.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
 
-    return members.isNotNull() & declared.isNotNull() & F.forall(F.map_entries(members), acceptable)
 
+def is_omitted(document: Column, field: Field) -> Column:
+    return _member(document, field, "variant").isNull()
 
-def is_omitted(members: Column, field: Field) -> Column:
-    return members[field.name].isNull()
 
+def member_value(document: Column, field: Field) -> Column:
+    """The typed value of a column, null if it cannot be converted.
 
-def member_value(members: Column, field: Field) -> Column:
-    """The typed value of a column. Only an omitted member takes the default; a null stays."""
-    stated = members[field.name].try_cast(field.type)
+    Only an omitted member takes the default; an explicit null stays null.
+    """
+    if isinstance(field.type, DateType):
+        stated = F.regexp_extract(_member(document, field, "string"), ISO_DAY, 0).try_cast("date")
+    else:
+        stated = _member(document, field, field.type.simpleString())
     if field.default is None:
         return stated
     default = F.lit(field.default).cast(field.type)
-    return F.when(is_omitted(members, field), default).otherwise(stated)
+    return F.coalesce(stated, F.when(is_omitted(document, field), default))
 
 
-def _fits(value: Column, data_type: DataType) -> Column:
-    kind = F.schema_of_variant(value)
-    if isinstance(data_type, IntegralType):
-        right_kind = kind == "BIGINT"
-    elif isinstance(data_type, DecimalType):
-        right_kind = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    elif isinstance(data_type, DateType):
-        right_kind = value.try_cast("string").rlike(ISO_DAY)
+def member_fits(document: Column, field: Field, value: Column) -> Column:
+    """Whether the member behind a `member_value` was omitted, null or of the column's type."""
+    kind = F.coalesce(F.schema_of_variant(_member(document, field, "variant")), F.lit("VOID"))
+    if isinstance(field.type, IntegralType):
+        right_kind = kind.isin("VOID", "BIGINT")
+    elif isinstance(field.type, DecimalType):
+        right_kind = ~kind.isin("STRING", "BOOLEAN")
     else:
-        return kind == "STRING"
-    return right_kind & value.try_cast(data_type).isNotNull()
+        right_kind = kind == "STRING"
+    return F.when(value.isNull(), kind == "VOID").otherwise(right_kind)
+
+
+def _member(document: Column, field: Field, as_type: str) -> Column:
+    return F.try_variant_get(document, f"$.{field.name}", as_type)

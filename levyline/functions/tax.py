@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from levyline.functions.columns import ColumnOrName, column
-from levyline.functions.money import cents
+from levyline.functions.money import cents, count_cents, from_cents
 
 # Labels of a wrongly taxed line, as they appear in reports and alerts.
 UNDER_COLLECTED = "UNDER-COLLECTED (liability)"
@@ -21,6 +21,11 @@ def line_amount() -> Column:
     return cents(F.col("quantity") * F.col("unit_price"))
 
 
+def sales_total() -> Column:
+    """Aggregate: the total `line_amount` of raw lines, without multiplying decimals for each."""
+    return from_cents(F.sum(F.col("quantity") * count_cents("unit_price")))
+
+
 def sold_exempt() -> Column:
     return F.col("exemption_applied") == 1
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
-from levyline.functions.columns import or_zero
 from levyline.functions.money import total
-from levyline.operators.ledger import Ledger
+from levyline.operators.ledger import RATE_SCOPE, Ledger
 from levyline.operators.ordering import RowNumber, scan
 from levyline.operators.relational import join_summary
 from levyline.sources.scratch import stash
@@ -76,9 +75,12 @@ def invoice_anomaly_scores(ledger: Ledger) -> DataFrame:
 
 def _invoice_signals(ledger: Ledger) -> DataFrame:
     invoice = ["transaction_id", "invoice_no", "customer_id", "state_code"]
-    # Overlapping rates repeat a line. It counts once here, under the rate that started last.
-    newest_rate_first = Window.partitionBy("transaction_id", "line_id").orderBy(
-        F.desc("effective_from"), "rate_id"
+    # Overlapping rates would repeat a line, so here each rate ends when the next one starts.
+    next_start = F.lead("effective_from").over(
+        Window.partitionBy(*RATE_SCOPE).orderBy("effective_from", "rate_id")
+    )
+    rates = ledger.tax_rates.withColumn(
+        "effective_to", F.least("effective_to", F.date_sub(next_start, 1))
     )
     amount = F.col("invoice_amount").cast("double")
 
@@ -86,9 +88,8 @@ def _invoice_signals(ledger: Ledger) -> DataFrame:
         return F.log1p(F.greatest(value, F.lit(0.0)))
 
     return (
-        ledger.detail.withColumn("choice", F.row_number().over(newest_rate_first))
-        .where(F.col("choice") == 1)
-        .groupBy(*invoice, tax.sold_exempt().cast("int").alias("exempt"))
+        ledger.replace(tax_rates=rates)
+        .detail.groupBy(*invoice, tax.sold_exempt().cast("int").alias("exempt"))
         .agg(
             total("line_amount").alias("invoice_amount"),
             total(F.col("quantity") * F.col("list_price")).alias("list_amount"),
@@ -106,7 +107,7 @@ def _invoice_signals(ledger: Ledger) -> DataFrame:
 
 
 def _customer_baselines(invoices: DataFrame) -> DataFrame:
-    """Per customer and state: the invoices sent there, and sums over all the customer's invoices."""
+    """Per customer and state: the invoices sent there, and sums over all of the customer's."""
     sums = {"invoices": F.lit(1), "exempt_sum": F.col("exempt")}
     for name in MIN_SPREADS:
         sums |= {f"{name}_sum": F.col(name), f"{name}_squares": F.col(name) * F.col(name)}

@@ -113,12 +113,13 @@ def _product_risk(lines: DataFrame) -> DataFrame:
     seen = F.sum("seen").over(product) - F.col("seen")
     wrong = F.sum("wrong").over(product) - F.col("wrong")
     error_rate = (wrong + PRIOR_LINES * PRIOR_ERROR_RATE) / (seen + PRIOR_LINES)
+    band = F.floor(error_rate * PRODUCT_RISK_BANDS)
     return (
         lines.groupBy("product_id", "fold")
         .agg(
             F.count_if(evidence).alias("seen"), F.count_if(evidence & F.col("wrong")).alias("wrong")
         )
-        .select("product_id", "fold", F.floor(error_rate * PRODUCT_RISK_BANDS).alias("product_risk"))
+        .select("product_id", "fold", band.alias("product_risk"))
     )
 
 

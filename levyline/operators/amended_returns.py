@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions.columns import any_of, zero_filled
-from levyline.functions.payloads import member_value
 from levyline.functions.rules import missing_values, values_out_of_range
 from levyline.operators import merging
 from levyline.operators.admission import UNREADABLE
@@ -18,16 +17,16 @@ from levyline.sources.tables import TaxTables
 def screen_submissions(tables: TaxTables) -> DataFrame:
     """The staged returns as typed columns, with the `reason` why one is unusable, else null."""
     staged = tables.staged_rows.where(F.col("target_table") == TAX_RETURNS.name)
-    values = {field.name: member_value(F.col("members"), field) for field in TAX_RETURNS.fields[1:]}
-    submissions = parse_records(staged, keep_payload=True).withColumns(values)
+    records = parse_records(staged, [TAX_RETURNS], keep_payload=True)
+    submissions = records.select("*", f"{TAX_RETURNS.name}.*")
     reason = (
-        F.when(F.col("members").isNull(), UNREADABLE)
+        F.when(F.col(TAX_RETURNS.name).isNull(), UNREADABLE)
         .when(any_of(missing_values(TAX_RETURNS).values()), merging.MISSING_VALUE)
         .when(any_of(values_out_of_range(TAX_RETURNS).values()), merging.BAD_PERIOD)
         .when(~F.col("jurisdiction_known"), merging.UNKNOWN_JURISDICTION)
     )
     return merging.mark_known_jurisdiction(submissions, tables.jurisdictions).select(
-        "record_id", "received_at", "payload", *values, reason.alias("reason")
+        "record_id", "received_at", "payload", *TAX_RETURNS.columns[1:], reason.alias("reason")
     )
 
 

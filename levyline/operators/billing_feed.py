@@ -1,4 +1,4 @@
-"""The billing feed: new, corrected and voided lines, each event a full image of line and invoice."""
+"""The billing feed: new, corrected and voided lines, each a full image of line and invoice."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def merged_lines(ledger: Ledger) -> DataFrame:
 
 
 def merged_invoices(ledger: Ledger) -> DataFrame:
-    """The invoices as the latest usable upsert of any of their lines shows them. None is removed."""
+    """The invoices as in the latest usable upsert of any of their lines. None is removed."""
     events = (
         usable_events(ledger.billing_feed)
         .where(merging.is_upsert())

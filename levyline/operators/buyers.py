@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
-from levyline.functions.money import total
+from levyline.functions.money import rounded_total
 from levyline.operators.components import connected_components
 from levyline.operators.coverage import cover_spans, mark_covered
 from levyline.operators.ledger import Ledger
@@ -29,7 +29,7 @@ def buyer_groups(ledger: Ledger) -> DataFrame:
 
 
 def buyer_group_exposure(ledger: Ledger) -> DataFrame:
-    """Tax on unsupported exempt sales per buyer, and how much a sister account's proof would cure."""
+    """Tax on unsupported exempt sales per buyer, and what a sister account's proof would cure."""
     linked = stash(_linked_accounts(ledger), "linked-accounts")
     holder = ["group_id", "jurisdiction_id"]
     # An account's own certificates cover none of these sales, so any cover is another account's.
@@ -41,8 +41,8 @@ def buyer_group_exposure(ledger: Ledger) -> DataFrame:
         .groupBy("group_id", "group_size")
         .agg(
             F.count_distinct("customer_id").alias("exposed_accounts"),
-            total(tax.statutory_tax()).alias("exposure"),
-            total(tax.statutory_tax(), where=F.col("curable")).alias("curable_exposure"),
+            rounded_total(tax.statutory_tax()).alias("exposure"),
+            rounded_total(tax.statutory_tax(), where=F.col("curable")).alias("curable_exposure"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""The change log of the certificate file: merging it, keeping its history and pricing its effect."""
+"""The certificate change log: merging it, keeping its history and pricing its effect."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levyline.functions import tax
 from levyline.functions.columns import any_of
-from levyline.functions.money import total
+from levyline.functions.money import rounded_total
 from levyline.functions.rules import missing_values
 from levyline.operators import merging
 from levyline.operators.coverage import cover_spans, mark_covered
@@ -108,9 +108,9 @@ def certificate_change_impact(ledger: Ledger) -> DataFrame:
         .where(tax.is_taxable())
         .groupBy("state_code")
         .agg(
-            total(tax.statutory_tax(), where=~was_covered).alias("exposure_before"),
-            total(tax.statutory_tax(), where=~now_covered).alias("exposure_after"),
-            total(tax.statutory_tax(), where=~was_covered & now_covered).alias("cured"),
-            total(tax.statutory_tax(), where=was_covered & ~now_covered).alias("added"),
+            rounded_total(tax.statutory_tax(), where=~was_covered).alias("exposure_before"),
+            rounded_total(tax.statutory_tax(), where=~now_covered).alias("exposure_after"),
+            rounded_total(tax.statutory_tax(), where=~was_covered & now_covered).alias("cured"),
+            rounded_total(tax.statutory_tax(), where=was_covered & ~now_covered).alias("added"),
         )
     )

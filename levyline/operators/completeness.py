@@ -48,7 +48,7 @@ def invoice_register(ledger: Ledger) -> DataFrame:
 
 
 def detail_tie_out(ledger: Ledger) -> DataFrame:
-    """All lines, classed by whether the detail view drops them, leaves them unrated or repeats them.
+    """All lines, by whether the detail view drops them, leaves them unrated or repeats them.
 
     Each of `LINE_CLASSES` has a row, showing the ledger's figures beside those of the view.
     """
@@ -75,7 +75,7 @@ def detail_tie_out(ledger: Ledger) -> DataFrame:
         .groupBy(dropped_as.alias("dropped_as"), "num_rates")
         .agg(
             F.count("*").alias("lines"),
-            total(tax.line_amount()).alias("amount"),
+            tax.sales_total().alias("amount"),
             total("tax_collected").alias("tax"),
         )
     )

@@ -47,8 +47,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     def best_offer(offers: DataFrame, one: str, other: str) -> DataFrame:
         better = F.when(priority(one) <= priority(other), F.col(one)).otherwise(F.col(other))
+        either_end = F.explode(F.array("source", "target"))
         return (
-            offers.select(F.explode(F.array("source", "target")).alias("node"), better.alias("offer"))
+            offers.select(either_end.alias("node"), better.alias("offer"))
             .groupBy("node")
             .agg(F.min_by("offer", priority("offer")).alias("leader"))
         )

@@ -7,7 +7,7 @@ particular certificate must be named.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,20 +50,20 @@ def exempt_sale_days(invoices: DataFrame) -> DataFrame:
     return invoices.where(tax.sold_exempt()).select(*SALE_DAY).distinct()
 
 
-def contenders(certificates: DataFrame, preference: Column) -> DataFrame:
-    """The certificates that can be the best choice for some day, by greatest `preference`.
+def contenders(certificates: DataFrame, prefer: Callable[[str], Column]) -> DataFrame:
+    """The certificates that can be chosen for some day, if `prefer` (min or max) picks among ids.
 
-    A certificate never wins if a preferred one was issued the same day and lasts as long.
-    Dropping those leaves few per day of issue, however many the holder has. Returns the
-    holder, `issued_date`, `expiry_date` and `preference`.
+    A certificate is never chosen if a preferred one was issued the same day and lasts as long.
+    Dropping those leaves a holder only a few per day of issue, however many are on file, so
+    matching them to the holder's sale days is bounded by the calendar and not by the data.
     """
     longest_first = Window.partitionBy(*HOLDER, "issued_date").orderBy(
         F.desc_nulls_first("expiry_date")
     )
     return (
         certificates.groupBy(*HOLDER, "issued_date", "expiry_date")
-        .agg(F.max(preference).alias("preference"))
-        .withColumn("best_so_far", F.max("preference").over(up_to_here(longest_first)))
-        .where(F.col("preference") == F.col("best_so_far"))
+        .agg(prefer("certificate_id").alias("certificate_id"))
+        .withColumn("best_so_far", prefer("certificate_id").over(up_to_here(longest_first)))
+        .where(F.col("certificate_id") == F.col("best_so_far"))
         .drop("best_so_far")
     )

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
 from levyline.functions.columns import any_of, zero_filled
 from levyline.functions.dates import falls_within
-from levyline.operators.coverage import HOLDER, SALE_DAY, contenders, exempt_sale_days
+from levyline.operators.coverage import (
+    HOLDER,
+    SALE_DAY,
+    contenders,
+    cover_spans,
+    exempt_sale_days,
+    uncovered,
+)
 from levyline.operators.ledger import Ledger, line_totals
 from levyline.operators.relational import join_summary
 
@@ -26,15 +33,18 @@ def exemption_certificate_audit(ledger: Ledger) -> DataFrame:
     Every expired certificate is listed with the full invoice amount, even if a renewal covers
     the sale, so the amounts must not be added up. `exempt_invoice_support` honours renewals.
     """
+    sale_days, certificates = exempt_sale_days(ledger.invoices), ledger.exemption_certificates
     issued_by_then = F.col("issued_date") <= F.col("txn_date")
-    none_on_file = F.col("issued_date").isNull()
-    doubts = join_summary(
-        exempt_sale_days(ledger.invoices),
-        ledger.exemption_certificates,
-        HOLDER,
-        "left",
-        issued_by_then,
-    ).where(none_on_file | (F.col("expiry_date") < F.col("txn_date")))
+    first_issues = certificates.groupBy(*HOLDER).agg(F.min("issued_date").alias("issued_date"))
+    undocumented = sale_days.join(first_issues, HOLDER, "left").where(
+        F.col("issued_date").isNull() | ~issued_by_then
+    )
+    expired = sale_days.join(certificates, HOLDER).where(
+        issued_by_then & (F.col("expiry_date") < F.col("txn_date"))
+    )
+    doubts = expired.withColumn("risk_flag", F.lit(EXPIRED_CERTIFICATE)).unionByName(
+        undocumented.withColumn("risk_flag", F.lit(NO_CERTIFICATE)), allowMissingColumns=True
+    )
     doubtful_sales = ledger.state_invoices.where(tax.sold_exempt()).join(doubts, SALE_DAY)
     return (
         ledger.with_customer(doubtful_sales)
@@ -46,7 +56,7 @@ def exemption_certificate_audit(ledger: Ledger) -> DataFrame:
             "txn_date",
             "certificate_no",
             "expiry_date",
-            F.when(none_on_file, NO_CERTIFICATE).otherwise(EXPIRED_CERTIFICATE).alias("risk_flag"),
+            "risk_flag",
             F.col("invoice_amount").alias("exempt_sales_at_risk"),
         )
         .orderBy(F.desc("exempt_sales_at_risk"), "invoice_no", "certificate_no")
@@ -59,29 +69,30 @@ def exempt_invoice_support(ledger: Ledger) -> DataFrame:
     COVERED names the latest issued valid certificate, EXPIRED the one that ran out last and
     ISSUED_LATER the first to follow. Ties go to the greatest `certificate_id`.
     """
-
-    def outcome(strength: int, nearness: Column, status: str, days_outside: Column) -> Column:
-        return F.struct(
-            F.lit(strength).alias("strength"),
-            nearness.alias("nearness"),
-            F.col("preference").alias("certificate_id"),
+    certificates = contenders(ledger.exemption_certificates, F.max).withColumn(
+        "id_order", F.cume_dist().over(Window.partitionBy(*HOLDER).orderBy("certificate_id"))
+    )
+    age, overdue = F.datediff("txn_date", "issued_date"), F.datediff("txn_date", "expiry_date")
+    distances = {
+        "COVERED": F.when(falls_within("txn_date", "issued_date", "expiry_date"), age),
+        "EXPIRED": F.when(age >= 0, overdue),
+        "ISSUED_LATER": -age,
+    }
+
+    def nearest(status: str, days: Column) -> Column:
+        # `id_order` lies above 0 and at most 1, so it decides only between equal numbers of days.
+        choice = F.struct(
             F.lit(status).alias("status"),
-            days_outside.alias("days_outside"),
+            F.min_by("certificate_id", days - F.col("id_order")).alias("certificate_id"),
+            (F.lit(0) if status == "COVERED" else F.min(days)).alias("days_outside"),
         )
+        return F.when(F.min(days).isNotNull(), choice)
 
-    until_issue = F.datediff("issued_date", "txn_date")
-    since_expiry = F.datediff("txn_date", "expiry_date")
-    support = (
-        F.when(until_issue > 0, outcome(1, -until_issue, "ISSUED_LATER", until_issue))
-        .when(since_expiry > 0, outcome(2, -since_expiry, "EXPIRED", since_expiry))
-        .otherwise(outcome(3, until_issue, "COVERED", F.lit(0)))
-    )
-    certificates = contenders(ledger.exemption_certificates, F.col("certificate_id"))
     best_per_day = (
         exempt_sale_days(ledger.invoices)
         .join(certificates, HOLDER)
         .groupBy(*SALE_DAY)
-        .agg(F.max(support).alias("best"))
+        .agg(F.coalesce(*[nearest(*case) for case in distances.items()]).alias("best"))
     )
     exempt = ledger.invoices.where(tax.sold_exempt())
     return join_summary(exempt, best_per_day, SALE_DAY, "left").select(
@@ -102,32 +113,27 @@ def exemption_type_mismatches(ledger: Ledger) -> DataFrame:
         (F.col("customer_type") == customer_type) & (F.col("exemption_type") == exemption_type)
         for customer_type, exemption_type in CLAIMABLE.items()
     )
-    # A fitting certificate beats all others, so if the best one does not fit, none does.
-    fitting_then_lowest_id = F.struct(
-        fits.alias("fits"),
-        F.bitwise_not("certificate_id").alias("reversed_id"),
-        "customer_type",
-        "certificate_no",
-        "exemption_type",
-    )
     certificates = ledger.with_customer(ledger.exemption_certificates)
+    misfits = certificates.where(~fits)
+    exempt = ledger.invoices.where(tax.sold_exempt())
+    suspects = join_summary(exempt, misfits.select(*HOLDER).distinct(), HOLDER, "left_semi")
     mismatched_days = (
-        exempt_sale_days(ledger.invoices)
-        .join(contenders(certificates, fitting_then_lowest_id), HOLDER)
+        uncovered(exempt_sale_days(suspects), cover_spans(certificates.where(fits)))
+        .join(contenders(misfits, F.min), HOLDER)
         .where(falls_within("txn_date", "issued_date", "expiry_date"))
         .groupBy(*SALE_DAY)
-        .agg(F.max("preference").alias("best"))
-        .where(~F.col("best.fits"))
+        .agg(F.min("certificate_id").alias("certificate_id"))
+        .join(misfits.drop(*HOLDER), "certificate_id")
     )
     return (
-        join_summary(ledger.invoices.where(tax.sold_exempt()), mismatched_days, SALE_DAY)
+        exempt.join(mismatched_days, SALE_DAY)
         .join(line_totals(ledger.invoice_lines), "transaction_id", "left")
         .select(
             "transaction_id",
             "invoice_no",
-            "best.customer_type",
-            "best.certificate_no",
-            "best.exemption_type",
+            "customer_type",
+            "certificate_no",
+            "exemption_type",
             *zero_filled("invoice_amount"),
         )
     )

@@ -143,7 +143,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     """`line_count`, `invoice_amount` and `tax_collected` per `transaction_id`."""
     return lines.groupBy("transaction_id").agg(
         F.count("*").alias("line_count"),
-        total(tax.line_amount()).alias("invoice_amount"),
+        tax.sales_total().alias("invoice_amount"),
         total("tax_collected").alias("tax_collected"),
     )
 

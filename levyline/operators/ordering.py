@@ -109,6 +109,15 @@ def up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def sort_exceptions(rows: DataFrame, order_by: Sequence[ColumnOrName], unique: str) -> DataFrame:
+    """Sort the few rows that a large join leaves, breaking ties by the `unique` column.
+
+    Spark runs the stage before a sort twice, the first time only to sample it. Parking the
+    rows in a shuffle makes that stage a cheap one.
+    """
+    return rows.repartition(unique).orderBy(*order_by, unique)
+
+
 def scan(rows: DataFrame, order_by: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
     """Sort `rows` and add one column per measure. The result is in that order.
 

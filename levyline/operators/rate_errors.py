@@ -11,6 +11,7 @@ from levyline.functions import tax
 from levyline.functions.dates import falls_within, month_label, month_start
 from levyline.functions.money import CENT, cents, ratio, total
 from levyline.operators.ledger import RATE_SCOPE, Ledger
+from levyline.operators.ordering import sort_exceptions
 from levyline.operators.relational import broadcast_if_small
 
 
@@ -21,21 +22,18 @@ def rate_change_impact(
 
     The rate is applied even where its row marks the category as untaxed.
     """
-    return (
-        ledger.detail.where(tax.sold_taxed())
-        .where((F.col("state_code") == state_code) & (F.col("tax_category") == tax_category))
-        .orderBy("txn_date", "line_id")
-        .select(
-            "invoice_no",
-            "state_code",
-            "txn_date",
-            "tax_category",
-            "line_amount",
-            F.col("combined_rate").alias("rate_in_effect"),
-            cents(tax.statutory_tax()).alias("expected_tax"),
-            "tax_collected",
-            cents(tax.statutory_tax() - F.col("tax_collected")).alias("shortfall"),
-        )
+    in_scope = (F.col("state_code") == state_code) & (F.col("tax_category") == tax_category)
+    lines = ledger.detail.where(in_scope & tax.sold_taxed())
+    return sort_exceptions(lines, ["txn_date"], "line_id").select(
+        "invoice_no",
+        "state_code",
+        "txn_date",
+        "tax_category",
+        "line_amount",
+        F.col("combined_rate").alias("rate_in_effect"),
+        cents(tax.statutory_tax()).alias("expected_tax"),
+        "tax_collected",
+        cents(tax.statutory_tax() - F.col("tax_collected")).alias("shortfall"),
     )
 
 

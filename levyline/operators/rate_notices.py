@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levyline.functions import tax
 from levyline.functions.columns import any_of
 from levyline.functions.dates import month_label, month_start
-from levyline.functions.money import cents, total
+from levyline.functions.money import cents, rounded_total
 from levyline.functions.rules import missing_values, values_out_of_range
 from levyline.operators import merging
 from levyline.operators.ledger import RATE_SCOPE, Ledger, join_rates
@@ -54,8 +54,8 @@ def rate_notice_restatement(ledger: Ledger) -> DataFrame:
         join_rates(sales, rates, [*RATE_SCOPE, "restated"])
         .groupBy("state_code", month_start("txn_date").alias("month"))
         .agg(
-            total(tax.tax_due(), where=~restated).alias("due_before"),
-            total(tax.tax_due(), where=restated).alias("due_after"),
+            rounded_total(tax.tax_due(), where=~restated).alias("due_before"),
+            rounded_total(tax.tax_due(), where=restated).alias("due_after"),
             F.count_if(unrated & ~restated).alias("unrated_before"),
             F.count_if(unrated & restated).alias("unrated_after"),
         )

@@ -13,6 +13,7 @@ from levyline.functions.columns import zero_filled
 from levyline.functions.dates import falls_within
 from levyline.functions.money import total
 from levyline.operators.ledger import RATE_SCOPE, Ledger, join_rates
+from levyline.operators.ordering import sort_exceptions
 from levyline.operators.periods import merge_periods, stack_periods
 from levyline.sources.scratch import stash
 
@@ -38,10 +39,9 @@ def taxability_matrix(ledger: Ledger, states: Sequence[str] | None = MAIN_STATES
 
 def missing_rate_lines(ledger: Ledger) -> DataFrame:
     """Sales lines, exempt or not, for which the rate table has no rate."""
-    return (
-        ledger.detail.where(F.col("combined_rate").isNull())
-        .select("invoice_no", "state_code", "sku", "tax_category", "txn_date")
-        .orderBy("state_code", "txn_date", "line_id")
+    unrated = ledger.detail.where(F.col("combined_rate").isNull())
+    return sort_exceptions(unrated, ["state_code", "txn_date"], "line_id").select(
+        "invoice_no", "state_code", "sku", "tax_category", "txn_date"
     )
 
 
@@ -106,7 +106,7 @@ def _with_affected_sales(ledger: Ledger, faults: DataFrame, start: str, end: str
     daily = (
         ledger.with_product(ledger.invoice_lines.join(nearby, "transaction_id"))
         .groupBy(*RATE_SCOPE, "txn_date")
-        .agg(F.count("*").alias("lines"), total(tax.line_amount()).alias("sales"))
+        .agg(F.count("*").alias("lines"), tax.sales_total().alias("sales"))
     )
     return (
         join_rates(daily, faults, period=(start, end), how="inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from levyline.functions import tax
 from levyline.functions.columns import or_zero
-from levyline.functions.money import cents, quotient, total
+from levyline.functions.money import cents, quotient, rounded_total, total
 from levyline.operators.coverage import mark_covered
 from levyline.operators.exposure import UNDER_COLLECTED_TAX, UNSUPPORTED_EXEMPTIONS
 from levyline.operators.ledger import Ledger
@@ -135,7 +135,7 @@ def sampled_exposure_estimate(
             F.lit(exposure_type).alias("exposure_type"),
             F.lit(population).cast("bigint").alias("population_invoices"),
             F.lit(examined).cast("bigint").alias("sampled_invoices"),
-            total(projected).alias("estimate"),
+            rounded_total(projected).alias("estimate"),
             F.sqrt(or_zero(variance)).alias("standard_error"),
         )
 

@@ -19,7 +19,8 @@ WITH stored_rows (table_name, doc) AS (
 SELECT *,
        CASE WHEN column_name = 'quantity' THEN try_cast(value AS DOUBLE) <= 0
             WHEN column_name = 'period_month' THEN try_cast(value AS DOUBLE) NOT BETWEEN 1 AND 12
-            WHEN column_name IN ('nexus_sales_threshold', 'unit_price', 'combined_rate', 'tax_collected')
-                THEN try_cast(value AS DOUBLE) < 0
+            WHEN column_name IN (
+                'nexus_sales_threshold', 'unit_price', 'combined_rate', 'tax_collected'
+            ) THEN try_cast(value AS DOUBLE) < 0
        END AS out_of_range
 FROM cells

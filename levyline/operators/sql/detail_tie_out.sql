@@ -24,7 +24,8 @@ SELECT line_class,
        coalesce(sum(copies), 0)::BIGINT AS detail_rows,
        coalesce(sum(shown), 0)::DECIMAL(18, 2) AS detail_sales
 FROM unnest([
-    'NO_INVOICE', 'NO_CUSTOMER', 'NO_JURISDICTION', 'NO_PRODUCT', 'NO_RATE', 'ONE_RATE', 'MANY_RATES'
+    'NO_INVOICE', 'NO_CUSTOMER', 'NO_JURISDICTION', 'NO_PRODUCT',
+    'NO_RATE', 'ONE_RATE', 'MANY_RATES'
 ]) classes (line_class)
 LEFT JOIN classed USING (line_class)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: filing_periods
-SELECT state_code, yr, mo, collected AS tax_collected, remitted AS tax_remitted, unpaid AS difference,
+SELECT state_code, yr, mo,
+       collected AS tax_collected, remitted AS tax_remitted, unpaid AS difference,
        CASE WHEN return_id IS NULL THEN 'RETURN NOT FILED'
             WHEN abs(unpaid) <= 0.01 THEN 'RECONCILED'
             ELSE if(unpaid > 0, 'UNDER-REMITTED', 'OVER-REMITTED') END AS status

@@ -9,5 +9,5 @@ ASOF JOIN tax_rates earlier
  AND earlier.effective_from < a.effective_from
 WHERE a.exemption_applied = 0
   AND a.billing_error <> 0
-  AND a.tax_collected
-      = if(earlier.is_taxable = 0, 0, round(a.line_amount::DECIMAL(28, 2) * earlier.combined_rate, 2))
+  AND a.tax_collected = if(earlier.is_taxable = 0, 0,
+                           round(a.line_amount::DECIMAL(28, 2) * earlier.combined_rate, 2))

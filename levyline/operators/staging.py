@@ -6,13 +6,14 @@ member twice, and every member that is a column of that table is null or of the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import payloads
-from levyline.functions.columns import or_zero
+from levyline.functions.columns import all_of, any_of, or_zero
 from levyline.functions.money import cents
 from levyline.operators.ordering import RowNumber, scan
 from levyline.operators.relational import union_all
@@ -23,28 +24,43 @@ from levyline.sources.tables import TaxTables
 Tables = TypeVar("Tables", bound=TaxTables)
 
 
-def parse_records(staged_rows: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """One row per record, with the payload's `members`, which are null if it is unreadable.
+def parse_records(
+    staged_rows: DataFrame, targets: Iterable[Table] = STORED.values(), keep_payload: bool = False
+) -> DataFrame:
+    """One row per record, with a struct column named after each of the `targets`.
 
-    The result is checkpointed, so each payload is parsed once however many tables draw on it.
+    The struct of a readable record's own table holds its typed row, and `defaulted` lists the
+    columns that took their default. All other structs are null. The result is checkpointed, so
+    each payload is parsed once however many tables draw on it.
     """
-    payload, members = F.col("payload"), F.col("members")
+    payload, document = F.col("payload"), F.col("document")
+    converted, checked, omissions = {}, {}, []
+    for table in targets:
+        row, fields = F.col(table.name), table.fields
+        values = [payloads.member_value(document, field).alias(field.name) for field in fields]
+        fits = [payloads.member_fits(document, field, row[field.name]) for field in fields]
+        aimed_here = (F.col("target_table") == table.name) & document.isNotNull()
+        converted[table.name] = F.when(aimed_here, F.struct(values))
+        checked[table.name] = F.when(all_of([row.isNotNull(), *fits]), row)
+        omissions += [
+            F.when(row.isNotNull() & payloads.is_omitted(document, field), field.name)
+            for field in fields
+            if field.default is not None
+        ]
     parsed = (
         staged_rows.distinct()
-        .withColumn("members", payloads.parse_sealed(payload))
-        .withColumn("members", payloads.members_of(members, payload))
-        .withColumn("members", F.when(payloads.fits_table(members, F.col("target_table")), members))
+        .withColumn("document", payloads.parse_sealed(payload))
+        .withColumn("document", payloads.unseal(document, payload))
+        .withColumns(converted)
+        .withColumns({**checked, "defaulted": F.concat_ws(",", *omissions)})
+        .drop("document")
     )
     return checkpoint(parsed if keep_payload else parsed.drop("payload"))
 
 
 def rows_for(records: DataFrame, table: Table, *extra_columns: str) -> DataFrame:
     """The readable `records` that target `table`, as its typed columns with defaults applied."""
-    members = F.col("members")
-    return records.where((F.col("target_table") == table.name) & members.isNotNull()).select(
-        *extra_columns,
-        *[payloads.member_value(members, field).alias(field.name) for field in table.fields],
-    )
+    return records.where(F.col(table.name).isNotNull()).select(*extra_columns, f"{table.name}.*")
 
 
 def with_staged(tables: Tables) -> Tables:
@@ -58,26 +74,24 @@ def with_staged(tables: Tables) -> Tables:
     )
 
 
-def apply_column_defaults(records: DataFrame) -> DataFrame:
+def apply_column_defaults(staged_rows: DataFrame) -> DataFrame:
     """For each readable record, the final value of every column that has a default."""
-    members = F.col("members")
-    outcomes = [
-        F.when(
-            F.col("target_table") == table.name,
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                cents(payloads.member_value(members, field)).alias("final_value"),
-                payloads.is_omitted(members, field).alias("was_defaulted"),
-            ),
-        )
+    defaults = [
+        (table, field.name)
         for table in STORED.values()
         for field in table.fields
         if field.default is not None
     ]
-    return (
-        records.where(members.isNotNull())
-        .select("record_id", F.col("target_table").alias("table_name"), F.inline(F.array(outcomes)))
-        .where(F.col("column_name").isNotNull())
+    records = parse_records(staged_rows, dict(defaults))
+    return union_all(
+        rows_for(records, table, "record_id", "defaulted").select(
+            "record_id",
+            F.lit(table.name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            cents(name).alias("final_value"),
+            (F.find_in_set(F.lit(name), "defaulted") > 0).alias("was_defaulted"),
+        )
+        for table, name in defaults
     )
 
 
@@ -86,16 +100,9 @@ def assign_surrogate_keys(tables: TaxTables, records: DataFrame) -> DataFrame:
 
     Each table's keys continue from the greatest one that is stored or stated by a record.
     """
-    stated_key = F.coalesce(
-        *[
-            F.when(
-                F.col("target_table") == name,
-                payloads.member_value(F.col("members"), table.fields[0]),
-            )
-            for name, table in STORED.items()
-        ]
-    )
-    staged = records.where(F.col("members").isNotNull()).select(
+    readable = any_of(F.col(name).isNotNull() for name in STORED)
+    stated_key = F.coalesce(*[f"{name}.{table.primary_key}" for name, table in STORED.items()])
+    staged = records.where(readable).select(
         "record_id", F.col("target_table").alias("table_name"), stated_key.alias("key")
     )
     stored = [

@@ -6,7 +6,8 @@ WITH timeline AS (
 ), alterations AS (
     SELECT *,
            if(change_type = 'DELETE', 'absent', json_array(
-               customer_id, jurisdiction_id, exemption_type, issued_date, expiry_date, certificate_no
+               customer_id, jurisdiction_id, exemption_type,
+               issued_date, expiry_date, certificate_no
            )::VARCHAR) AS image
     FROM timeline
     QUALIFY image <> lag(image, 1, 'absent')

@@ -17,9 +17,12 @@ WITH submitted AS (
     QUALIFY row_number() OVER (period ORDER BY received_at DESC, record_id DESC) = 1
 )
 SELECT jurisdiction_id, period_year, period_month,
-       coalesce(r.return_id, (SELECT coalesce(max(return_id), 0) FROM tax_returns) + row_number() OVER (
-           PARTITION BY r.return_id IS NULL ORDER BY jurisdiction_id, period_year, period_month
-       )) AS return_id,
+       coalesce(
+           r.return_id,
+           (SELECT coalesce(max(return_id), 0) FROM tax_returns) + row_number() OVER (
+               PARTITION BY r.return_id IS NULL ORDER BY jurisdiction_id, period_year, period_month
+           )
+       ) AS return_id,
        coalesce(l.amount, r.tax_remitted) AS tax_remitted,
        if(l.versions IS NULL, r.filed_date, l.filed) AS filed_date,
        r.tax_remitted AS previous_remitted,

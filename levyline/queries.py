@@ -322,9 +322,7 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that each staged insert ends up with in its table's defaulted column."""
-    return staging.apply_column_defaults(
-        staging.parse_records(Ledger.open(spark, data_dir).staged_rows)
-    )
+    return staging.apply_column_defaults(Ledger.open(spark, data_dir).staged_rows)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

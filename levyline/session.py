@@ -16,8 +16,13 @@ Result = TypeVar("Result")
 JOIN_SETTINGS = {
     # Split a hot join key even where a later step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledger rows shuffle at about ten bytes each, so Spark's own sizes would let a task grow to
+    # tens of millions of rows before it counts as skewed.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Skip both sorts of a join when every measured partition of one side fits a hash table.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -87,12 +87,12 @@ def stream_collection_alerts(
         )
 
     alerts = StreamTable(spark, child(folder, "collection_alerts"), alerts_for(lines).schema)
-    run_stream(
-        without_redeliveries(lines, "event_id"),
-        folder,
-        pace,
-        lambda batch, batch_id: alerts.add(alerts_for(batch), batch_id),
-    )
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            alerts.add(alerts_for(batch), batch_id)
+
+    run_stream(without_redeliveries(lines, "event_id"), folder, pace, raise_alerts)
     return alerts.read()
 
 

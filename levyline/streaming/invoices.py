@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
+from levyline.functions.columns import or_zero
 from levyline.functions.money import total
 from levyline.operators.coverage import HOLDER, uncovered
 from levyline.operators.ledger import Ledger, line_totals
 from levyline.operators.nexus import nexus_status
-from levyline.operators.relational import latest_per_key
 from levyline.schema import INVOICE_LINES, INVOICES
 from levyline.sources.files import child
 from levyline.sources.scratch import stash
@@ -18,6 +18,8 @@ from levyline.sources.tables import output_folder, read_table, save_table
 from levyline.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
 from levyline.streaming.sink import StreamTable
 
+HEADER = ["invoice_no", "jurisdiction_id", "txn_date"]
+
 
 def stream_exemption_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -98,37 +100,37 @@ def stream_invoice_assembly(
 ) -> DataFrame:
     """Assemble invoices from a stream of headers and a stream of lines, in whichever order.
 
-    The two streams are summed together rather than joined. State is then one row per invoice
-    however many lines it has, and an invoice still missing a half can be reported.
+    A stream-to-stream join would hold every line in state and never report an invoice that lacks
+    a half. Instead each batch saves what it knows of an invoice, and these pieces add up.
     """
     folder = output_folder(spark, data_dir, output_dir, "invoice-assembly")
-    header = ["invoice_no", "jurisdiction_id", "txn_date"]
-    headers = read_stream(spark, data_dir, INVOICES, pace).select("transaction_id", *header)
+    headers = read_stream(spark, data_dir, INVOICES, pace).select("transaction_id", *HEADER)
     lines = read_stream(spark, data_dir, INVOICE_LINES, pace).select(
-        "transaction_id", tax.line_amount().alias("line_amount"), "tax_collected"
-    )
-    invoices = (
-        headers.unionByName(lines, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(
-            *[F.max(name).alias(name) for name in header],
-            F.count("line_amount").alias("line_count"),
-            total("line_amount").alias("invoice_amount"),
-            total("tax_collected").alias("tax_collected"),
-            F.count("*").alias("parts_seen"),
-        )
+        "transaction_id",
+        F.lit(1).alias("line_count"),
+        tax.line_amount().alias("invoice_amount"),
+        "tax_collected",
     )
-    status = (
-        F.when(F.col("invoice_no").isNull(), "NO_HEADER")
-        .when(F.col("line_count") == 0, "NO_LINES")
+    pieces = headers.unionByName(lines, allowMissingColumns=True)
+    path = child(folder, "assembled_invoices")
+    assembled = StreamTable(spark, path, _assemble(pieces).schema, _assemble)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        assembled.add(_assemble(batch), batch_id)
+
+    run_stream(pieces, folder, pace, save)
+    return assembled.read()
+
+
+def _assemble(pieces: DataFrame) -> DataFrame:
+    line_count = or_zero(F.sum("line_count"))
+    return pieces.groupBy("transaction_id").agg(
+        F.when(F.max("invoice_no").isNull(), "NO_HEADER")
+        .when(line_count == 0, "NO_LINES")
         .otherwise("COMPLETE")
+        .alias("status"),
+        *[F.max(name).alias(name) for name in HEADER],
+        line_count.alias("line_count"),
+        total("invoice_amount").alias("invoice_amount"),
+        total("tax_collected").alias("tax_collected"),
     )
-    updates = invoices.select("transaction_id", status.alias("status"), *invoices.columns[1:])
-    assembled = StreamTable(
-        spark,
-        child(folder, "assembled_invoices"),
-        updates.schema,
-        lambda rows: latest_per_key(rows, ["transaction_id"], ["parts_seen"]),
-    )
-    run_stream(updates, folder, pace, assembled.add)
-    return assembled.read().drop("parts_seen")

@@ -20,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,8 +45,8 @@ def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> D
     if not is_folder(spark, path):
         # A file source wants a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(folder, f"{{{table.name}}}")
-    reader = spark.readStream.schema(table.struct)
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.struct).options(**options).parquet(path)
 
 
 def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ class StreamTable:
     snapshot_every: int = 50
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Save a batch's rows, which must already be combined among themselves."""
         kind = BATCH
         if self.combine and (batch_id + 1) % self.snapshot_every == 0:
             kind, rows = SNAPSHOT, self.combine(self.history(before=batch_id).unionByName(rows))
@@ -44,17 +46,13 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
-        return self.combine(self.history()) if self.combine else self.history()
-
-    def history(self, before: int | None = None) -> DataFrame:
-        """The uncombined rows that make up the table, or did just before the given batch."""
-        finished = [part for part in self.finished_parts() if before is None or part[0] < before]
-        snapshots = [index for index, (_, kind) in enumerate(finished) if kind == SNAPSHOT]
-        needed = finished[max(snapshots, default=0) :]
-        if not needed:
-            return empty_table(self.spark, self.schema)
-        folders = [self._folder(kind, batch_id) for batch_id, kind in needed]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = self._current_folders()
+        rows = self._scan(folders)
+        return self.combine(rows) if self.combine and len(folders) > 1 else rows
+
+    def history(self, before: int) -> DataFrame:
+        """The uncombined rows that made up the table just before the given batch."""
+        return self._scan(self._current_folders(before))
 
     def finished_parts(self) -> list[tuple[int, str]]:
         """The batch id and kind of each completely written folder, oldest first."""
@@ -62,15 +60,29 @@ class StreamTable:
         parts = (name.split("=") for name in names)
         return sorted((int(batch_id), kind) for kind, batch_id in parts)
 
+    def _current_folders(self, before: float = math.inf) -> list[str]:
+        parts = [(batch_id, kind) for batch_id, kind in self.finished_parts() if batch_id < before]
+        start = max((index for index, (_, kind) in enumerate(parts) if kind == SNAPSHOT), default=0)
+        return [self._folder(kind, batch_id) for batch_id, kind in parts[start:]]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _folder(self, kind: str, batch_id: int) -> str:
         return child(self.path, f"{kind}={batch_id}")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while several tables are written from them."""
+    """Compute a batch's rows once and in full, and keep them at hand for the block.
+
+    A stateful step commits only the partitions that are read, and a join may skip some.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
