@@ -2,6 +2,7 @@
 
 `from_json` cannot tell an omitted member from an explicit null, and it quietly converts
 between numbers and text. Both matter to a load, so payloads are read as variants instead.
+The rules per column are SQL templates, filled in from `levyline.schema` and never from data.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from levyline.schema import Field
+from levyline.schema import Field, Table
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -31,36 +32,47 @@ def unseal(sealed: Column, payload: Column) -> Column:
     return F.when(intact & payload.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
 
 
-def is_omitted(document: Column, field: Field) -> Column:
-    return _member(document, field, "variant").isNull()
+def converted_row(document: str, table: Table) -> Column:
+    """The variant column `document` as a row of `table`, with null for what cannot be converted.
 
+    Only an omitted member takes its column's default; an explicit null stays null.
+    """
+    values = (f"{_value(document, field)} AS {field.name}" for field in table.fields)
+    return F.expr(f"struct({', '.join(values)})")
 
-def member_value(document: Column, field: Field) -> Column:
-    """The typed value of a column, null if it cannot be converted.
 
-    Only an omitted member takes the default; an explicit null stays null.
-    """
+def is_faithful(document: str, row: str, table: Table) -> Column:
+    """Whether each member behind the `converted_row` was omitted, null or of the column's type."""
+    return F.expr(" AND ".join(_fits(document, row, field) for field in table.fields))
+
+
+def is_omitted(document: str, field: Field) -> Column:
+    return F.expr(_member(document, field)).isNull()
+
+
+def _value(document: str, field: Field) -> str:
+    type_name = field.type.simpleString()
     if isinstance(field.type, DateType):
-        stated = F.regexp_extract(_member(document, field, "string"), ISO_DAY, 0).try_cast("date")
+        text = _member(document, field, "string")
+        stated = f"try_cast(regexp_extract({text}, r'{ISO_DAY}', 0) AS date)"
     else:
-        stated = _member(document, field, field.type.simpleString())
+        stated = _member(document, field, type_name)
     if field.default is None:
         return stated
-    default = F.lit(field.default).cast(field.type)
-    return F.coalesce(stated, F.when(is_omitted(document, field), default))
+    default = f"CAST({field.default} AS {type_name})"
+    return f"if({_member(document, field)} IS NULL, {default}, {stated})"
 
 
-def member_fits(document: Column, field: Field, value: Column) -> Column:
-    """Whether the member behind a `member_value` was omitted, null or of the column's type."""
-    kind = F.coalesce(F.schema_of_variant(_member(document, field, "variant")), F.lit("VOID"))
+def _fits(document: str, row: str, field: Field) -> str:
+    kind = f"coalesce(schema_of_variant({_member(document, field)}), 'VOID')"
     if isinstance(field.type, IntegralType):
-        right_kind = kind.isin("VOID", "BIGINT")
+        right_kind = f"{kind} IN ('VOID', 'BIGINT')"
     elif isinstance(field.type, DecimalType):
-        right_kind = ~kind.isin("STRING", "BOOLEAN")
+        right_kind = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
     else:
-        right_kind = kind == "STRING"
-    return F.when(value.isNull(), kind == "VOID").otherwise(right_kind)
+        right_kind = f"{kind} = 'STRING'"
+    return f"if({row}.{field.name} IS NULL, {kind} = 'VOID', {right_kind})"
 
 
-def _member(document: Column, field: Field, as_type: str) -> Column:
-    return F.try_variant_get(document, f"$.{field.name}", as_type)
+def _member(document: str, field: Field, as_type: str = "variant") -> str:
+    return f"try_variant_get({document}, '$.{field.name}', '{as_type}')"

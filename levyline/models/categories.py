@@ -56,15 +56,19 @@ def product_category_classifier(
 
 
 def _word_evidence(words: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Per word, the log of how much likelier it makes each category, in the order of `priors`."""
-    lifts = [
-        F.log(
-            (F.count_if(F.col("tax_category") == category) / prior + PRIOR_STRENGTH)
-            / (F.count("*") + PRIOR_STRENGTH)
-        )
-        for category, prior in priors.items()
-    ]
-    return words.groupBy("word").agg(F.array(lifts).alias("evidence"))
+    """Per word, the log of how much likelier it makes each category, in the order of `priors`.
+
+    Brand names and fillers are spread over the categories about as unevenly as chance would
+    have it. Each word therefore counts only as far as its chi-square exceeds that level.
+    The logs are decimals, whose sum does not depend on order, so equal names score equally.
+    """
+    seen = F.count("*")
+    tallies = [(F.count_if(F.col("tax_category") == name), prior) for name, prior in priors.items()]
+    chi_square = sum((count - seen * prior) ** 2 / (seen * prior) for count, prior in tallies)
+    trust = F.greatest(1 - F.try_divide(F.lit(len(priors) - 1), chi_square), F.lit(0))
+    lifts = [(count / prior + PRIOR_STRENGTH) / (seen + PRIOR_STRENGTH) for count, prior in tallies]
+    evidence = F.array([(trust * F.log(lift)).cast("decimal(8,6)") for lift in lifts])
+    return words.groupBy("word").agg(evidence.alias("evidence"))
 
 
 def _predict(words: DataFrame, evidence: DataFrame, priors: dict[str, float]) -> DataFrame:

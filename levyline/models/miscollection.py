@@ -134,11 +134,12 @@ def _cell_chances(cells: DataFrame) -> DataFrame:
         return to_score.select(*CELL, F.lit(0.0).alias("chance_wrong"))
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 15),
+            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 13),
             LogisticRegression(
                 weightCol="count", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
             ),
         ]
     )
-    scored = pipeline.fit(training).transform(to_score)
+    # Each iteration is a job, and the cells are too few to be worth more than a handful of tasks.
+    scored = pipeline.fit(training.repartition(4, *CELL)).transform(to_score)
     return scored.select(*CELL, vector_to_array(F.col("probability"))[1].alias("chance_wrong"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ from levyline.functions.money import total
 from levyline.operators.ledger import Ledger
 from levyline.sources.scratch import checkpoint
 
+# K-means can settle on a poor solution, so it starts afresh until at most this share of the
+# variance is left unexplained, or the attempts run out.
+GOOD_FIT = 0.43
+MAX_ATTEMPTS = 4
+
 
 def customer_compliance_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each buying customer's size, exempt share and interstate share, and its k-means segment."""
@@ -19,8 +24,13 @@ def customer_compliance_segments(ledger: Ledger, segments: int = 5, seed: int =
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = _with_standardized_features(profiles)
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+    models = []
+    for attempt in range(MAX_ATTEMPTS):
+        k_means = KMeans(k=segments, seed=seed + attempt, predictionCol="segment", tol=0.01)
+        models.append(k_means.fit(points))
+        if _unexplained_share(models[-1]) <= GOOD_FIT:
+            break
+    return min(models, key=_unexplained_share).transform(points).drop("features")
 
 
 def customer_profiles(ledger: Ledger) -> DataFrame:
@@ -43,6 +53,12 @@ def customer_profiles(ledger: Ledger) -> DataFrame:
     )
 
 
+def _unexplained_share(model: KMeansModel) -> float:
+    """Each standardized feature has a variance of one per customer."""
+    variance = sum(model.summary.clusterSizes) * len(model.clusterCenters()[0])
+    return model.summary.trainingCost / variance
+
+
 def _with_standardized_features(profiles: DataFrame) -> DataFrame:
     """Sizes enter as logarithms, so that a few huge customers do not claim all the segments."""
     features = [

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
-from levyline.functions.columns import all_of
+from levyline.functions.columns import ColumnOrName, all_of
 from levyline.functions.dates import falls_within
 from levyline.functions.money import total
 from levyline.operators.coverage import cover_spans, mark_covered, uncovered
-from levyline.operators.relational import broadcast_if_small, is_small
+from levyline.operators.relational import broadcast_if_small, hashed_if_small, is_small
 from levyline.sources.tables import TaxTables
 
 # A rate applies to one category in one jurisdiction. A locality never borrows its state's rate.
@@ -56,7 +56,7 @@ class Ledger(TaxTables):
         `state_code` is the ship-to state and `home_state` the customer's. `unit_price` is the
         price at sale and `list_price` the product's.
         """
-        lines, headers = self._priced_lines(), self._headers(self.invoices)
+        lines, headers = self._priced_lines(), hashed_if_small(self._headers(self.invoices))
         if is_small(self.products):
             return self.with_product(lines.join(headers, "transaction_id"))
         # Shuffling by invoice last lets totals per invoice follow without a further shuffle.
@@ -92,7 +92,8 @@ class Ledger(TaxTables):
     @cached_property
     def invoice_totals(self) -> DataFrame:
         """Each invoice that has lines, with its `line_totals`. No other link is checked."""
-        return self.invoices.join(line_totals(self.invoice_lines), "transaction_id")
+        totals = line_totals(self.invoice_lines)
+        return hashed_if_small(self.invoices).join(totals, "transaction_id")
 
     @property
     def state_invoices(self) -> DataFrame:
@@ -104,7 +105,8 @@ class Ledger(TaxTables):
 
         The selection thins the lines out before they meet the products.
         """
-        lines = self._priced_lines().join(self._headers(invoices), "transaction_id")
+        headers = broadcast_if_small(self._headers(invoices))
+        lines = self._priced_lines().join(headers, "transaction_id")
         return join_rates(self.with_product(lines), self.tax_rates)
 
     def with_state(self, rows: DataFrame) -> DataFrame:
@@ -148,6 +150,19 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def subtotals(detail: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The number of `lines`, their `line_amount` and their `tax_collected` per group.
+
+    Unrounded tax is linear in the amount. With the rate among the keys, it can be worked out
+    for these few rows instead of for every line.
+    """
+    return detail.groupBy(*keys).agg(
+        F.count("*").alias("lines"),
+        total("line_amount").alias("line_amount"),
+        total("tax_collected").alias("tax_collected"),
+    )
+
+
 def join_rates(
     sales: DataFrame,
     rates: DataFrame,

@@ -11,7 +11,7 @@ from levyline.functions.dates import month_label, month_start
 from levyline.functions.money import cents, rounded_total
 from levyline.functions.rules import missing_values, values_out_of_range
 from levyline.operators import merging
-from levyline.operators.ledger import RATE_SCOPE, Ledger, join_rates
+from levyline.operators.ledger import RATE_SCOPE, Ledger, join_rates, subtotals
 from levyline.operators.relational import latest_per_key, union_all
 from levyline.schema import RATE_NOTICES, TAX_RATES
 from levyline.sources.scratch import stash
@@ -49,15 +49,24 @@ def rate_notice_restatement(ledger: Ledger) -> DataFrame:
         "rate-versions",
     )
     sales = ledger.sold_lines.withColumn("restated", F.explode(F.lit(list(versions))))
-    restated, unrated = F.col("restated"), F.col("combined_rate").isNull()
+    by_rate = subtotals(
+        join_rates(sales, rates, [*RATE_SCOPE, "restated"]),
+        "state_code",
+        month_start("txn_date").alias("month"),
+        "restated",
+        "exemption_applied",
+        "is_taxable",
+        "combined_rate",
+    )
+    restated = F.col("restated")
+    unrated = F.when(F.col("combined_rate").isNull(), F.col("lines")).otherwise(0)
     return (
-        join_rates(sales, rates, [*RATE_SCOPE, "restated"])
-        .groupBy("state_code", month_start("txn_date").alias("month"))
+        by_rate.groupBy("state_code", "month")
         .agg(
             rounded_total(tax.tax_due(), where=~restated).alias("due_before"),
             rounded_total(tax.tax_due(), where=restated).alias("due_after"),
-            F.count_if(unrated & ~restated).alias("unrated_before"),
-            F.count_if(unrated & restated).alias("unrated_after"),
+            F.sum(F.when(~restated, unrated)).alias("unrated_before"),
+            F.sum(F.when(restated, unrated)).alias("unrated_after"),
         )
         .select(
             "state_code",

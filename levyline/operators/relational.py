@@ -29,6 +29,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def hashed_if_small(rows: DataFrame) -> DataFrame:
+    """For a join of two fact tables: hash this side per partition, if its size is checked.
+
+    Left alone, Spark broadcasts whichever side has small files, which may be the one with more
+    rows, and then runs the rest of the query in the one or two tasks that scan the other.
+    """
+    return rows.hint("shuffle_hash") if is_small(rows) else rows
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

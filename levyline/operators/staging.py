@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import payloads
-from levyline.functions.columns import all_of, any_of, or_zero
+from levyline.functions.columns import any_of, or_zero
 from levyline.functions.money import cents
 from levyline.operators.ordering import RowNumber, scan
 from levyline.operators.relational import union_all
@@ -23,36 +23,38 @@ from levyline.sources.tables import TaxTables
 
 Tables = TypeVar("Tables", bound=TaxTables)
 
+DEFAULTED = [
+    (table, field)
+    for table in STORED.values()
+    for field in table.fields
+    if field.default is not None
+]
+
 
 def parse_records(
     staged_rows: DataFrame, targets: Iterable[Table] = STORED.values(), keep_payload: bool = False
 ) -> DataFrame:
     """One row per record, with a struct column named after each of the `targets`.
 
-    The struct of a readable record's own table holds its typed row, and `defaulted` lists the
-    columns that took their default. All other structs are null. The result is checkpointed, so
-    each payload is parsed once however many tables draw on it.
+    The struct of a readable record's own table holds its typed row, and all others are null.
+    `omitted` tells for each column with a default whether the payload left it out. The result
+    is checkpointed, so each payload is parsed once however many tables draw on it.
     """
     payload, document = F.col("payload"), F.col("document")
-    converted, checked, omissions = {}, {}, []
+    converted, checked = {}, {}
     for table in targets:
-        row, fields = F.col(table.name), table.fields
-        values = [payloads.member_value(document, field).alias(field.name) for field in fields]
-        fits = [payloads.member_fits(document, field, row[field.name]) for field in fields]
+        row = F.col(table.name)
         aimed_here = (F.col("target_table") == table.name) & document.isNotNull()
-        converted[table.name] = F.when(aimed_here, F.struct(values))
-        checked[table.name] = F.when(all_of([row.isNotNull(), *fits]), row)
-        omissions += [
-            F.when(row.isNotNull() & payloads.is_omitted(document, field), field.name)
-            for field in fields
-            if field.default is not None
-        ]
+        faithful = row.isNotNull() & payloads.is_faithful("document", table.name, table)
+        converted[table.name] = F.when(aimed_here, payloads.converted_row("document", table))
+        checked[table.name] = F.when(faithful, row)
+    omitted = [payloads.is_omitted("document", field).alias(field.name) for _, field in DEFAULTED]
     parsed = (
         staged_rows.distinct()
         .withColumn("document", payloads.parse_sealed(payload))
         .withColumn("document", payloads.unseal(document, payload))
         .withColumns(converted)
-        .withColumns({**checked, "defaulted": F.concat_ws(",", *omissions)})
+        .withColumns({**checked, "omitted": F.struct(omitted)})
         .drop("document")
     )
     return checkpoint(parsed if keep_payload else parsed.drop("payload"))
@@ -76,22 +78,18 @@ def with_staged(tables: Tables) -> Tables:
 
 def apply_column_defaults(staged_rows: DataFrame) -> DataFrame:
     """For each readable record, the final value of every column that has a default."""
-    defaults = [
-        (table, field.name)
-        for table in STORED.values()
-        for field in table.fields
-        if field.default is not None
-    ]
-    records = parse_records(staged_rows, dict(defaults))
+    targets = {table.name: table for table, _ in DEFAULTED}
+    relevant = staged_rows.where(F.col("target_table").isin(list(targets)))
+    records = parse_records(relevant, targets.values())
     return union_all(
-        rows_for(records, table, "record_id", "defaulted").select(
+        rows_for(records, table, "record_id", "omitted").select(
             "record_id",
             F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            cents(name).alias("final_value"),
-            (F.find_in_set(F.lit(name), "defaulted") > 0).alias("was_defaulted"),
+            F.lit(field.name).alias("column_name"),
+            cents(field.name).alias("final_value"),
+            F.col("omitted")[field.name].alias("was_defaulted"),
         )
-        for table, name in defaults
+        for table, field in DEFAULTED
     )
 
 

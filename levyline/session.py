@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-JOIN_SETTINGS = {
+ADAPTIVE_SETTINGS = {
     # Split a hot join key even where a later step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ledger rows shuffle at about ten bytes each, so Spark's own sizes would let a task grow to
     # tens of millions of rows before it counts as skewed.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Skip both sorts of a join when every measured partition of one side fits a hash table.
@@ -38,7 +39,7 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # Recording the Python call site of every expression triples the time to build a plan.
+            # Recording the Python call site of every expression makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -46,13 +47,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    prepare_joins(spark)
+    apply_adaptive_settings(spark)
     return spark
 
 
-def prepare_joins(spark: SparkSession) -> None:
-    """Apply `JOIN_SETTINGS`, keeping any value that the session's owner has chosen."""
-    for key, value in JOIN_SETTINGS.items():
+def apply_adaptive_settings(spark: SparkSession) -> None:
+    """Apply `ADAPTIVE_SETTINGS`, keeping any value that the session's owner has chosen."""
+    for key, value in ADAPTIVE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

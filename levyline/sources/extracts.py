@@ -52,6 +52,6 @@ def _read_parquet_extract(spark: SparkSession, folder: str, table: Table) -> Dat
 def _read_csv_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     types = {field.name: field.type for field in table.fields}
     header = read_header(spark, folder, table.name)
-    schema = StructType([StructField(title, types.get(title, TEXT)) for title in header])
+    schema = StructType([StructField(title, types.get(title, TEXT)) for title in header.columns])
     optional = [field.name for field in table.fields if field.optional]
-    return read_csv(spark, folder, table.name, schema, optional)
+    return read_csv(spark, folder, table.name, schema, optional, header.line_end)

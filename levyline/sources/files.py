@@ -21,6 +21,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [found.getPath().getName() for found in file_system.listStatus(location)]
+
+
 def folders_containing(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly under `parent` that hold a file of the given name."""
     file_system, pattern = locate(spark, child(parent, "*", file_name))

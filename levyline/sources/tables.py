@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levyline.schema import TABLES, Table
-from levyline.session import map_concurrently, prepare_joins
-from levyline.sources.files import child, qualified, read_text, write_text
+from levyline.session import apply_adaptive_settings, map_concurrently
+from levyline.sources.files import child, entries, qualified, read_text, write_text
 from levyline.sources.scratch import new_folder
 
+OWNER_FILE = "_LEVYLINE"
 STATUS_FILE = "_STATUS"
 COMPLETE = "complete"
 
@@ -41,7 +42,7 @@ class TaxTables:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]) -> None:
         """`open_table` supplies the rows of a table, from files, a catalog or anywhere else."""
-        prepare_joins(spark)
+        apply_adaptive_settings(spark)
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
@@ -113,10 +114,16 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str:
     """Where a job writes: the folder asked for, else a fresh one in shared scratch space.
 
-    Writing into the input folder would destroy tables while they are read, so it is refused.
+    Saving replaces tables of the same name. So the input folder is refused, and so is any
+    folder that holds something and was not started by one of these jobs.
     """
     if output_dir is None:
         return new_folder(spark, job)
     if qualified(spark, output_dir) == qualified(spark, data_dir):
         raise ValueError(f"The output folder must differ from the input folder {data_dir}.")
+    present = entries(spark, output_dir)
+    if OWNER_FILE not in present:
+        if present:
+            raise ValueError(f"{output_dir} is neither empty nor the output of an earlier run.")
+        write_text(spark, child(output_dir, OWNER_FILE), job)
     return str(output_dir)

@@ -23,6 +23,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stateful stream turns adaptive execution off, but the joins within a batch need it for skew.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -74,8 +80,7 @@ def run_stream(
     spark = stream.sparkSession
 
     def save_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, but the joins in a batch need it for skew.
-        with settings_applied(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with settings_applied(batch.sparkSession, BATCH_SETTINGS):
             save_batch(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -82,6 +82,12 @@ def test_columns_may_be_reordered_added_or_left_to_their_default(spark, tmp_path
     assert values(tables.jurisdictions) == [(1, "CA", "", None, 100_000, None)]
 
 
+def test_lines_may_end_with_a_line_feed_alone(spark, tmp_path):
+    text = 'jurisdiction_id,state_code,state_name,locality\n1,CA,"Two\r\nlines",\n2,TX,Texas,\n'
+    tables = load_tables(spark, write_by_hand(tmp_path, jurisdictions=text), "csv")
+    assert values(tables.jurisdictions, "state_name") == ["Two\r\nlines", "Texas"]
+
+
 def test_a_missing_required_column_fails_the_load(spark, tmp_path):
     folder = write_by_hand(tmp_path, jurisdictions="jurisdiction_id,state_code\r\n1,CA\r\n")
     with pytest.raises(ValueError, match="state_name"):

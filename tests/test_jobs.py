@@ -72,6 +72,12 @@ class TestStore:
         with pytest.raises(ValueError, match="must differ"):
             store.build_tax_store(spark, books.save(), f"file:{books.folder}/")
 
+    def test_tables_that_no_job_wrote_are_never_replaced(self, spark, books, awkward_dir):
+        theirs = snapshot(books.save())
+        with pytest.raises(ValueError, match="neither empty nor"):
+            store.build_tax_store(spark, awkward_dir, str(books.folder))
+        assert snapshot(books.folder) == theirs
+
     def test_sql_sees_tables_aliases_and_the_detail_view(self, spark, books, out):
         books.rate("0.05")
         books.sale(price=40)
