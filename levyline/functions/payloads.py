@@ -1,8 +1,8 @@
 """Strict, typed reading of JSON inserts.
 
-`from_json` cannot tell an omitted member from an explicit null, and it quietly converts
-between numbers and text. Both matter to a load, so payloads are read as variants instead.
-The rules per column are SQL templates, filled in from `levyline.schema` and never from data.
+`from_json` converts quickly, but it cannot tell an omitted member from an explicit null, and it
+quietly turns numbers into text and back. Both matter to a load, so what it makes of a payload
+is checked against the payload's members, read as variants that keep their JSON kind.
 """
 
 from __future__ import annotations
@@ -20,59 +20,50 @@ def parse_sealed(payload: Column) -> Column:
     """Parse the payload as the first item of an array whose second item is its own hash.
 
     Spark's parser ignores whatever follows the first complete value. The hash is found in
-    second place only if the payload was exactly one value; `unseal` checks that.
+    second place only if the payload was exactly one value; `members_of` checks that.
     """
     seal = F.xxhash64(payload).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
 
 
-def unseal(sealed: Column, payload: Column) -> Column:
-    """The parsed payload, or null unless it is exactly one JSON object."""
+def members_of(sealed: Column, payload: Column) -> Column:
+    """A map of the members by name, or null unless the payload is exactly one JSON object."""
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(payload)
-    return F.when(intact & payload.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
 
 
-def converted_row(document: str, table: Table) -> Column:
-    """The variant column `document` as a row of `table`, with null for what cannot be converted.
-
-    Only an omitted member takes its column's default; an explicit null stays null.
-    """
-    values = (f"{_value(document, field)} AS {field.name}" for field in table.fields)
-    return F.expr(f"struct({', '.join(values)})")
+def converted_row(payload: Column, table: Table) -> Column:
+    """The payload as a row of `table`, with null for what is omitted or cannot be converted."""
+    options = {"dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
+    return F.from_json(payload, table.struct, options)
 
 
-def is_faithful(document: str, row: str, table: Table) -> Column:
-    """Whether each member behind the `converted_row` was omitted, null or of the column's type."""
-    return F.expr(" AND ".join(_fits(document, row, field) for field in table.fields))
+def checked_row(row: str, members: str, table: Table) -> Column:
+    """The `converted_row` in column `row`, or null if a member was not of its column's type.
 
-
-def is_omitted(document: str, field: Field) -> Column:
-    return F.expr(_member(document, field)).isNull()
+    An omitted member takes its column's default, while an explicit null stays null.
+    """
+    faithful = " AND ".join(_is_faithful(row, members, field) for field in table.fields)
+    values = ", ".join(f"{_value(row, members, field)} AS {field.name}" for field in table.fields)
+    return F.expr(f"if({row} IS NOT NULL AND {faithful}, struct({values}), NULL)")
 
 
-def _value(document: str, field: Field) -> str:
-    type_name = field.type.simpleString()
-    if isinstance(field.type, DateType):
-        text = _member(document, field, "string")
-        stated = f"try_cast(regexp_extract({text}, r'{ISO_DAY}', 0) AS date)"
-    else:
-        stated = _member(document, field, type_name)
+def _value(row: str, members: str, field: Field) -> str:
     if field.default is None:
-        return stated
-    default = f"CAST({field.default} AS {type_name})"
-    return f"if({_member(document, field)} IS NULL, {default}, {stated})"
+        return f"{row}.{field.name}"
+    default = f"CAST({field.default} AS {field.type.simpleString()})"
+    return f"if({members}['{field.name}'] IS NULL, {default}, {row}.{field.name})"
 
 
-def _fits(document: str, row: str, field: Field) -> str:
-    kind = f"coalesce(schema_of_variant({_member(document, field)}), 'VOID')"
+def _is_faithful(row: str, members: str, field: Field) -> str:
+    member = f"{members}['{field.name}']"
+    kind = f"coalesce(schema_of_variant({member}), 'VOID')"
     if isinstance(field.type, IntegralType):
-        right_kind = f"{kind} IN ('VOID', 'BIGINT')"
+        right_kind = f"{kind} = 'BIGINT'"
     elif isinstance(field.type, DecimalType):
-        right_kind = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
+        right_kind = f"{kind} != 'STRING'"
+    elif isinstance(field.type, DateType):
+        right_kind = f"CAST({member} AS STRING) RLIKE r'{ISO_DAY}'"
     else:
         right_kind = f"{kind} = 'STRING'"
     return f"if({row}.{field.name} IS NULL, {kind} = 'VOID', {right_kind})"
-
-
-def _member(document: str, field: Field, as_type: str = "variant") -> str:
-    return f"try_variant_get({document}, '$.{field.name}', '{as_type}')"

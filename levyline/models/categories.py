@@ -73,22 +73,16 @@ def _word_evidence(words: DataFrame, priors: dict[str, float]) -> DataFrame:
 
 def _predict(words: DataFrame, evidence: DataFrame, priors: dict[str, float]) -> DataFrame:
     scores = [
-        F.struct(
-            (F.log(F.lit(prior)) + or_zero(F.sum(F.col("evidence")[index]))).alias("score"),
-            F.lit(category).alias("category"),
-        )
-        for index, (category, prior) in enumerate(priors.items())
+        F.log(F.lit(prior)) + or_zero(F.sum(F.col("evidence")[index]).cast("double"))
+        for index, prior in enumerate(priors.values())
     ]
     best = F.array_max("scores")
-    odds = [F.exp(F.col("scores")[index]["score"] - best["score"]) for index in range(len(scores))]
+    winner = F.element_at(F.lit(list(priors)), F.array_position("scores", best).cast("int"))
+    odds = [F.exp(F.col("scores")[index] - best) for index in range(len(priors))]
     product = ["product_id", "tax_category", "data_split"]
     return (
         join_summary(words, evidence, ["word"], "left")
         .groupBy(*product)
         .agg(F.array(scores).alias("scores"))
-        .select(
-            *product,
-            best["category"].alias("predicted_category"),
-            F.round(1 / sum(odds), 6).alias("confidence"),
-        )
+        .select(*product, winner.alias("predicted_category"), (1 / sum(odds)).alias("confidence"))
     )

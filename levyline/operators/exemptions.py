@@ -34,13 +34,20 @@ def exemption_certificate_audit(ledger: Ledger) -> DataFrame:
     the sale, so the amounts must not be added up. `exempt_invoice_support` honours renewals.
     """
     sale_days, certificates = exempt_sale_days(ledger.invoices), ledger.exemption_certificates
-    issued_by_then = F.col("issued_date") <= F.col("txn_date")
-    first_issues = certificates.groupBy(*HOLDER).agg(F.min("issued_date").alias("issued_date"))
+    first_issues = certificates.groupBy(*HOLDER).agg(F.min("issued_date").alias("first_issued"))
     undocumented = sale_days.join(first_issues, HOLDER, "left").where(
-        F.col("issued_date").isNull() | ~issued_by_then
+        F.col("first_issued").isNull() | (F.col("first_issued") > F.col("txn_date"))
     )
-    expired = sale_days.join(certificates, HOLDER).where(
-        issued_by_then & (F.col("expiry_date") < F.col("txn_date"))
+    lapsing = certificates.where(F.col("expiry_date").isNotNull()).withColumn(
+        "lapsed_from", F.greatest("issued_date", F.date_add("expiry_date", 1))
+    )
+    # Days are matched with days first, so certificates and invoices meet only where they yield
+    # a row of the report.
+    lapse = [*HOLDER, "lapsed_from"]
+    expired = (
+        sale_days.join(lapsing.select(*lapse).distinct(), HOLDER)
+        .where(F.col("lapsed_from") <= F.col("txn_date"))
+        .join(lapsing, lapse)
     )
     doubts = expired.withColumn("risk_flag", F.lit(EXPIRED_CERTIFICATE)).unionByName(
         undocumented.withColumn("risk_flag", F.lit(NO_CERTIFICATE)), allowMissingColumns=True

@@ -18,7 +18,7 @@ from levyline.functions.money import cents
 from levyline.operators.ordering import RowNumber, scan
 from levyline.operators.relational import union_all
 from levyline.schema import STORED, Table
-from levyline.sources.scratch import checkpoint
+from levyline.sources.scratch import stash
 from levyline.sources.tables import TaxTables
 
 Tables = TypeVar("Tables", bound=TaxTables)
@@ -38,26 +38,24 @@ def parse_records(
 
     The struct of a readable record's own table holds its typed row, and all others are null.
     `omitted` tells for each column with a default whether the payload left it out. The result
-    is checkpointed, so each payload is parsed once however many tables draw on it.
+    is stashed, so each payload is parsed once however many tables draw on it.
     """
-    payload, document = F.col("payload"), F.col("document")
+    payload, members = F.col("payload"), F.col("members")
     converted, checked = {}, {}
     for table in targets:
-        row = F.col(table.name)
-        aimed_here = (F.col("target_table") == table.name) & document.isNotNull()
-        faithful = row.isNotNull() & payloads.is_faithful("document", table.name, table)
-        converted[table.name] = F.when(aimed_here, payloads.converted_row("document", table))
-        checked[table.name] = F.when(faithful, row)
-    omitted = [payloads.is_omitted("document", field).alias(field.name) for _, field in DEFAULTED]
+        aimed_here = (F.col("target_table") == table.name) & members.isNotNull()
+        converted[table.name] = F.when(aimed_here, payloads.converted_row(payload, table))
+        checked[table.name] = payloads.checked_row(table.name, "members", table)
+    omitted = [members[field.name].isNull().alias(field.name) for _, field in DEFAULTED]
     parsed = (
         staged_rows.distinct()
-        .withColumn("document", payloads.parse_sealed(payload))
-        .withColumn("document", payloads.unseal(document, payload))
+        .withColumn("members", payloads.parse_sealed(payload))
+        .withColumn("members", payloads.members_of(members, payload))
         .withColumns(converted)
         .withColumns({**checked, "omitted": F.struct(omitted)})
-        .drop("document")
+        .drop("members")
     )
-    return checkpoint(parsed if keep_payload else parsed.drop("payload"))
+    return stash(parsed if keep_payload else parsed.drop("payload"), "staged-records")
 
 
 def rows_for(records: DataFrame, table: Table, *extra_columns: str) -> DataFrame:

@@ -35,6 +35,8 @@ UNREADABLE = [
     "{'period_year':2025}",
     '{"period_year":"2025"}',
     '{"period_year":2025.5}',
+    '{"period_year":2025,"period_year":2026}',
+    '{"period_year":""}',
     '{"period_year":true}',
     '{"period_year":[2025]}',
     '{"period_year":2147483648}',
