@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf))
     result = command(spark, **arguments)
     if options.output_dir and "output_dir" not in parameters:
-        folder = output_folder(spark, options.data_dir, options.output_dir, options.command)
+        folder = output_folder(spark, options.data_dir, options.output_dir, "reports")
         WRITERS[options.format](result, folder, options.command)
     else:
         result.show(options.show, truncate=False)

@@ -45,7 +45,8 @@ def checked_row(row: str, members: str, table: Table) -> Column:
     """
     faithful = " AND ".join(_is_faithful(row, members, field) for field in table.fields)
     values = ", ".join(f"{_value(row, members, field)} AS {field.name}" for field in table.fields)
-    return F.expr(f"if({row} IS NOT NULL AND {faithful}, struct({values}), NULL)")
+    # Under a plain AND, Spark would work out every table's checks ahead of time for every record.
+    return F.when(F.col(row).isNotNull(), F.expr(f"if({faithful}, struct({values}), NULL)"))
 
 
 def _value(row: str, members: str, field: Field) -> str:

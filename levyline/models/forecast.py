@@ -1,7 +1,8 @@
 """Forecasting tax collections per state, to plan remittances.
 
 A single state's months are too noisy to fit on their own. So growth and seasons are estimated
-from all states together, and each state gets its usual share of the total.
+from all states together, and each state gets its usual share of the total. Sales are summed per
+state and month first, and all windows run over those few rows.
 """
 
 from __future__ import annotations

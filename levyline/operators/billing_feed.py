@@ -35,17 +35,20 @@ def usable_events(feed: DataFrame) -> DataFrame:
     return merging.usable(screen_events(feed))
 
 
+def latest_per_line(events: DataFrame) -> DataFrame:
+    return latest_per_key(events, ["line_id"], EVENT_ORDER)
+
+
 def merged_lines(ledger: Ledger) -> DataFrame:
     """The invoice lines once each line's latest usable event has been applied."""
     events = usable_events(ledger.billing_feed).select(
         *EVENT_ORDER, "change_type", *INVOICE_LINES.columns
     )
-    decisions = latest_per_key(events, ["line_id"], EVENT_ORDER)
-    return merging.apply_changes(ledger.invoice_lines, decisions, INVOICE_LINES)
+    return merging.apply_changes(ledger.invoice_lines, latest_per_line(events), INVOICE_LINES)
 
 
 def merged_invoices(ledger: Ledger) -> DataFrame:
-    """The invoices as in the latest usable upsert of any of their lines. None is removed."""
+    """The invoices after the latest usable upsert of any of their lines. None is removed."""
     events = (
         usable_events(ledger.billing_feed)
         .where(merging.is_upsert())

@@ -54,8 +54,8 @@ def contenders(certificates: DataFrame, prefer: Callable[[str], Column]) -> Data
     """The certificates that can be chosen for some day, if `prefer` (min or max) picks among ids.
 
     A certificate is never chosen if a preferred one was issued the same day and lasts as long.
-    Dropping those leaves a holder only a few per day of issue, however many are on file, so
-    matching them to the holder's sale days is bounded by the calendar and not by the data.
+    That leaves a holder at most one per pair of dates, and usually a few per day of issue.
+    Matching them to the holder's sale days is thus bounded by the calendar, not by the data.
     """
     longest_first = Window.partitionBy(*HOLDER, "issued_date").orderBy(
         F.desc_nulls_first("expiry_date")

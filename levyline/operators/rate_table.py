@@ -46,7 +46,10 @@ def missing_rate_lines(ledger: Ledger) -> DataFrame:
 
 
 def rate_period_overlaps(ledger: Ledger) -> DataFrame:
-    """Pairs of rates that share days, and the sales that reports therefore count twice."""
+    """Pairs of rates that share days, and the sales that reports therefore count twice.
+
+    Rates are compared only within a jurisdiction and category, where no two start on one day.
+    """
     rates = ledger.tax_rates.where(falls_within("effective_from", "effective_from", "effective_to"))
 
     def side(name: str) -> DataFrame:

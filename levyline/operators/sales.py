@@ -35,6 +35,7 @@ def monthly_trend(ledger: Ledger) -> DataFrame:
     months = ledger.invoice_totals.groupBy(month_start("txn_date").alias("month")).agg(
         total("invoice_amount").alias("sales"), total("tax_collected").alias("tax_collected")
     )
+    # This window sees one row per calendar month.
     prior = F.lag("sales").over(Window.orderBy("month"))
     return months.select(
         month_label("month").alias("period"),
@@ -50,6 +51,7 @@ def category_contribution(ledger: Ledger) -> DataFrame:
     categories = ledger.detail.groupBy("tax_category").agg(
         total("line_amount").alias("sales"), total("tax_collected").alias("tax_collected")
     )
+    # This window sees one row per category.
     all_sales = F.sum("sales").over(Window.partitionBy())
     return categories.select(
         "tax_category", "sales", percent("sales", all_sales).alias("pct_of_sales"), "tax_collected"

@@ -113,12 +113,16 @@ def sampled_exposure_estimate(
     """
     population = ledger.invoices.count()
     if population <= sample_size:
-        sample, examined = ledger.invoices.withColumn("chance", F.lit(1.0)), population
+        sample = mark_covered(ledger.invoices.withColumn("chance", F.lit(1.0)), ledger.cover_spans)
+        examined = population
     else:
-        sample = _sample_by_size(ledger, sample_size, seed)
-        examined = sample.count()
+        # Saved, the sample and its customers are known to be small, so no line is shuffled.
+        drawn = _sample_by_size(ledger, sample_size, seed)
+        sample = stash(mark_covered(drawn, ledger.cover_spans), "audit-sample")
+        customers = stash(ledger.customers.join(sample, "customer_id", "left_semi"), "audited")
+        ledger, examined = ledger.replace(customers=customers), sample.count()
     findings = (
-        ledger.detail_of(mark_covered(sample, ledger.cover_spans))
+        ledger.detail_of(sample)
         .groupBy("transaction_id", "chance")
         .agg(
             F.sum(tax.undercharge()).alias("undercharged"),

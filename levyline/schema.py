@@ -77,6 +77,10 @@ class Table:
         """The schema to read files with. Spark enforces no NOT NULL, so it declares none."""
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{field.name} {field.type.simpleString()}" for field in self.fields)
+
 
 JURISDICTIONS = Table(
     "jurisdictions",

@@ -115,15 +115,14 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, jo
     """Where a job writes: the folder asked for, else a fresh one in shared scratch space.
 
     Saving replaces tables of the same name. So the input folder is refused, and so is any
-    folder that holds something and was not started by one of these jobs.
+    folder that holds something other than an earlier output of the same kind of `job`.
     """
     if output_dir is None:
         return new_folder(spark, job)
     if qualified(spark, output_dir) == qualified(spark, data_dir):
         raise ValueError(f"The output folder must differ from the input folder {data_dir}.")
-    present = entries(spark, output_dir)
-    if OWNER_FILE not in present:
-        if present:
-            raise ValueError(f"{output_dir} is neither empty nor the output of an earlier run.")
+    if read_text(spark, child(output_dir, OWNER_FILE)) != job:
+        if set(entries(spark, output_dir)) - {OWNER_FILE}:
+            raise ValueError(f"{output_dir} is neither empty nor an earlier output of this job.")
         write_text(spark, child(output_dir, OWNER_FILE), job)
     return str(output_dir)

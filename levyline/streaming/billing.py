@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from levyline.functions.money import total
 from levyline.operators.admission import ACCEPTED
 from levyline.operators.billing_feed import (
     EVENT_ORDER,
+    latest_per_line,
     negate_totals,
     net_totals,
     screen_events,
@@ -21,10 +24,46 @@ from levyline.operators.merging import is_upsert, usable
 from levyline.operators.relational import latest_per_key
 from levyline.operators.remittance import period_totals
 from levyline.schema import BILLING_FEED
-from levyline.sources.files import child
 from levyline.sources.tables import output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream, without_redeliveries
-from levyline.streaming.sink import StreamTable, cached
+from levyline.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    cached,
+    in_range_of,
+    read_stream,
+    run_stream,
+    without_redeliveries,
+)
+from levyline.streaming.sink import StreamTable
+
+ACCEPTED_EVENTS = StreamTable("accepted_events", BILLING_FEED.ddl)
+QUARANTINED_EVENTS = StreamTable("quarantined_events", f"{BILLING_FEED.ddl}, reason string")
+COLLECTION_ALERTS = StreamTable(
+    "collection_alerts",
+    "event_id bigint, rate_id bigint, invoice_no string, state_code string, "
+    "expected_tax decimal(18,2), tax_collected decimal(18,2), variance decimal(18,2), "
+    "finding string",
+)
+HOURLY_TOTALS = StreamTable(
+    "hourly_totals",
+    "state_code string, hour_start timestamp_ntz, upserts bigint, voids bigint, "
+    "posted_sales decimal(18,2), posted_tax decimal(18,2)",
+    # An hour's counts only grow, so its latest version is the one with the highest counts.
+    partial(latest_per_key, keys=["state_code", "hour_start"], version=["upserts", "voids"]),
+)
+STANDING_EVENTS = StreamTable(
+    "standing_events",
+    "line_id bigint, posted_at timestamp_ntz, event_id bigint, change_type string, "
+    "jurisdiction_id bigint, txn_date date, line_amount decimal(18,2), tax_collected decimal(18,2)",
+    latest_per_line,
+)
+PERIOD_LIABILITY = StreamTable(
+    "period_liability",
+    "jurisdiction_id bigint, yr int, mo int, line_count bigint, sales decimal(18,2), "
+    "tax_collected decimal(18,2)",
+    net_totals,
+    snapshot_every=1,
+)
 
 
 def stream_feed_ingest(
@@ -33,17 +72,16 @@ def stream_feed_ingest(
     """Land each billing event exactly once, as accepted or quarantined. Returns every outcome."""
     folder = output_folder(spark, data_dir, output_dir, "feed-ingest")
     feed = read_stream(spark, data_dir, BILLING_FEED, pace)
-    events = screen_events(without_redeliveries(feed, "event_id"))
-    accepted = StreamTable(spark, child(folder, "accepted_events"), feed.schema)
-    quarantine = StreamTable(spark, child(folder, "quarantined_events"), events.schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            accepted.add(usable(batch), batch_id)
-            quarantine.add(batch.where(F.col("reason").isNotNull()), batch_id)
+            ACCEPTED_EVENTS.add(usable(batch), batch_id, folder)
+            QUARANTINED_EVENTS.add(batch.where(F.col("reason").isNotNull()), batch_id, folder)
 
-    run_stream(events, folder, pace, land)
-    landed = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    run_stream(screen_events(without_redeliveries(feed, "event_id")), folder, pace, land)
+    landed = ACCEPTED_EVENTS.read(spark, folder).unionByName(
+        QUARANTINED_EVENTS.read(spark, folder), allowMissingColumns=True
+    )
     is_accepted, posted_date = F.col("reason").isNull(), F.col("posted_at").cast("date")
     return landed.select(
         "event_id",
@@ -73,27 +111,23 @@ def stream_collection_alerts(
         "tax_collected",
     )
 
-    def alerts_for(events: DataFrame) -> DataFrame:
-        rated = join_rates(ledger.with_product(ledger.with_state(events)), ledger.tax_rates)
-        return wrongly_taxed_lines(rated).select(
-            "event_id",
-            "rate_id",
-            "invoice_no",
-            "state_code",
-            "expected_tax",
-            "tax_collected",
-            "variance",
-            "finding",
-        )
-
-    alerts = StreamTable(spark, child(folder, "collection_alerts"), alerts_for(lines).schema)
-
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            alerts.add(alerts_for(batch), batch_id)
+            rated = join_rates(ledger.with_product(ledger.with_state(batch)), ledger.tax_rates)
+            alerts = wrongly_taxed_lines(rated).select(
+                "event_id",
+                "rate_id",
+                "invoice_no",
+                "state_code",
+                "expected_tax",
+                "tax_collected",
+                "variance",
+                "finding",
+            )
+            COLLECTION_ALERTS.add(alerts, batch_id, folder)
 
     run_stream(without_redeliveries(lines, "event_id"), folder, pace, raise_alerts)
-    return alerts.read()
+    return COLLECTION_ALERTS.read(spark, folder)
 
 
 def stream_hourly_tax_totals(
@@ -123,15 +157,8 @@ def stream_hourly_tax_totals(
             total("tax_collected", where=is_upsert()).alias("posted_tax"),
         )
     )
-    # An hour's counts only grow, so its latest version is the one with the highest counts.
-    totals = StreamTable(
-        spark,
-        child(folder, "hourly_totals"),
-        hours.schema,
-        lambda rows: latest_per_key(rows, ["state_code", "hour_start"], ["upserts", "voids"]),
-    )
-    run_stream(hours, folder, pace, totals.add)
-    return totals.read()
+    run_stream(hours, folder, pace, partial(HOURLY_TOTALS.add, folder=folder))
+    return HOURLY_TOTALS.read(spark, folder)
 
 
 def stream_period_liability(
@@ -152,30 +179,19 @@ def stream_period_liability(
         tax.line_amount().alias("line_amount"),
         "tax_collected",
     )
-    standing = StreamTable(spark, child(folder, "standing_events"), events.schema, _standing)
-    liability = StreamTable(
-        spark,
-        child(folder, "period_liability"),
-        _live_totals(events).schema,
-        net_totals,
-        snapshot_every=1,
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_standing(batch)) as incoming:
-            earlier = standing.history(before=batch_id).join(incoming, "line_id", "left_semi")
-            with cached(_standing(earlier)) as old:
-                new = _standing(old.unionByName(incoming))
+        with cached(latest_per_line(batch)) as incoming:
+            history = STANDING_EVENTS.history(batch.sparkSession, folder, before=batch_id)
+            nearby = in_range_of(history, incoming, "line_id")
+            with cached(latest_per_line(nearby.join(incoming, "line_id", "left_semi"))) as old:
+                new = latest_per_line(old.unionByName(incoming))
                 changes = _live_totals(new).unionByName(negate_totals(_live_totals(old)))
-                liability.add(changes, batch_id)
-            standing.add(incoming, batch_id)
+                PERIOD_LIABILITY.add(changes, batch_id, folder)
+            STANDING_EVENTS.add(incoming, batch_id, folder)
 
     run_stream(events, folder, pace, apply)
-    return liability.read().withColumnRenamed("line_count", "live_lines")
-
-
-def _standing(events: DataFrame) -> DataFrame:
-    return latest_per_key(events, ["line_id"], EVENT_ORDER)
+    return PERIOD_LIABILITY.read(spark, folder).withColumnRenamed("line_count", "live_lines")
 
 
 def _live_totals(standing: DataFrame) -> DataFrame:

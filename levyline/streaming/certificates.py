@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,12 @@ from levyline.operators.certificate_changes import as_first_changes, latest_chan
 from levyline.operators.certificates import certificate_register
 from levyline.operators.merging import is_upsert
 from levyline.schema import CERTIFICATE_CHANGES
-from levyline.sources.files import child
 from levyline.sources.tables import TaxTables, output_folder
 from levyline.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
 from levyline.streaming.sink import StreamTable
 
+CERTIFICATES = StreamTable("certificates", CERTIFICATE_CHANGES.ddl, latest_changes)
+
 # The stored certificates enter the saved table ahead of the stream's first batch, which is 0.
 OPENING_BATCH = -1
 
@@ -34,9 +36,8 @@ def stream_certificate_register(
     """
     folder = output_folder(spark, data_dir, output_dir, "certificate-register")
     changes = usable_changes(read_stream(spark, data_dir, CERTIFICATE_CHANGES, pace))
-    saved = StreamTable(spark, child(folder, "certificates"), changes.schema, latest_changes)
-    if not saved.finished_parts():
+    if not CERTIFICATES.exists(spark, folder):
         stored = TaxTables.open(spark, data_dir).exemption_certificates
-        saved.add(as_first_changes(stored), OPENING_BATCH)
-    run_stream(latest_changes(changes), folder, pace, saved.add)
-    return certificate_register(saved.read().where(is_upsert()), as_of)
+        CERTIFICATES.add(as_first_changes(stored), OPENING_BATCH, folder)
+    run_stream(latest_changes(changes), folder, pace, partial(CERTIFICATES.add, folder=folder))
+    return certificate_register(CERTIFICATES.read(spark, folder).where(is_upsert()), as_of)

@@ -1,4 +1,8 @@
-"""Streams over invoices and their lines."""
+"""Streams over invoices and their lines.
+
+Their results are sums, minima and maxima, which can be combined in any order. So each batch
+saves only its own contribution, and nothing needs to be held in a state store.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,65 @@ from levyline.functions.money import total
 from levyline.operators.coverage import HOLDER, uncovered
 from levyline.operators.ledger import Ledger, line_totals
 from levyline.operators.nexus import nexus_status
+from levyline.operators.relational import latest_per_key
 from levyline.schema import INVOICE_LINES, INVOICES
-from levyline.sources.files import child
 from levyline.sources.scratch import stash
-from levyline.sources.tables import output_folder, read_table, save_table
-from levyline.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
+from levyline.sources.tables import output_folder
+from levyline.streaming.runtime import CATCH_UP, Pace, in_range_of, read_stream, run_stream
 from levyline.streaming.sink import StreamTable
 
 HEADER = ["invoice_no", "jurisdiction_id", "txn_date"]
 
 
+def _per_holder(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*HOLDER).agg(
+        F.sum("uncovered_invoices").alias("uncovered_invoices"),
+        F.min("first").alias("first"),
+        F.max("last_sale").alias("last_sale"),
+    )
+
+
+def _per_day(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("state_code", "txn_date").agg(total("sales").alias("sales"))
+
+
+def _per_invoice(pieces: DataFrame) -> DataFrame:
+    line_count = or_zero(F.sum("line_count"))
+    return pieces.groupBy("transaction_id").agg(
+        F.when(F.max("invoice_no").isNull(), "NO_HEADER")
+        .when(line_count == 0, "NO_LINES")
+        .otherwise("COMPLETE")
+        .alias("status"),
+        *[F.max(name).alias(name) for name in HEADER],
+        line_count.alias("line_count"),
+        total("invoice_amount").alias("invoice_amount"),
+        total("tax_collected").alias("tax_collected"),
+    )
+
+
+EXEMPTION_ALERTS = StreamTable(
+    "exemption_alerts",
+    "customer_id bigint, jurisdiction_id bigint, uncovered_invoices bigint, "
+    "first struct<txn_date date, transaction_id bigint, invoice_no string>, last_sale date",
+    _per_holder,
+)
+DAILY_SALES = StreamTable(
+    "daily_sales", "state_code string, txn_date date, sales decimal(18,2)", _per_day
+)
+NEXUS_STATUS = StreamTable(
+    "nexus_status",
+    "state_code string, nexus_sales_threshold decimal(18,2), total_sales decimal(18,2), "
+    "nexus_trigger_date date, sales_at_crossing decimal(18,2), batch_id bigint",
+    lambda rows: latest_per_key(rows, ["state_code"], ["batch_id"]),
+)
+ASSEMBLED_INVOICES = StreamTable(
+    "assembled_invoices",
+    "transaction_id bigint, status string, invoice_no string, jurisdiction_id bigint, "
+    "txn_date date, line_count bigint, invoice_amount decimal(18,2), tax_collected decimal(18,2)",
+    _per_invoice,
+)
+
+
 def stream_exemption_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -28,27 +81,18 @@ def stream_exemption_alerts(
     folder = output_folder(spark, data_dir, output_dir, "exemption-alerts")
     spans = stash(Ledger.open(spark, data_dir).cover_spans, "cover-spans")
     exempt = read_stream(spark, data_dir, INVOICES, pace).where(tax.sold_exempt())
-    sales = exempt.select(
-        *HOLDER,
-        F.lit(1).cast("bigint").alias("uncovered_invoices"),
-        F.struct("txn_date", "transaction_id", "invoice_no").alias("first"),
-        F.col("txn_date").alias("last_sale"),
-    )
 
-    def per_holder(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*HOLDER).agg(
-            F.sum("uncovered_invoices").alias("uncovered_invoices"),
-            F.min("first").alias("first"),
-            F.max("last_sale").alias("last_sale"),
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        alerts = uncovered(batch, spans).select(
+            *HOLDER,
+            F.lit(1).alias("uncovered_invoices"),
+            F.struct("txn_date", "transaction_id", "invoice_no").alias("first"),
+            F.col("txn_date").alias("last_sale"),
         )
+        EXEMPTION_ALERTS.add(_per_holder(alerts), batch_id, folder)
 
-    alerts = StreamTable(spark, child(folder, "exemption_alerts"), sales.schema, per_holder)
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        alerts.add(per_holder(uncovered(batch, spans, "last_sale")), batch_id)
-
-    run_stream(sales, folder, pace, alert)
-    return alerts.read().select(
+    run_stream(exempt, folder, pace, raise_alerts)
+    return EXEMPTION_ALERTS.read(spark, folder).select(
         *HOLDER,
         "uncovered_invoices",
         F.col("first.txn_date").alias("first_sale"),
@@ -67,32 +111,18 @@ def stream_nexus_monitor(
     """
     folder = output_folder(spark, data_dir, output_dir, "nexus-monitor")
     ledger = Ledger.open(spark, data_dir)
-    lines = read_stream(spark, data_dir, INVOICE_LINES, pace)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("state_code", "txn_date").agg(total("sales").alias("sales"))
-
-    def dated_sales(new_lines: DataFrame, invoices: DataFrame) -> DataFrame:
-        amounts = line_totals(new_lines).withColumnRenamed("invoice_amount", "sales")
-        return per_day(ledger.with_state(invoices.join(amounts, "transaction_id")))
-
-    schema = dated_sales(lines, ledger.invoices).schema
-    daily = StreamTable(spark, child(folder, "daily_sales"), schema, per_day)
-
-    def status() -> DataFrame:
-        return nexus_status(daily.read(), ledger.jurisdictions)
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
-        # A batch is mostly about recent invoices, so its id range spares reading all the others.
-        low, high = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-        invoices = ledger.invoices.where(F.col("transaction_id").between(low, high))
-        daily.add(dated_sales(batch, invoices), batch_id)
-        save_table(status(), folder, "nexus_status")
+        amounts = line_totals(batch).withColumnRenamed("invoice_amount", "sales")
+        invoices = in_range_of(ledger.invoices, batch, "transaction_id")
+        sales = ledger.with_state(amounts.join(invoices, "transaction_id"))
+        DAILY_SALES.add(_per_day(sales), batch_id, folder)
+        status = nexus_status(DAILY_SALES.read(spark, folder), ledger.jurisdictions)
+        version = F.lit(batch_id).cast("bigint")
+        NEXUS_STATUS.add(status.withColumn("batch_id", version), batch_id, folder)
 
-    run_stream(lines, folder, pace, count_in)
-    if not daily.finished_parts():
-        return status()
-    return read_table(spark, folder, "nexus_status", status().schema)
+    run_stream(read_stream(spark, data_dir, INVOICE_LINES, pace), folder, pace, count_in)
+    return NEXUS_STATUS.read(spark, folder).drop("batch_id")
 
 
 def stream_invoice_assembly(
@@ -111,26 +141,9 @@ def stream_invoice_assembly(
         tax.line_amount().alias("invoice_amount"),
         "tax_collected",
     )
-    pieces = headers.unionByName(lines, allowMissingColumns=True)
-    path = child(folder, "assembled_invoices")
-    assembled = StreamTable(spark, path, _assemble(pieces).schema, _assemble)
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        assembled.add(_assemble(batch), batch_id)
 
-    run_stream(pieces, folder, pace, save)
-    return assembled.read()
+    def assemble(batch: DataFrame, batch_id: int) -> None:
+        ASSEMBLED_INVOICES.add(_per_invoice(batch), batch_id, folder)
 
-
-def _assemble(pieces: DataFrame) -> DataFrame:
-    line_count = or_zero(F.sum("line_count"))
-    return pieces.groupBy("transaction_id").agg(
-        F.when(F.max("invoice_no").isNull(), "NO_HEADER")
-        .when(line_count == 0, "NO_LINES")
-        .otherwise("COMPLETE")
-        .alias("status"),
-        *[F.max(name).alias(name) for name in HEADER],
-        line_count.alias("line_count"),
-        total("invoice_amount").alias("invoice_amount"),
-        total("tax_collected").alias("tax_collected"),
-    )
+    run_stream(headers.unionByName(lines, allowMissingColumns=True), folder, pace, assemble)
+    return ASSEMBLED_INVOICES.read(spark, folder)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levyline.schema import Table
 from levyline.session import settings_applied
@@ -97,3 +99,26 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch's rows once and in full, and keep them at hand for the block.
+
+    A stateful step commits only the partitions that are read, and a join may skip some.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table between a batch's lowest and highest `key`.
+
+    Ids rise with time and a batch is mostly recent, so the scan can skip most of the files.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high))

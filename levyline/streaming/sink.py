@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,69 +19,58 @@ SUCCESS_MARKER = "_SUCCESS"
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table to which each micro-batch adds one folder, `batch=<id>`.
+    """A table in a stream's output folder, to which each micro-batch adds a part `batch=<id>`.
 
-    A replayed batch overwrites its own folder, and an unfinished folder is never read.
+    A replayed batch overwrites its own part, and an unfinished part is never read.
 
     Without `combine` the table is simply all rows added. With it, the table is `combine` of
     those rows, say their sums or the latest per key. It must return the columns that it takes
     and accept its own output, because every `snapshot_every` batches the combined table is
-    saved as `snapshot=<id>`. Folders before the last two snapshots are never needed again.
+    saved as `snapshot=<id>`. Parts before the last two snapshots are never needed again.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    name: str
+    schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 50
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Save a batch's rows, which must already be combined among themselves."""
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table as of its last finished batch. The stream may be running meanwhile."""
+        paths = self._current_parts(spark, folder)
+        rows = self._scan(spark, paths)
+        return self.combine(rows) if self.combine and len(paths) > 1 else rows
+
+    def add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
+        """Save a batch's rows. Unless it makes a snapshot, they must be combined already."""
         kind = BATCH
         if self.combine and (batch_id + 1) % self.snapshot_every == 0:
-            kind, rows = SNAPSHOT, self.combine(self.history(before=batch_id).unionByName(rows))
+            earlier = self.history(rows.sparkSession, folder, before=batch_id)
+            kind, rows = SNAPSHOT, self.combine(rows.unionByName(earlier))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, batch_id))
-
-    def read(self) -> DataFrame:
-        """The table as of its last finished batch."""
-        folders = self._current_folders()
-        rows = self._scan(folders)
-        return self.combine(rows) if self.combine and len(folders) > 1 else rows
+        writer.mode("overwrite").parquet(child(folder, self.name, f"{kind}={batch_id}"))
 
-    def history(self, before: int) -> DataFrame:
+    def history(self, spark: SparkSession, folder: str, before: int) -> DataFrame:
         """The uncombined rows that made up the table just before the given batch."""
-        return self._scan(self._current_folders(before))
-
-    def finished_parts(self) -> list[tuple[int, str]]:
-        """The batch id and kind of each completely written folder, oldest first."""
-        names = folders_containing(self.spark, self.path, SUCCESS_MARKER)
-        parts = (name.split("=") for name in names)
-        return sorted((int(batch_id), kind) for kind, batch_id in parts)
-
-    def _current_folders(self, before: float = math.inf) -> list[str]:
-        parts = [(batch_id, kind) for batch_id, kind in self.finished_parts() if batch_id < before]
-        start = max((index for index, (_, kind) in enumerate(parts) if kind == SNAPSHOT), default=0)
-        return [self._folder(kind, batch_id) for batch_id, kind in parts[start:]]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return child(self.path, f"{kind}={batch_id}")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch's rows once and in full, and keep them at hand for the block.
-
-    A stateful step commits only the partitions that are read, and a join may skip some.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+        return self._scan(spark, self._current_parts(spark, folder, before))
+
+    def exists(self, spark: SparkSession, folder: str) -> bool:
+        return bool(self._current_parts(spark, folder))
+
+    def _current_parts(
+        self, spark: SparkSession, folder: str, before: float = math.inf
+    ) -> list[str]:
+        """Paths of the finished parts, from the newest back to the last snapshot."""
+        finished = folders_containing(spark, child(folder, self.name), SUCCESS_MARKER)
+        by_batch = {int(part.partition("=")[2]): part for part in finished}
+        paths = []
+        for batch_id, part in sorted(by_batch.items(), reverse=True):
+            if batch_id < before:
+                paths.append(child(folder, self.name, part))
+                if part.startswith(SNAPSHOT):
+                    break
+        return paths
+
+    def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(spark, StructType.fromDDL(self.schema))
+        return spark.read.schema(self.schema).parquet(*paths)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from levyline.cli import main
-from tests.support import saved, values
+from levyline.streaming.invoices import NEXUS_STATUS
+from tests.support import values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -32,7 +33,7 @@ def test_sql_runs_over_a_folder(books, capsys):
 def test_a_stream_catches_up_and_stops(spark, books, out):
     books.sale(price=70)
     main(["stream_nexus_monitor", books.save(), "--output-dir", out, "--files-per-batch", "1"])
-    assert values(saved(spark, out, "nexus_status"), "total_sales") == [70]
+    assert values(NEXUS_STATUS.read(spark, out), "total_sales") == [70]
 
 
 def test_a_job_needs_an_output_folder(books, capsys):

@@ -58,7 +58,7 @@ class TestStore:
     def test_a_stopped_build_is_refused_until_it_is_redone(
         self, spark, books, awkward_dir, out, monkeypatch
     ):
-        store.save_store(books.ledger(spark), out)
+        store.sql_over_saved_store(spark, books.save(), out)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(tables, "save_table", failing_after(3, tables.save_table))
             store.build_tax_store(spark, awkward_dir, out)

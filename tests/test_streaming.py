@@ -75,23 +75,24 @@ def test_an_older_event_arriving_later_does_not_undo_a_void(spark, books, out):
         assert billing.stream_period_liability(spark, str(inbox.parent), out).isEmpty()
 
 
-class TestStreamTable:
-    @pytest.fixture
-    def table(self, spark, out):
-        def add_up(rows):
-            return rows.agg(F.sum("id").alias("id"))
+def test_two_streams_cannot_share_a_checkpoint(spark, books, out):
+    invoices.stream_invoice_assembly(spark, books.save(), out)
+    with pytest.raises(ValueError, match="earlier output of this job"):
+        invoices.stream_exemption_alerts(spark, str(books.folder), out)
+
 
-        return StreamTable(spark, out, spark.range(1).schema, add_up, snapshot_every=3)
+class TestStreamTable:
+    table = StreamTable("sum", "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), 3)
 
-    def test_snapshots_replace_earlier_batches_and_replays_count_once(self, spark, table):
+    def test_snapshots_replace_earlier_batches_and_replays_count_once(self, spark, out):
         for batch_id in (0, 1, 1, 2, 2, 3):
-            table.add(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-        assert values(table.read(), "id") == [1111]
-        assert sorted(values(table.history(before=4), "id")) == [111, 1000]
-
-    def test_an_unfinished_batch_is_invisible(self, spark, table, out):
-        assert table.read().isEmpty()
-        table.add(spark.range(1, 2), 0)
-        Path(out, "batch=1").mkdir()
-        pq.write_table(spark.range(5, 6).toArrow(), Path(out, "batch=1", "part-0.parquet"))
-        assert values(table.read(), "id") == [1]
+            self.table.add(spark.range(10**batch_id, 10**batch_id + 1), batch_id, out)
+        assert values(self.table.read(spark, out), "id") == [1111]
+        assert sorted(values(self.table.history(spark, out, before=4), "id")) == [111, 1000]
+
+    def test_an_unfinished_batch_is_invisible(self, spark, out):
+        assert self.table.read(spark, out).isEmpty()
+        self.table.add(spark.range(1, 2), 0, out)
+        Path(out, "sum", "batch=1").mkdir()
+        pq.write_table(spark.range(5, 6).toArrow(), Path(out, "sum", "batch=1", "part-0.parquet"))
+        assert values(self.table.read(spark, out), "id") == [1]
