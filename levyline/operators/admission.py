@@ -44,7 +44,7 @@ def admit_staged_rows(tables: TaxTables) -> Admission:
     records = parse_records(tables.staged_rows, keep_payload=True)
     verdicts: dict[str, DataFrame] = {}
 
-    def judge(name: str) -> DataFrame:
+    def decide(name: str) -> DataFrame:
         table = STORED[name]
         screened = _screen(rows_for(records, table, "record_id"), table)
         linked = checkpoint(_require_parents(screened, table, tables, verdicts))
@@ -55,7 +55,7 @@ def admit_staged_rows(tables: TaxTables) -> Admission:
     )
     remaining.prepare()
     while ready := remaining.get_ready():
-        verdicts.update(zip(ready, map_concurrently(tables.spark, judge, ready)))
+        verdicts.update(zip(ready, map_concurrently(tables.spark, decide, ready)))
         remaining.done(*ready)
 
     outcomes = union_all(verdict.select("record_id", "outcome") for verdict in verdicts.values())

@@ -11,7 +11,7 @@ from levyline.functions.dates import month_label, month_start
 from levyline.functions.money import total
 from levyline.operators.determination import wrongly_taxed_lines
 from levyline.operators.ledger import Ledger
-from levyline.sources.files import child, folders_containing, read_text, write_text
+from levyline.sources.files import child, entries, read_text, write_text
 from levyline.sources.tables import empty_table, output_folder, read_table, table_path
 
 ARCHIVE = "findings"
@@ -74,7 +74,7 @@ def _record_progress(spark: SparkSession, folder: str, complete: set[str]) -> No
 
 
 def _archived_months(spark: SparkSession, folder: str) -> set[str]:
-    partitions = folders_containing(spark, table_path(folder, ARCHIVE), "*.parquet")
+    partitions = entries(spark, table_path(folder, ARCHIVE))
     return {name.removeprefix("period=") for name in partitions if name.startswith("period=")}
 
 
