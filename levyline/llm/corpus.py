@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +33,17 @@ def text_hash() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
+def stored_order(rows: DataFrame) -> list[Column]:
+    """Sort keys for the order in which `rows` lie in their Parquet files; none for other rows."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+        keys = [F.length(metadata.file_name), metadata.file_name, metadata.row_index]
+        rows.select(*keys)
+    except AnalysisException:
+        return []
+    return keys
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input of so few files that most cores would stay idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

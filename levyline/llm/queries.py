@@ -6,10 +6,22 @@ quality, toxic), `benchmark` (item_id, text) and `pages` (page_id, url).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.llm import decontamination, mixing, quality, token_files, url_filter
+from levyline.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    pseudo_likelihood,
+    quality,
+    substring_dedup,
+    suffix_array_dedup,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from levyline.llm.subword_classifier import SubwordClassifier
 from levyline.llm.url_filter import ALLOW, BLOCK, UrlRule
 from levyline.sources.scratch import new_folder
 from levyline.sources.tables import table_path
@@ -34,6 +46,49 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
+def is_held_out() -> Column:
+    """The fifth of all documents whose labels are kept for measuring the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
+    return toxicity.train_toxicity(documents, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of the training."""
+    documents = table(spark, data_dir, "documents")
+    model = toxicity_model(documents, table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    return substring_dedup.remove_repeated_words(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is to a masked model trained on all of them."""
+    documents = table(spark, data_dir, "documents")
+    model = pseudo_likelihood.train_masked_model(documents)
+    return pseudo_likelihood.score_pseudo_likelihood(documents, model)
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier one has."""
+    return suffix_array_dedup.remove_repeated_bytes(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix in which dominant sources are held back."""
     documents = table(spark, data_dir, "documents")
@@ -61,6 +116,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicates.jaccard_classes(table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least half of some benchmark item, in any order."""
     return decontamination.find_contamination(
