@@ -25,6 +25,8 @@ LARGE_FROM = 5000
 # Line ids are unique, so a block of 2**10 ids holds at most that many lines.
 LINE_BLOCK_BITS = 10
 
+BANDS_PER_DOUBLING = 16
+
 
 def stratified_audit_sample(ledger: Ledger, per_stratum: int = 30, seed: int = 0) -> DataFrame:
     """A simple random sample of invoices from each state and size band.
@@ -155,31 +157,41 @@ def _sample_by_size(ledger: Ledger, size: int, seed: int) -> DataFrame:
 
     This is priority sampling (Duffield, Lund and Thorup, 2007): draw the invoices whose amount
     divided by a uniform number lies above a bar, set at the first priority that does not fit.
-    A floor under the bar, which about twice `size` invoices pass, keeps the final sort small.
     """
-    invoices = ledger.invoice_totals.withColumn(
-        "stake", F.greatest(F.abs("invoice_amount"), F.lit(1))
-    )
+    stake = F.greatest(F.abs("invoice_amount"), F.lit(1))
     uniform = (F.shiftrightunsigned(_lot(seed), 11) + 1) / float(1 << 53)
-    floor = invoices.agg(total("stake").cast("double") / (2 * size)).scalar()
+    invoices = ledger.invoice_totals.select(
+        *ledger.invoices.columns, stake.alias("stake"), (stake / uniform).alias("priority")
+    )
     shortlist = stash(
-        invoices.withColumns({"priority": F.col("stake") / uniform, "floor": floor})
-        .where(F.col("priority") > F.col("floor"))
-        .select(*ledger.invoices.columns, "stake", "priority", "floor")
+        _holding_the_highest(invoices, "priority", size + 1)
         .orderBy(F.desc("priority"), "transaction_id")
         .limit(size + 1),
         "audit-shortlist",
     )
-    first_left_out = shortlist.agg(F.when(F.count("*") > size, F.min("priority"))).scalar()
+    bar = shortlist.agg(F.when(F.count("*") > size, F.min("priority")).otherwise(0)).scalar()
     return (
-        shortlist.withColumn("bar", F.coalesce(first_left_out, "floor"))
+        shortlist.withColumn("bar", bar)
         .where(F.col("priority") > F.col("bar"))
         .select(
             *ledger.invoices.columns,
-            F.least(F.col("stake") / F.col("bar"), F.lit(1.0)).alias("chance"),
+            (F.col("stake") / F.greatest("stake", "bar")).alias("chance"),
         )
     )
 
 
+def _holding_the_highest(rows: DataFrame, positive: str, count: int) -> DataFrame:
+    """Little more than the `count` rows with the highest values, so that sorting them is cheap.
+
+    Rows are counted per narrow band of the value's logarithm, of which there are a few thousand.
+    """
+    band = F.floor(F.log2(positive) * BANDS_PER_DOUBLING)
+    for lowest, in_band in sorted(rows.groupBy(band).count().collect(), reverse=True):
+        count -= in_band
+        if count <= 0:
+            return rows.where(band >= lowest)
+    return rows
+
+
 def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "transaction_id")

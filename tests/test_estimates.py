@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from levyline import queries
+from levyline import Ledger, queries
 from levyline.operators import sampling
 from levyline.sql_definitions import sql_definition
 from tests.support import bag, defined_result, run_sql, values
@@ -125,3 +125,19 @@ def test_a_small_sample_is_repeatable_and_honest_about_its_error(spark, sample_d
     for row in rows:
         assert row.sampled_invoices == 1000
         assert 0 < abs(row.estimate - amounts[row.exposure_type]) <= 4 * row.standard_error
+
+
+def test_one_huge_invoice_does_not_crowd_the_others_out(spark, sample_dir, books):
+    data_dir = sample_dir("sf0.01")
+    ledger = Ledger.open(spark, data_dir)
+    # A made-up typing error. Its product is unknown, so the exact amounts stay as they are.
+    invoice = ledger.invoices.first().transaction_id
+    books.line(invoice, "9999999999.99", quantity=1000, product_id=-1, line_id=-1)
+    lines = ledger.invoice_lines.unionByName(books.ledger(spark).invoice_lines)
+    amounts = dict(bag(defined_result(data_dir, "exposure_summary")).keys())
+    for row in sampling.sampled_exposure_estimate(
+        ledger.replace(invoice_lines=lines), 8000
+    ).collect():
+        error = float(abs(row.estimate - amounts[row.exposure_type]))
+        assert row.sampled_invoices == 8000 and row.standard_error > 0
+        assert error <= min(0.2 * float(amounts[row.exposure_type]), 5 * row.standard_error)
