@@ -15,21 +15,33 @@ from levyline.schema import Field, Table
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def parse_sealed(payload: Column) -> Column:
-    """Parse the payload as the first item of an array whose second item is its own hash.
+
+def parse_sealed(payload: Column, table: Table) -> Column:
+    """Parse the payload as the first item of an array whose second item holds its own hash.
 
     Spark's parser ignores whatever follows the first complete value. The hash is found in
-    second place only if the payload was exactly one value; `members_of` checks that.
+    second place only if the payload was exactly one value; `members_of` checks that. Members
+    that name no column of `table` need only be well-formed JSON.
     """
     seal = F.xxhash64(payload).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    members = ", ".join(f"{name}: variant" for name in [*table.columns, "_seal"])
+    return F.from_json(sealed, f"items array<struct<{members}>>, broken string", STRICT_JSON)
 
 
-def members_of(sealed: Column, payload: Column) -> Column:
-    """A map of the members by name, or null unless the payload is exactly one JSON object."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(payload)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
+def members_of(sealed: Column, payload: Column, table: Table) -> Column:
+    """A variant for each column, or null unless the payload is one object naming none twice."""
+    seal = F.try_variant_get(F.get(sealed["items"], 1)["_seal"], "$", "bigint")
+    intact = sealed["broken"].isNull() & (seal == F.xxhash64(payload))
+    named = F.filter(F.json_object_keys(payload), lambda name: name.isin(table.columns))
+    once_each = F.forall(F.array(named), lambda names: F.array_distinct(names) == names)
+    return F.when(intact, F.when(once_each, F.get(sealed["items"], 0)))
 
 
 def converted_row(payload: Column, table: Table) -> Column:
@@ -41,7 +53,8 @@ def converted_row(payload: Column, table: Table) -> Column:
 def checked_row(row: str, members: str, table: Table) -> Column:
     """The `converted_row` in column `row`, or null if a member was not of its column's type.
 
-    An omitted member takes its column's default, while an explicit null stays null.
+    An omitted member takes its column's default, while an explicit null stays null. Surplus
+    decimals are rounded, but never so that an amount below its column's minimum reaches it.
     """
     faithful = " AND ".join(_is_faithful(row, members, field) for field in table.fields)
     values = ", ".join(f"{_value(row, members, field)} AS {field.name}" for field in table.fields)
@@ -50,14 +63,19 @@ def checked_row(row: str, members: str, table: Table) -> Column:
 
 
 def _value(row: str, members: str, field: Field) -> str:
-    if field.default is None:
-        return f"{row}.{field.name}"
-    default = f"CAST({field.default} AS {field.type.simpleString()})"
-    return f"if({members}['{field.name}'] IS NULL, {default}, {row}.{field.name})"
+    member, value = f"{members}.{field.name}", f"{row}.{field.name}"
+    kind = field.type.simpleString()
+    if isinstance(field.type, DecimalType) and field.minimum is not None:
+        rounded_up = f"{value} = {field.minimum} AND try_cast({member} AS DOUBLE) < {field.minimum}"
+        just_below = f"CAST({field.minimum} - 1e-{field.type.scale}BD AS {kind})"
+        value = f"if({rounded_up}, {just_below}, {value})"
+    if field.default is not None:
+        value = f"if({member} IS NULL, CAST({field.default} AS {kind}), {value})"
+    return value
 
 
 def _is_faithful(row: str, members: str, field: Field) -> str:
-    member = f"{members}['{field.name}']"
+    member = f"{members}.{field.name}"
     kind = f"coalesce(schema_of_variant({member}), 'VOID')"
     if isinstance(field.type, IntegralType):
         right_kind = f"{kind} = 'BIGINT'"

@@ -6,7 +6,7 @@ so the order of arrival matters only where two records claim one key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
@@ -34,12 +34,21 @@ class Admission:
     records: DataFrame
     accepted: dict[str, DataFrame]
 
+    @property
+    def rejected(self) -> DataFrame:
+        """The records that were not accepted, with their payload and `reason`."""
+        return self.records.where(~_in_good_standing()).withColumnRenamed("outcome", "reason")
 
-def admit_staged_rows(tables: TaxTables) -> Admission:
+    def appended_to(self, tables: TaxTables) -> dict[str, DataFrame]:
+        return {name: tables[name].unionByName(rows) for name, rows in self.accepted.items()}
+
+
+def admit_staged_rows(tables: TaxTables, pending: Sequence[DataFrame] = ()) -> Admission:
     """Test each record for readability, required columns, value rules, parents and unique keys.
 
     Its outcome is the first test that it fails. A parent must be stored or itself accepted.
     A key belongs to its stored row, or else to the earliest record that passed the other tests.
+    A keyless record gets a key that no stored row refers to and no `pending` change names.
     """
     records = parse_records(tables.staged_rows, keep_payload=True)
     verdicts: dict[str, DataFrame] = {}
@@ -59,7 +68,8 @@ def admit_staged_rows(tables: TaxTables) -> Admission:
         remaining.done(*ready)
 
     outcomes = union_all(verdict.select("record_id", "outcome") for verdict in verdicts.values())
-    new_keys = checkpoint(assign_surrogate_keys(tables, records).drop("table_name"))
+    referring = [*(tables[name] for name, table in STORED.items() if table.foreign_keys), *pending]
+    new_keys = checkpoint(assign_surrogate_keys(tables, records, referring).drop("table_name"))
     return Admission(
         records=records.join(outcomes, "record_id", "left").select(
             *STAGED_ROWS.columns, F.coalesce("outcome", F.lit(UNREADABLE)).alias("outcome")

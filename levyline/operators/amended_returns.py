@@ -14,10 +14,14 @@ from levyline.schema import TAX_RETURNS
 from levyline.sources.tables import TaxTables
 
 
-def screen_submissions(tables: TaxTables) -> DataFrame:
-    """The staged returns as typed columns, with the `reason` why one is unusable, else null."""
+def staged_returns(tables: TaxTables) -> DataFrame:
+    """The parsed records that target the returns."""
     staged = tables.staged_rows.where(F.col("target_table") == TAX_RETURNS.name)
-    records = parse_records(staged, [TAX_RETURNS], keep_payload=True)
+    return parse_records(staged, [TAX_RETURNS], keep_payload=True)
+
+
+def screen_submissions(records: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """The `staged_returns` as typed columns, with the `reason` why one is unusable, else null."""
     submissions = records.select("*", f"{TAX_RETURNS.name}.*")
     reason = (
         F.when(F.col(TAX_RETURNS.name).isNull(), UNREADABLE)
@@ -25,7 +29,7 @@ def screen_submissions(tables: TaxTables) -> DataFrame:
         .when(any_of(values_out_of_range(TAX_RETURNS).values()), merging.BAD_PERIOD)
         .when(~F.col("jurisdiction_known"), merging.UNKNOWN_JURISDICTION)
     )
-    return merging.mark_known_jurisdiction(submissions, tables.jurisdictions).select(
+    return merging.mark_known_jurisdiction(submissions, jurisdictions).select(
         "record_id", "received_at", "payload", *TAX_RETURNS.columns[1:], reason.alias("reason")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from levyline.functions.columns import any_of
 from levyline.functions.rules import missing_values, values_out_of_range
-from levyline.operators.relational import union_all
+from levyline.operators.relational import broadcast_if_small, join_summary, union_all
 from levyline.schema import STORED, Table
 from levyline.sources.tables import TaxTables
 
@@ -60,28 +60,47 @@ def check_foreign_keys(tables: TaxTables) -> DataFrame:
     )
 
 
-def orphaned_rows(tables: TaxTables) -> DataFrame:
-    """Like `check_foreign_keys`, but by the primary key of the row that refers."""
-    return union_all(
-        _orphans(tables[name], link, _keys_of(tables, parent))
-        .groupBy(table.primary_key)
-        .count()
-        .select(*_finding(table, F.lit(link), F.col(table.primary_key)))
-        for name, table in STORED.items()
-        for link, parent in table.foreign_keys.items()
+def all_violations(tables: TaxTables) -> DataFrame:
+    """The offending rows under every constraint, with its kind in `constraint_type`.
+
+    One pass over each table tests its nulls, value rules and references together.
+    """
+    finding = ["table_name", "rule", "key_value"]
+    return (
+        union_all(_breaches(tables, table) for table in STORED.values())
+        .groupBy(*finding, "constraint_type")
+        .agg(F.count("*").alias("n_rows"))
+        .select(*finding, "n_rows", "constraint_type")
+        .unionByName(check_unique_keys(tables).withColumn("constraint_type", F.lit(UNIQUE)))
     )
 
 
-def all_violations(tables: TaxTables) -> DataFrame:
-    """The offending rows under every constraint, with its kind in `constraint_type`."""
-    checks = {
-        NOT_NULL: check_not_null,
-        CHECK: check_value_rules,
-        FOREIGN_KEY: orphaned_rows,
-        UNIQUE: check_unique_keys,
+def _breaches(tables: TaxTables, table: Table) -> DataFrame:
+    rows, dangling = tables[table.name], {}
+    for link, parent in table.foreign_keys.items():
+        found = F.col(f"{link}_found")
+        parent_keys = _keys_of(tables, parent).distinct().toDF(link)
+        parent_keys = broadcast_if_small(parent_keys.withColumn(f"{link}_found", F.lit(True)))
+        rows = join_summary(rows, parent_keys, [link], "left")
+        dangling[link] = F.col(link).isNotNull() & found.isNull()
+    kinds = {
+        NOT_NULL: missing_values(table),
+        CHECK: values_out_of_range(table),
+        FOREIGN_KEY: dangling,
     }
-    return union_all(
-        check(tables).withColumn("constraint_type", F.lit(kind)) for kind, check in checks.items()
+    tests = [(kind, *rule) for kind, rules in kinds.items() for rule in rules.items()]
+    broken = F.array(*[F.when(breach, F.lit([kind, rule])) for kind, rule, breach in tests])
+    return (
+        rows.where(any_of(breach for _, _, breach in tests))
+        .select(
+            F.explode(F.array_compact(broken)).alias("broken"), _key_text(F.col(table.primary_key))
+        )
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.col("broken")[0].alias("constraint_type"),
+            F.col("broken")[1].alias("rule"),
+            "key_value",
+        )
     )
 
 

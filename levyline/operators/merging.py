@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from levyline.functions.columns import or_zero
 from levyline.operators.ordering import RunningSum, scan
+from levyline.operators.relational import broadcast_if_small
 from levyline.schema import Table
 
 UPSERT = "UPSERT"
@@ -41,24 +42,19 @@ def is_upsert() -> Column:
 def apply_changes(stored: DataFrame, decisions: DataFrame, table: Table) -> DataFrame:
     """The table after at most one change per primary key, each row with its `origin`.
 
-    An upsert replaces the whole row or inserts it. Any other `change_type` removes it.
+    An upsert replaces the whole row or inserts it. Any other `change_type` removes it. A small
+    log is matched against the stored rows where they lie.
     """
-    key, values = table.primary_key, F.struct(*table.columns[1:])
-    untouched = F.col("change_type").isNull()
-    return (
-        stored.select(key, values.alias("old"))
-        .join(decisions.select(key, "change_type", values.alias("new")), key, "full")
-        .where(untouched | is_upsert())
-        .select(
-            key,
-            F.coalesce("new", "old").alias("row"),
-            F.when(untouched, KEPT)
-            .when(F.col("old").isNull(), INSERTED)
-            .otherwise(UPDATED)
-            .alias("origin"),
-        )
-        .select(key, "row.*", "origin")
+    key = table.primary_key
+    named = broadcast_if_small(decisions.select(key))
+    replaced = stored.join(named, key, "left_semi").select(key, F.lit(UPDATED).alias("origin"))
+    upserts = (
+        decisions.where(is_upsert())
+        .join(replaced, key, "left")
+        .select(*table.columns, F.coalesce("origin", F.lit(INSERTED)).alias("origin"))
     )
+    kept = stored.join(named, key, "left_anti").select(*table.columns, F.lit(KEPT).alias("origin"))
+    return kept.unionByName(upserts)
 
 
 def number_new_rows(merged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -160,7 +160,7 @@ def rank_descending(rows: DataFrame, value: str, unique: str, name: str) -> Data
 def _carried_between_slices(
     sliced: DataFrame, within: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    summaries = sliced.groupBy(SLICE, *within).agg(
+    summaries = _groups_at_the_ends(sliced, within).groupBy(SLICE, *within).agg(
         *[measure.summary().alias(name) for name, measure in measures.items()]
     )
     group = Window.partitionBy(*within)
@@ -173,3 +173,14 @@ def _carried_between_slices(
         .where(F.col("_slices") > 1)
         .select(SLICE, *within, "_carried")
     )
+
+
+def _groups_at_the_ends(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group. All other groups need not be shuffled."""
+    if not within:
+        return sliced
+    group = F.xxhash64(*within)
+    ends = sliced.groupBy(SLICE).agg(
+        F.min_by(group, POSITION).alias("_first"), F.max_by(group, POSITION).alias("_last")
+    )
+    return sliced.join(F.broadcast(ends), SLICE).where(group.isin(F.col("_first"), F.col("_last")))

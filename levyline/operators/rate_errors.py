@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
+from levyline.functions.columns import or_zero
 from levyline.functions.dates import falls_within, month_label, month_start
 from levyline.functions.money import CENT, cents, ratio, total
 from levyline.operators.ledger import RATE_SCOPE, Ledger
 from levyline.operators.ordering import sort_exceptions
 from levyline.operators.relational import broadcast_if_small
+from levyline.sources.scratch import stash
 
 
 def rate_change_impact(
@@ -68,28 +70,37 @@ def superseded_rate_lines(ledger: Ledger) -> DataFrame:
 def home_state_sourcing_errors(ledger: Ledger) -> DataFrame:
     """Interstate sales taxed at the customer's home-state rate, per pair of states."""
     statewide = ledger.jurisdictions.where(F.col("locality").isNull())
-    home_rates = broadcast_if_small(ledger.tax_rates.join(statewide, "jurisdiction_id"))
-
-    def sale(name: str) -> Column:
-        return F.col(f"sale.{name}").outer()
-
-    tax_at_home = tax.tax_at(sale("line_amount"), "is_taxable", "combined_rate")
-    charged_as_at_home = home_rates.where(
-        (F.col("state_code") == sale("home_state"))
-        & (F.col("tax_category") == sale("tax_category"))
-        & falls_within(sale("txn_date"), "effective_from", "effective_to")
-        & (tax_at_home == sale("tax_collected"))
-    ).exists()
-    return (
+    home_rates = ledger.tax_rates.join(statewide, "jurisdiction_id")
+    evidence = F.struct("tax_category", "txn_date", "line_amount", "tax_collected")
+    pair = ["home_state", "ship_state"]
+    # Rightly taxed lines shrink to a row per pair of states. The others meet the home rates in a
+    # semi join, which Spark can split when one home state and category is hot.
+    cases = stash(
         ledger.detail.where(tax.sold_taxed() & F.col("rate_id").isNotNull())
         .where(F.col("home_state") != F.col("state_code"))
-        .alias("sale")
-        .withColumn("missourced", charged_as_at_home & (tax.billing_error() != 0))
-        .groupBy("home_state", F.col("state_code").alias("ship_state"))
+        .withColumnRenamed("state_code", "ship_state")
+        .groupBy(*pair, F.when(tax.billing_error() != 0, evidence).alias("wrong"))
+        .agg(F.count("*").alias("lines"), total(tax.billing_error()).alias("error")),
+        "interstate-sales",
+    )
+    charged_as_at_home = (
+        (F.col("state_code") == F.col("home_state"))
+        & (F.col("tax_category") == F.col("wrong.tax_category"))
+        & falls_within("wrong.txn_date", "effective_from", "effective_to")
+        & (
+            tax.tax_at("wrong.line_amount", "is_taxable", "combined_rate")
+            == F.col("wrong.tax_collected")
+        )
+    )
+    missourced = cases.join(broadcast_if_small(home_rates), charged_as_at_home, "left_semi")
+    return (
+        missourced.select(*pair, F.col("lines").alias("missourced"), "error")
+        .unionByName(cases.select(*pair, "lines"), allowMissingColumns=True)
+        .groupBy(*pair)
         .agg(
-            F.count("*").alias("interstate_rows"),
-            F.count_if("missourced").alias("missourced_rows"),
-            total(tax.billing_error(), where=F.col("missourced")).alias("net_shortfall"),
+            F.sum("lines").alias("interstate_rows"),
+            or_zero(F.sum("missourced")).alias("missourced_rows"),
+            total("error").alias("net_shortfall"),
         )
     )
 

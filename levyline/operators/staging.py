@@ -1,12 +1,12 @@
 """Staged inserts: JSON records waiting to be loaded into the stored tables.
 
 A record is readable if it targets a stored table, its payload is one JSON object that names no
-member twice, and every member that is a column of that table is null or of the column's type.
+column twice, and every member that is a column of that table is null or of the column's type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -40,20 +40,27 @@ def parse_records(
     `omitted` tells for each column with a default whether the payload left it out. The result
     is stashed, so each payload is parsed once however many tables draw on it.
     """
-    payload, members = F.col("payload"), F.col("members")
-    converted, checked = {}, {}
+    payload = F.col("payload")
+    sealed, members, converted, checked, omitted = {}, {}, {}, {}, []
     for table in targets:
-        aimed_here = (F.col("target_table") == table.name) & members.isNotNull()
-        converted[table.name] = F.when(aimed_here, payloads.converted_row(payload, table))
-        checked[table.name] = payloads.checked_row(table.name, "members", table)
-    omitted = [members[field.name].isNull().alias(field.name) for _, field in DEFAULTED]
+        name = f"{table.name}_members"
+        aimed_here = F.col("target_table") == table.name
+        sealed[name] = F.when(aimed_here, payloads.parse_sealed(payload, table))
+        members[name] = payloads.members_of(F.col(name), payload, table)
+        converted[table.name] = F.when(F.isnotnull(name), payloads.converted_row(payload, table))
+        checked[table.name] = payloads.checked_row(table.name, name, table)
+        omitted += [
+            F.col(name)[field.name].isNull().alias(field.name)
+            for owner, field in DEFAULTED
+            if owner is table
+        ]
     parsed = (
         staged_rows.distinct()
-        .withColumn("members", payloads.parse_sealed(payload))
-        .withColumn("members", payloads.members_of(members, payload))
+        .withColumns(sealed)
+        .withColumns(members)
         .withColumns(converted)
         .withColumns({**checked, "omitted": F.struct(omitted)})
-        .drop("members")
+        .drop(*members)
     )
     return stash(parsed if keep_payload else parsed.drop("payload"), "staged-records")
 
@@ -91,10 +98,13 @@ def apply_column_defaults(staged_rows: DataFrame) -> DataFrame:
     )
 
 
-def assign_surrogate_keys(tables: TaxTables, records: DataFrame) -> DataFrame:
+def assign_surrogate_keys(
+    tables: TaxTables, records: DataFrame, referring: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Consecutive primary keys, in order of arrival, for readable records that state none.
 
-    Each table's keys continue from the greatest one that is stored or stated by a record.
+    Each table's keys continue from the greatest one that is stored or stated by a record, or
+    that any of the `referring` rows has in a column of the key's name.
     """
     readable = any_of(F.col(name).isNotNull() for name in STORED)
     stated_key = F.coalesce(*[f"{name}.{table.primary_key}" for name, table in STORED.items()])
@@ -102,8 +112,10 @@ def assign_surrogate_keys(tables: TaxTables, records: DataFrame) -> DataFrame:
         "record_id", F.col("target_table").alias("table_name"), stated_key.alias("key")
     )
     stored = [
-        tables[name].select(F.lit(name).alias("table_name"), F.col(table.primary_key).alias("key"))
+        rows.select(F.lit(name).alias("table_name"), F.col(table.primary_key).alias("key"))
         for name, table in STORED.items()
+        for rows in (tables[name], *referring)
+        if table.primary_key in rows.columns
     ]
     highest = (
         union_all([staged.drop("record_id"), *stored])

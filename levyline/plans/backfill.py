@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from levyline.functions.columns import any_of
 from levyline.functions.dates import month_label, month_start
 from levyline.functions.money import total
 from levyline.operators.determination import wrongly_taxed_lines
@@ -97,7 +98,10 @@ def _narrowed(ledger: Ledger, extents: Sequence[Row]) -> Ledger:
     ids = F.col("transaction_id").between(
         min(extent.low for extent in extents), max(extent.high for extent in extents)
     )
-    in_months = month_start("txn_date").isin([extent.month for extent in extents])
+    in_months = any_of(
+        F.col("txn_date").between(extent.month, F.last_day(F.lit(extent.month)))
+        for extent in extents
+    )
     return ledger.replace(
         invoices=ledger.invoices.where(ids & in_months),
         invoice_lines=ledger.invoice_lines.where(ids),

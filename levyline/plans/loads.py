@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from levyline.operators.admission import ACCEPTED, admit_staged_rows
+from levyline.operators.admission import admit_staged_rows
 from levyline.operators.completeness import invoice_register
 from levyline.plans.store import save_store
-from levyline.sources.extracts import load_tables
+from levyline.sources.extracts import load_for_saving
 from levyline.sources.tables import TaxTables, output_folder, replacing, save_tables
 
 
@@ -23,11 +22,10 @@ def load_staged_rows(
     folder = output_folder(spark, data_dir, output_dir, "staged-load")
     tables = TaxTables.open(spark, data_dir)
     admission = admit_staged_rows(tables)
-    rejected = admission.records.where(F.col("outcome") != ACCEPTED)
     outputs = {
         "load_outcomes": admission.records.select("record_id", "target_table", "outcome"),
-        "quarantined_records": rejected.withColumnRenamed("outcome", "reason"),
-        **{name: tables[name].unionByName(rows) for name, rows in admission.accepted.items()},
+        "quarantined_records": admission.rejected,
+        **admission.appended_to(tables),
     }
     with replacing(spark, folder):
         return save_tables(spark, outputs, folder)["load_outcomes"]
@@ -42,4 +40,4 @@ def load_csv_extracts(
     of the loaded invoices, to be agreed with the system that the extracts came from.
     """
     folder = output_folder(spark, data_dir, output_dir, "store")
-    return invoice_register(save_store(load_tables(spark, data_dir, "csv"), folder))
+    return invoice_register(save_store(load_for_saving(spark, data_dir, "csv"), folder))

@@ -73,7 +73,7 @@ def certificate_version_history(
     """Save every version of each certificate with its time on file, as evidence for auditors."""
     folder = output_folder(spark, data_dir, output_dir, "certificate-history")
     versions = certificate_changes.certificate_versions(Ledger.open(spark, data_dir))
-    return save_table(versions, folder, "certificate_history")
+    return _save_all(spark, folder, certificate_history=versions)["certificate_history"]
 
 
 def merge_rate_notices(
@@ -94,7 +94,8 @@ def upsert_amended_returns(
 ) -> DataFrame:
     """Upsert the staged returns by jurisdiction and month. Returns the merged returns."""
     ledger = Ledger.open(spark, data_dir)
-    screened = amended_returns.screen_submissions(ledger)
+    records = amended_returns.staged_returns(ledger)
+    screened = amended_returns.screen_submissions(records, ledger.jurisdictions)
     return _save_all(
         spark,
         output_folder(spark, data_dir, output_dir, "return-merge"),

@@ -34,9 +34,16 @@ from levyline.operators.sales import (
     monthly_trend,
     sales_by_state,
 )
-from levyline.plans.shared_views import INVOICES, LINES, View, share_views
+from levyline.plans.shared_views import INVOICES, LINES, View, share_views, subtotalled
 from levyline.session import map_concurrently
-from levyline.sources.tables import output_folder, replacing, save_table
+from levyline.sources.files import matches_anything
+from levyline.sources.scratch import scratch_scope
+from levyline.sources.tables import output_folder, replacing, save_table, table_path
+
+# Reports whose figures are linear in the lines, and can start from one small table of subtotals.
+ADDITIVE = {effective_rate_by_state, category_contribution, exemption_utilization, state_scorecard}
+
+UNUSED_DETAIL = ["customer_name", "jurisdiction_id", "product_id", "quantity", "unit_price"]
 
 
 @dataclass(frozen=True)
@@ -88,22 +95,32 @@ def run_all_reports(
     as_of: date = DEFAULT_AS_OF,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Save the standard reports, or just those in `names`, and a manifest, which is returned."""
+    """Save the standard reports, or just those in `names`, and a manifest, which is returned.
+
+    The manifest lists all that the folder holds, so a rerun must name every report saved there.
+    """
     folder = output_folder(spark, data_dir, output_dir, "reports")
     reports = standard_reports(as_of)
     if names is not None:
         if unknown := set(names) - {report.name for report in reports.values()}:
             raise ValueError(f"Unknown reports: {', '.join(sorted(unknown))}")
+        for name in (report.name for report in reports.values() if report.name not in names):
+            if matches_anything(spark, table_path(folder, name)):
+                raise ValueError(f"{folder} holds an earlier {name}, which would be left stale.")
         reports = {label: report for label, report in reports.items() if report.name in names}
     if not reports:
         raise ValueError("Name at least one report.")
     ledger = Ledger.open(spark, data_dir)
-    share_views(ledger, [view for report in reports.values() for view in report.reads])
 
     def save(report: Report) -> int:
-        return save_table(report.operator(ledger, **report.arguments), folder, report.name).count()
+        source = summed if report.operator in ADDITIVE else ledger
+        return save_table(report.operator(source, **report.arguments), folder, report.name).count()
 
-    with replacing(spark, folder):
+    with replacing(spark, folder), scratch_scope():
+        reads = [view for report in reports.values() for view in report.reads]
+        share_views(ledger, reads, UNUSED_DETAIL)
+        additive = ADDITIVE & {report.operator for report in reports.values()}
+        summed = subtotalled(ledger) if len(additive) > 1 else ledger
         row_counts = map_concurrently(spark, save, reports.values())
         entries = [
             F.struct(

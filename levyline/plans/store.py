@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.functions.columns import zero_filled
@@ -11,7 +11,7 @@ from levyline.operators import integrity
 from levyline.operators.ledger import Ledger, transaction_detail
 from levyline.operators.relational import union_all
 from levyline.schema import STORED, Table
-from levyline.sources.extracts import load_tables
+from levyline.sources.extracts import load_for_saving
 from levyline.sources.tables import TaxTables, output_folder, replacing, save_table, save_tables
 
 # The amount whose sum serves as each table's control total.
@@ -46,7 +46,7 @@ def build_tax_store(
     per table, in which `flagged_rows` counts the rows with a bad value or a missing parent.
     """
     folder = output_folder(spark, data_dir, output_dir, "store")
-    extracts = load_tables(spark, data_dir, file_format)
+    extracts = load_for_saving(spark, data_dir, file_format)
     with replacing(spark, folder):
         store = _save_stored_tables(extracts, folder)
         violations = save_table(integrity.all_violations(store), folder, "flagged_rows")
@@ -56,7 +56,7 @@ def build_tax_store(
         .agg(F.count_distinct("key_value").alias("flagged_rows"))
     )
     return (
-        union_all(_control_figures(store[name], table) for name, table in STORED.items())
+        union_all(store[name].agg(*control_figures(table)) for name, table in STORED.items())
         .join(flagged, "table_name", "left")
         .select(
             "table_name",
@@ -105,18 +105,19 @@ def sql_over_saved_store(
     return query_store(spark, folder, statement)
 
 
-def _save_stored_tables(tables: TaxTables, folder: str) -> TaxTables:
-    saved = save_tables(tables.spark, {name: tables[name] for name in STORED}, folder)
-    return tables.replace(**saved)
-
-
-def _control_figures(rows: DataFrame, table: Table) -> DataFrame:
+def control_figures(table: Table) -> list[Column]:
+    """Aggregates by which two copies of a table can be agreed."""
     control_column = CONTROL_COLUMNS.get(table.name)
-    return rows.agg(
+    return [
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.min(table.primary_key).alias("min_key"),
         F.max(table.primary_key).alias("max_key"),
         sum(F.count("*") - F.count(name) for name in table.columns).alias("null_cells"),
         (total(control_column) if control_column else cents(F.lit(None))).alias("control_total"),
-    )
+    ]
+
+
+def _save_stored_tables(tables: TaxTables, folder: str) -> TaxTables:
+    saved = save_tables(tables.spark, {name: tables[name] for name in STORED}, folder)
+    return tables.replace(**saved)

@@ -45,11 +45,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """One table. Its first column identifies a row; `second_key` is unique as well."""
+    """One table. Its first column identifies a row; `second_key` is unique as well.
+
+    A large table is saved in the order of its `sort_key`. That ends with the primary key, so
+    that the rows of one busy day or invoice can be spread over many files.
+    """
 
     name: str
     fields: tuple[Field, ...]
     second_key: tuple[str, ...] = ()
+    sort_key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -155,6 +160,7 @@ INVOICES = Table(
         Field("exemption_applied", INT, default=0),
     ),
     second_key=("invoice_no",),
+    sort_key=("txn_date", "transaction_id"),
 )
 
 INVOICE_LINES = Table(
@@ -167,6 +173,7 @@ INVOICE_LINES = Table(
         Field("unit_price", PRICE, minimum=0),
         Field("tax_collected", MONEY, default=0, minimum=0),
     ),
+    sort_key=("transaction_id", "line_id"),
 )
 
 TAX_RETURNS = Table(

@@ -1,41 +1,38 @@
 """Loading the stored tables from files that another system produced.
 
-Unlike a saved store, an extract is not trusted to have every column. Its columns are looked
-up first, so that an omitted one takes its default instead of silently becoming null.
+An extract's columns are looked up first, so that an omitted one takes its default.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from levyline.schema import STORED, TEXT, Table
 from levyline.session import map_concurrently
-from levyline.sources.csv_files import read_csv, read_header, write_csv
-from levyline.sources.tables import TaxTables, read_table, table_path
+from levyline.sources.csv_files import has_broken_lines, read_csv, read_header, write_csv
+from levyline.sources.tables import TaxTables, apply_defaults, read_declared
 
 
 def load_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> TaxTables:
     """The eight stored tables from `<folder>/<table>.<file_format>`, under their declared types."""
-    readers = {"parquet": _read_parquet_extract, "csv": _read_csv_extract}
+    readers = {"parquet": read_declared, "csv": _read_csv_extract}
     if file_format not in readers:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(readers)}.")
 
     def load(table: Table) -> DataFrame:
-        return apply_defaults(readers[file_format](spark, folder, table), table)
+        return readers[file_format](spark, folder, table)
 
     loaded = dict(zip(STORED, map_concurrently(spark, load, STORED.values())))
     return TaxTables(spark, lambda table: loaded[table.name])
 
 
-def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the columns that `rows` omit. Explicit nulls stay, for the integrity checks to report."""
-    omitted = [field for field in table.fields if field.name not in rows.columns]
-    if missing := [field.name for field in omitted if field.default is None and not field.optional]:
-        raise ValueError(f"{table.name} lacks required columns: {', '.join(missing)}")
-    filled = {field.name: F.lit(field.default).cast(field.type) for field in omitted}
-    return rows.withColumns(filled).select(*table.columns)
+def load_for_saving(spark: SparkSession, folder: str, file_format: str) -> TaxTables:
+    """Like `load_tables`, but a CSV file that one task must parse is then written by many."""
+    tables = load_tables(spark, folder, file_format)
+    if file_format != "csv":
+        return tables
+    return tables.replace(**{name: tables[name].hint("rebalance") for name in STORED})
 
 
 def write_extracts(tables: TaxTables, folder: str) -> None:
@@ -43,15 +40,13 @@ def write_extracts(tables: TaxTables, folder: str) -> None:
     map_concurrently(tables.spark, lambda name: write_csv(tables[name], folder, name), STORED)
 
 
-def _read_parquet_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    present = spark.read.parquet(table_path(folder, table.name)).columns
-    schema = StructType([field for field in table.struct if field.name in present])
-    return read_table(spark, folder, table.name, schema)
-
-
 def _read_csv_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A database dump is one file per table, so files are split wherever that is safe."""
     types = {field.name: field.type for field in table.fields}
     header = read_header(spark, folder, table.name)
     schema = StructType([StructField(title, types.get(title, TEXT)) for title in header.columns])
     optional = [field.name for field in table.fields if field.optional]
-    return read_csv(spark, folder, table.name, schema, optional, header.line_end)
+    has_text = any(field.dataType == TEXT for field in schema)
+    multiline = has_text and has_broken_lines(spark, folder, table.name)
+    rows = read_csv(spark, folder, table.name, schema, optional, header.line_end, multiline)
+    return apply_defaults(rows, table, types.keys() - header.columns).select(*table.columns)

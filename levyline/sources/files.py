@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -29,12 +29,39 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [found.getPath().getName() for found in file_system.listStatus(location)]
 
 
-def folders_containing(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Names of the folders directly under `parent` that hold a file of the given name."""
-    file_system, pattern = locate(spark, child(parent, "*", file_name))
-    return [
-        found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or []
-    ]
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or any path that a glob pattern stands for."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The paths that a glob pattern stands for, each with its size."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return [(status.getPath().toString(), status.getLen()) for status in found]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has just made."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The column names in a Parquet file's footer, in lower case. This starts no Spark job."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    schema = footer.getFileMetaData().getSchema()
+    return {schema.getFieldName(index).lower() for index in range(schema.getFieldCount())}
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -60,5 +87,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` behind a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -9,6 +9,9 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from levyline.sources.files import child, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +39,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a `new_folder` that is removed when its `scratch_scope` or the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, created = locate(spark, path)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+    if scope := _scope.get():
+        scope.callback(file_system.cancelDeleteOnExit, created)
+        scope.callback(file_system.delete, created, True)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what the block stashes when it ends. Whatever outlives the block must be saved."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, so that later steps share one fixed copy."""
     shared_folder(rows.sparkSession)
@@ -42,15 +66,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers skip columns, and Spark knows the true size.
-
-    The table goes into a new folder, which is removed again when the application ends.
-    """
+    """Like `checkpoint`, but as Parquet: readers skip columns, and Spark knows the true size."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = child(scratch_folder(spark, purpose), "rows")
     rows.write.mode("errorifexists").parquet(path)
-    file_system, created = locate(spark, path)
-    file_system.deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(path)
 
 

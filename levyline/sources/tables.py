@@ -6,7 +6,7 @@ Jobs write the layout that they read, so the output of one is a valid input of t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levyline.schema import TABLES, Table
-from levyline.session import apply_adaptive_settings, map_concurrently
-from levyline.sources.files import child, entries, qualified, read_text, write_text
+from levyline.session import map_concurrently
+from levyline.sources.files import (
+    child,
+    entries,
+    parquet_columns,
+    qualified,
+    read_text,
+    write_text,
+)
 from levyline.sources.scratch import new_folder
 
 OWNER_FILE = "_LEVYLINE"
@@ -42,17 +49,15 @@ class TaxTables:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]) -> None:
         """`open_table` supplies the rows of a table, from files, a catalog or anywhere else."""
-        apply_adaptive_settings(spark)
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
-        """The Parquet tables of a folder, read under their declared schemas."""
-        if read_text(spark, child(folder, STATUS_FILE)) not in (None, COMPLETE):
-            raise RuntimeError(f"{folder} is only partly written; rerun the job that makes it.")
-        return cls(spark, lambda table: read_table(spark, folder, table.name, table.struct))
+        """The Parquet tables of a folder, each read as `read_declared` does."""
+        require_complete(spark, folder)
+        return cls(spark, lambda table: read_declared(spark, folder, table))
 
     def replace(self, **rows: DataFrame) -> Self:
         """The same tables, with the named ones swapped for other rows."""
@@ -81,13 +86,42 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def read_declared(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table under its declared types. Spark would read a column that the files lack as null."""
+    rows = read_table(spark, folder, table.name, table.struct)
+    return apply_defaults(rows, table, absent_columns(rows, table))
+
+
+def absent_columns(rows: DataFrame, table: Table) -> set[str]:
+    """The columns of `table` that the first Parquet file behind `rows` does not have."""
+    files = rows._jdf.inputFiles()
+    return set(table.columns) - parquet_columns(rows.sparkSession, files[0]) if files else set()
+
+
+def apply_defaults(rows: DataFrame, table: Table, absent: Collection[str]) -> DataFrame:
+    """Fill the `absent` columns with their defaults, or fail if a required one has none.
+
+    Explicit nulls in other columns stay, for the integrity checks to report.
+    """
+    omitted = [field for field in table.fields if field.name in absent]
+    if missing := [field.name for field in omitted if field.default is None and not field.optional]:
+        raise ValueError(f"{table.name} lacks required columns: {', '.join(missing)}")
+    filled = {field.name: F.lit(field.default).cast(field.type) for field in omitted}
+    return rows.withColumns(filled) if filled else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table in place of any earlier version, and return the saved copy."""
+    """Write a table in place of any earlier version, and return the saved copy.
+
+    A table with a declared `sort_key` is sorted by it, so that readers can skip row groups.
+    """
+    if name in TABLES and TABLES[name].sort_key:
+        rows = rows.orderBy(*TABLES[name].sort_key)
     rows.write.mode("overwrite").parquet(table_path(folder, name))
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
@@ -100,6 +134,11 @@ def save_tables(
     return dict(zip(tables, saved))
 
 
+def require_complete(spark: SparkSession, folder: str) -> None:
+    if read_text(spark, child(folder, STATUS_FILE)) not in (None, COMPLETE):
+        raise RuntimeError(f"{folder} is only partly written; rerun the job that makes it.")
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
     """Mark a folder as unfinished until the block has ended without an error.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
@@ -21,24 +21,39 @@ from levyline.operators.billing_feed import (
 from levyline.operators.determination import wrongly_taxed_lines
 from levyline.operators.ledger import Ledger, join_rates
 from levyline.operators.merging import is_upsert, usable
-from levyline.operators.relational import latest_per_key
 from levyline.operators.remittance import period_totals
 from levyline.schema import BILLING_FEED
+from levyline.sources.blocks import id_block
 from levyline.sources.tables import output_folder
-from levyline.streaming.runtime import (
-    CATCH_UP,
-    Pace,
-    cached,
-    in_range_of,
-    read_stream,
-    run_stream,
-    without_redeliveries,
-)
-from levyline.streaming.sink import StreamTable
+from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.streaming.sink import StreamTable, appending, combining, first_deliveries
+
+
+def _event_table(name: str, schema: str) -> StreamTable:
+    """A redelivery falls into the block of the first delivery, so no state need remember ids."""
+    return StreamTable(name, schema, appending("event_id"), partial(id_block, "event_id"))
+
+
+def _per_hour(activity: DataFrame) -> DataFrame:
+    return activity.groupBy("state_code", "hour_start").agg(
+        *[F.sum(name).alias(name) for name in ("upserts", "voids")],
+        *[total(name).alias(name) for name in ("posted_sales", "posted_tax")],
+    )
+
+
+def _posting_month() -> Column:
+    return F.year("hour_start") * 100 + F.month("hour_start")
+
+
+def _with_changes(liability: DataFrame, changes: DataFrame) -> DataFrame:
+    totals = liability.withColumnRenamed("live_lines", "line_count").unionByName(changes)
+    return net_totals(totals).withColumnRenamed("line_count", "live_lines")
+
 
-ACCEPTED_EVENTS = StreamTable("accepted_events", BILLING_FEED.ddl)
-QUARANTINED_EVENTS = StreamTable("quarantined_events", f"{BILLING_FEED.ddl}, reason string")
-COLLECTION_ALERTS = StreamTable(
+ACCEPTED_EVENTS = _event_table("accepted_events", BILLING_FEED.ddl)
+QUARANTINED_EVENTS = _event_table("quarantined_events", f"{BILLING_FEED.ddl}, reason string")
+COUNTED_EVENTS = _event_table("counted_events", "event_id bigint")
+COLLECTION_ALERTS = _event_table(
     "collection_alerts",
     "event_id bigint, rate_id bigint, invoice_no string, state_code string, "
     "expected_tax decimal(18,2), tax_collected decimal(18,2), variance decimal(18,2), "
@@ -48,21 +63,21 @@ HOURLY_TOTALS = StreamTable(
     "hourly_totals",
     "state_code string, hour_start timestamp_ntz, upserts bigint, voids bigint, "
     "posted_sales decimal(18,2), posted_tax decimal(18,2)",
-    # An hour's counts only grow, so its latest version is the one with the highest counts.
-    partial(latest_per_key, keys=["state_code", "hour_start"], version=["upserts", "voids"]),
+    combining(_per_hour),
+    _posting_month,
 )
 STANDING_EVENTS = StreamTable(
     "standing_events",
     "line_id bigint, posted_at timestamp_ntz, event_id bigint, change_type string, "
     "jurisdiction_id bigint, txn_date date, line_amount decimal(18,2), tax_collected decimal(18,2)",
-    latest_per_line,
+    combining(latest_per_line),
+    partial(id_block, "line_id"),
 )
 PERIOD_LIABILITY = StreamTable(
     "period_liability",
-    "jurisdiction_id bigint, yr int, mo int, line_count bigint, sales decimal(18,2), "
+    "jurisdiction_id bigint, yr int, mo int, live_lines bigint, sales decimal(18,2), "
     "tax_collected decimal(18,2)",
-    net_totals,
-    snapshot_every=1,
+    _with_changes,
 )
 
 
@@ -78,7 +93,7 @@ def stream_feed_ingest(
             ACCEPTED_EVENTS.add(usable(batch), batch_id, folder)
             QUARANTINED_EVENTS.add(batch.where(F.col("reason").isNotNull()), batch_id, folder)
 
-    run_stream(screen_events(without_redeliveries(feed, "event_id")), folder, pace, land)
+    run_stream(screen_events(feed), folder, pace, land)
     landed = ACCEPTED_EVENTS.read(spark, folder).unionByName(
         QUARANTINED_EVENTS.read(spark, folder), allowMissingColumns=True
     )
@@ -112,21 +127,11 @@ def stream_collection_alerts(
     )
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rated = join_rates(ledger.with_product(ledger.with_state(batch)), ledger.tax_rates)
-            alerts = wrongly_taxed_lines(rated).select(
-                "event_id",
-                "rate_id",
-                "invoice_no",
-                "state_code",
-                "expected_tax",
-                "tax_collected",
-                "variance",
-                "finding",
-            )
+        rated = join_rates(ledger.with_product(ledger.with_state(batch)), ledger.tax_rates)
+        with cached(wrongly_taxed_lines(rated).to(COLLECTION_ALERTS.struct)) as alerts:
             COLLECTION_ALERTS.add(alerts, batch_id, folder)
 
-    run_stream(without_redeliveries(lines, "event_id"), folder, pace, raise_alerts)
+    run_stream(lines, folder, pace, raise_alerts)
     return COLLECTION_ALERTS.read(spark, folder)
 
 
@@ -140,24 +145,24 @@ def stream_hourly_tax_totals(
     folder = output_folder(spark, data_dir, output_dir, "hourly-totals")
     events = usable_events(read_stream(spark, data_dir, BILLING_FEED, pace)).select(
         "event_id",
-        "posted_at",
-        "change_type",
         "jurisdiction_id",
-        tax.line_amount().alias("line_amount"),
-        "tax_collected",
+        F.window("posted_at", "1 hour")["start"].alias("hour_start"),
+        is_upsert().cast("bigint").alias("upserts"),
+        (~is_upsert()).cast("bigint").alias("voids"),
+        F.when(is_upsert(), tax.line_amount()).alias("posted_sales"),
+        F.when(is_upsert(), F.col("tax_collected")).alias("posted_tax"),
     )
-    hours = (
-        Ledger.open(spark, data_dir)
-        .with_state(without_redeliveries(events, "event_id"))
-        .groupBy("state_code", F.window("posted_at", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count_if(is_upsert()).alias("upserts"),
-            F.count_if(~is_upsert()).alias("voids"),
-            total("line_amount", where=is_upsert()).alias("posted_sales"),
-            total("tax_collected", where=is_upsert()).alias("posted_tax"),
-        )
-    )
-    run_stream(hours, folder, pace, partial(HOURLY_TOTALS.add, folder=folder))
+    ledger = Ledger.open(spark, data_dir)
+
+    def count_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            fresh = first_deliveries(batch, COUNTED_EVENTS.near(batch, folder), "event_id")
+            # The totals go first: they depend on the ids as they were before this batch.
+            with cached(_per_hour(ledger.with_state(fresh))) as hours:
+                HOURLY_TOTALS.add(hours, batch_id, folder)
+            COUNTED_EVENTS.add(batch.select("event_id"), batch_id, folder)
+
+    run_stream(events, folder, pace, count_in)
     return HOURLY_TOTALS.read(spark, folder)
 
 
@@ -182,16 +187,16 @@ def stream_period_liability(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(latest_per_line(batch)) as incoming:
-            history = STANDING_EVENTS.history(batch.sparkSession, folder, before=batch_id)
-            nearby = in_range_of(history, incoming, "line_id")
-            with cached(latest_per_line(nearby.join(incoming, "line_id", "left_semi"))) as old:
+            nearby = STANDING_EVENTS.near(incoming, folder)
+            # The totals go first: they depend on the events that stood before this batch.
+            with cached(nearby.join(incoming, "line_id", "left_semi")) as old:
                 new = latest_per_line(old.unionByName(incoming))
                 changes = _live_totals(new).unionByName(negate_totals(_live_totals(old)))
                 PERIOD_LIABILITY.add(changes, batch_id, folder)
             STANDING_EVENTS.add(incoming, batch_id, folder)
 
     run_stream(events, folder, pace, apply)
-    return PERIOD_LIABILITY.read(spark, folder).withColumnRenamed("line_count", "live_lines")
+    return PERIOD_LIABILITY.read(spark, folder)
 
 
 def _live_totals(standing: DataFrame) -> DataFrame:

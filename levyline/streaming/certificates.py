@@ -11,15 +11,30 @@ from levyline.functions.dates import DEFAULT_AS_OF
 from levyline.operators.certificate_changes import as_first_changes, latest_changes, usable_changes
 from levyline.operators.certificates import certificate_register
 from levyline.operators.merging import is_upsert
-from levyline.schema import CERTIFICATE_CHANGES
-from levyline.sources.tables import TaxTables, output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, read_stream, run_stream
-from levyline.streaming.sink import StreamTable
+from levyline.schema import CERTIFICATE_CHANGES, EXEMPTION_CERTIFICATES
+from levyline.sources.blocks import id_block
+from levyline.sources.files import child, read_text, write_text
+from levyline.sources.tables import COMPLETE, TaxTables, output_folder
+from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.streaming.sink import StreamTable, combining
 
-CERTIFICATES = StreamTable("certificates", CERTIFICATE_CHANGES.ddl, latest_changes)
+LATEST_CHANGES = StreamTable(
+    "latest_changes",
+    CERTIFICATE_CHANGES.ddl,
+    combining(latest_changes),
+    partial(id_block, "certificate_id"),
+)
+# It is given whole blocks of the latest changes, which say all that there is to know about them.
+CERTIFICATES = StreamTable(
+    "certificates",
+    EXEMPTION_CERTIFICATES.ddl,
+    lambda _, standing: standing.where(is_upsert()),
+    LATEST_CHANGES.block,
+)
 
-# The stored certificates enter the saved table ahead of the stream's first batch, which is 0.
+# The stored certificates enter the saved tables ahead of the stream's first batch, which is 0.
 OPENING_BATCH = -1
+OPENING_FILE = "_OPENING"
 
 
 def stream_certificate_register(
@@ -31,13 +46,20 @@ def stream_certificate_register(
 ) -> DataFrame:
     """Keep the certificate file current. Returns who may buy exempt in which jurisdiction.
 
-    The saved table holds each certificate's latest change. A deletion stays in it as a marker,
+    Beside the certificates, each one's latest change is saved. A deletion stays there as a marker,
     so that an older upsert arriving late cannot bring the certificate back.
     """
     folder = output_folder(spark, data_dir, output_dir, "certificate-register")
-    changes = usable_changes(read_stream(spark, data_dir, CERTIFICATE_CHANGES, pace))
-    if not CERTIFICATES.exists(spark, folder):
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            LATEST_CHANGES.add(batch, batch_id, folder)
+            CERTIFICATES.add(LATEST_CHANGES.near(batch, folder), batch_id, folder)
+
+    if read_text(spark, child(folder, OPENING_FILE)) != COMPLETE:
         stored = TaxTables.open(spark, data_dir).exemption_certificates
-        CERTIFICATES.add(as_first_changes(stored), OPENING_BATCH, folder)
-    run_stream(latest_changes(changes), folder, pace, partial(CERTIFICATES.add, folder=folder))
-    return certificate_register(CERTIFICATES.read(spark, folder).where(is_upsert()), as_of)
+        apply(as_first_changes(stored), OPENING_BATCH)
+        write_text(spark, child(folder, OPENING_FILE), COMPLETE)
+    changes = usable_changes(read_stream(spark, data_dir, CERTIFICATE_CHANGES, pace))
+    run_stream(changes, folder, pace, apply)
+    return certificate_register(CERTIFICATES.read(spark, folder), as_of)

@@ -1,11 +1,13 @@
 """Streams over invoices and their lines.
 
 Their results are sums, minima and maxima, which can be combined in any order. So each batch
-saves only its own contribution, and nothing needs to be held in a state store.
+is merged into the saved rows, and nothing needs to be held in a state store.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,23 @@ from levyline.functions.money import total
 from levyline.operators.coverage import HOLDER, uncovered
 from levyline.operators.ledger import Ledger, line_totals
 from levyline.operators.nexus import nexus_status
-from levyline.operators.relational import latest_per_key
 from levyline.schema import INVOICE_LINES, INVOICES
-from levyline.sources.scratch import stash
+from levyline.sources.blocks import blocks_of, id_block, read_blocks, replace_blocks
+from levyline.sources.scratch import scratch_folder, scratch_scope, stash
 from levyline.sources.tables import output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, in_range_of, read_stream, run_stream
-from levyline.streaming.sink import StreamTable
+from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.streaming.sink import StreamTable, combining
 
 HEADER = ["invoice_no", "jurisdiction_id", "txn_date"]
+FIRST_SALE = ["first_sale", "first_transaction_id", "first_invoice_no"]
 
 
 def _per_holder(alerts: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*FIRST_SALE))
     return alerts.groupBy(*HOLDER).agg(
         F.sum("uncovered_invoices").alias("uncovered_invoices"),
-        F.min("first").alias("first"),
         F.max("last_sale").alias("last_sale"),
+        *[first[name].alias(name) for name in FIRST_SALE],
     )
 
 
@@ -53,24 +57,26 @@ def _per_invoice(pieces: DataFrame) -> DataFrame:
 
 EXEMPTION_ALERTS = StreamTable(
     "exemption_alerts",
-    "customer_id bigint, jurisdiction_id bigint, uncovered_invoices bigint, "
-    "first struct<txn_date date, transaction_id bigint, invoice_no string>, last_sale date",
-    _per_holder,
+    "customer_id bigint, jurisdiction_id bigint, uncovered_invoices bigint, first_sale date, "
+    "last_sale date, first_invoice_no string, first_transaction_id bigint",
+    combining(_per_holder),
+    partial(id_block, "customer_id"),
 )
 DAILY_SALES = StreamTable(
-    "daily_sales", "state_code string, txn_date date, sales decimal(18,2)", _per_day
+    "daily_sales", "state_code string, txn_date date, sales decimal(18,2)", combining(_per_day)
 )
 NEXUS_STATUS = StreamTable(
     "nexus_status",
     "state_code string, nexus_sales_threshold decimal(18,2), total_sales decimal(18,2), "
-    "nexus_trigger_date date, sales_at_crossing decimal(18,2), batch_id bigint",
-    lambda rows: latest_per_key(rows, ["state_code"], ["batch_id"]),
+    "nexus_trigger_date date, sales_at_crossing decimal(18,2)",
+    lambda _, status: status,
 )
 ASSEMBLED_INVOICES = StreamTable(
     "assembled_invoices",
     "transaction_id bigint, status string, invoice_no string, jurisdiction_id bigint, "
     "txn_date date, line_count bigint, invoice_amount decimal(18,2), tax_collected decimal(18,2)",
-    _per_invoice,
+    combining(_per_invoice),
+    partial(id_block, "transaction_id"),
 )
 
 
@@ -79,26 +85,24 @@ def stream_exemption_alerts(
 ) -> DataFrame:
     """Keep a list of who buys exempt without a valid certificate, so that one can be requested."""
     folder = output_folder(spark, data_dir, output_dir, "exemption-alerts")
-    spans = stash(Ledger.open(spark, data_dir).cover_spans, "cover-spans")
     exempt = read_stream(spark, data_dir, INVOICES, pace).where(tax.sold_exempt())
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         alerts = uncovered(batch, spans).select(
             *HOLDER,
             F.lit(1).alias("uncovered_invoices"),
-            F.struct("txn_date", "transaction_id", "invoice_no").alias("first"),
+            F.col("txn_date").alias("first_sale"),
+            F.col("transaction_id").alias("first_transaction_id"),
+            F.col("invoice_no").alias("first_invoice_no"),
             F.col("txn_date").alias("last_sale"),
         )
-        EXEMPTION_ALERTS.add(_per_holder(alerts), batch_id, folder)
-
-    run_stream(exempt, folder, pace, raise_alerts)
-    return EXEMPTION_ALERTS.read(spark, folder).select(
-        *HOLDER,
-        "uncovered_invoices",
-        F.col("first.txn_date").alias("first_sale"),
-        "last_sale",
-        F.col("first.invoice_no").alias("first_invoice_no"),
-    )
+        with cached(_per_holder(alerts)) as holders:
+            EXEMPTION_ALERTS.add(holders, batch_id, folder)
+
+    with scratch_scope():
+        spans = stash(Ledger.open(spark, data_dir).cover_spans, "cover-spans")
+        run_stream(exempt, folder, pace, raise_alerts)
+    return EXEMPTION_ALERTS.read(spark, folder).drop("first_transaction_id")
 
 
 def stream_nexus_monitor(
@@ -107,22 +111,26 @@ def stream_nexus_monitor(
     """Keep each state's total sales and threshold date current as lines arrive.
 
     A late line can move the date back, so sales are kept per state and day, and the status is
-    worked out afresh from those after each batch.
+    worked out afresh from those after each batch. The invoices are laid out in blocks of ids at
+    the start, and a batch looks its lines up in the blocks that they name.
     """
     folder = output_folder(spark, data_dir, output_dir, "nexus-monitor")
     ledger = Ledger.open(spark, data_dir)
+    headers = ledger.with_state(ledger.invoices).select("transaction_id", "state_code", "txn_date")
+    block = id_block("transaction_id")
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
         amounts = line_totals(batch).withColumnRenamed("invoice_amount", "sales")
-        invoices = in_range_of(ledger.invoices, batch, "transaction_id")
-        sales = ledger.with_state(amounts.join(invoices, "transaction_id"))
-        DAILY_SALES.add(_per_day(sales), batch_id, folder)
+        nearby = read_blocks(spark, laid_out, headers.schema, blocks_of(batch, block))
+        DAILY_SALES.add(_per_day(amounts.join(nearby, "transaction_id")), batch_id, folder)
         status = nexus_status(DAILY_SALES.read(spark, folder), ledger.jurisdictions)
-        version = F.lit(batch_id).cast("bigint")
-        NEXUS_STATUS.add(status.withColumn("batch_id", version), batch_id, folder)
+        NEXUS_STATUS.add(status, batch_id, folder)
 
-    run_stream(read_stream(spark, data_dir, INVOICE_LINES, pace), folder, pace, count_in)
-    return NEXUS_STATUS.read(spark, folder).drop("batch_id")
+    with scratch_scope():
+        laid_out = scratch_folder(spark, "invoice-blocks")
+        replace_blocks(headers, laid_out, block)
+        run_stream(read_stream(spark, data_dir, INVOICE_LINES, pace), folder, pace, count_in)
+    return NEXUS_STATUS.read(spark, folder)
 
 
 def stream_invoice_assembly(
@@ -131,7 +139,7 @@ def stream_invoice_assembly(
     """Assemble invoices from a stream of headers and a stream of lines, in whichever order.
 
     A stream-to-stream join would hold every line in state and never report an invoice that lacks
-    a half. Instead each batch saves what it knows of an invoice, and these pieces add up.
+    a half. Instead each batch adds what it knows of an invoice to that invoice's saved row.
     """
     folder = output_folder(spark, data_dir, output_dir, "invoice-assembly")
     headers = read_stream(spark, data_dir, INVOICES, pace).select("transaction_id", *HEADER)
@@ -143,7 +151,8 @@ def stream_invoice_assembly(
     )
 
     def assemble(batch: DataFrame, batch_id: int) -> None:
-        ASSEMBLED_INVOICES.add(_per_invoice(batch), batch_id, folder)
+        with cached(_per_invoice(batch)) as pieces:
+            ASSEMBLED_INVOICES.add(pieces, batch_id, folder)
 
     run_stream(headers.unionByName(lines, allowMissingColumns=True), folder, pace, assemble)
     return ASSEMBLED_INVOICES.read(spark, folder)

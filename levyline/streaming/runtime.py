@@ -6,26 +6,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from levyline.schema import Table
 from levyline.session import settings_applied
 from levyline.sources.files import child, is_folder
-from levyline.sources.tables import table_path
-
-# Without a watermark state only grows, so it is kept on disk and saved as a log of changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from levyline.sources.tables import absent_columns, apply_defaults, read_table, table_path
 
-# A stateful stream turns adaptive execution off, but the joins within a batch need it for skew.
+# Spark may turn adaptive execution off for a stream, but the joins in a batch need it for skew.
 BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -54,47 +42,30 @@ def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> D
         # A file source wants a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(folder, f"{{{table.name}}}")
     options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.struct).options(**options).parquet(path)
-
-
-def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first copy of each `key`, however much later the others come.
-
-    Streaming deduplication has no step before its shuffle. Thinning each Arrow batch first
-    keeps a flood of copies of one record from landing on a single task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch.column(key).to_numpy(), return_index=True)
-            yield batch.take(first_copies)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    stream = spark.readStream.schema(table.struct).options(**options).parquet(path)
+    absent = absent_columns(read_table(spark, folder, table.name, table.struct), table)
+    return apply_defaults(stream, table, absent)
 
 
 def run_stream(
     stream: DataFrame, folder: str, pace: Pace, save_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each micro-batch's new or changed rows to `save_batch`, until the stream ends.
+    """Hand each micro-batch to `save_batch`, until the stream ends.
 
     After a stop, the last batch may come again under the same id, so saving must be idempotent.
     """
-    spark = stream.sparkSession
 
     def save_adaptively(batch: DataFrame, batch_id: int) -> None:
         with settings_applied(batch.sparkSession, BATCH_SETTINGS):
             save_batch(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(save_adaptively)
+    query = (
+        stream.writeStream.foreachBatch(save_adaptively)
         .option("checkpointLocation", child(folder, "_checkpoint"))
         .trigger(**trigger)
+        .start()
     )
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with settings_applied(spark, unset):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -103,22 +74,9 @@ def run_stream(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch's rows once and in full, and keep them at hand for the block.
-
-    A stateful step commits only the partitions that are read, and a join may skip some.
-    """
+    """Compute a batch's rows once, and keep them at hand for the block."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()
-
-
-def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table between a batch's lowest and highest `key`.
-
-    Ids rise with time and a batch is mostly recent, so the scan can skip most of the files.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(low, high))

@@ -1,76 +1,96 @@
-"""The Parquet tables that streams write, exactly once and without rewriting their history."""
+"""The plain Parquet tables that streams keep current, applying each batch exactly once."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from levyline.sources.files import child, folders_containing
-from levyline.sources.tables import empty_table
+from levyline.sources.blocks import blocks_of, empty_blocks, read_blocks, replace_blocks
+from levyline.sources.files import child, matches_anything, read_text, write_text
+from levyline.sources.tables import empty_table, read_table, save_table, table_path
 
-BATCH = "batch"
-SNAPSHOT = "snapshot"
-SUCCESS_MARKER = "_SUCCESS"
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+STAGING_FOLDER = "_staged"
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table in a stream's output folder, to which each micro-batch adds a part `batch=<id>`.
-
-    A replayed batch overwrites its own part, and an unfinished part is never read.
+    """The table `<name>.parquet` of a stream's output folder, which always holds current rows.
 
-    Without `combine` the table is simply all rows added. With it, the table is `combine` of
-    those rows, say their sums or the latest per key. It must return the columns that it takes
-    and accept its own output, because every `snapshot_every` batches the combined table is
-    saved as `snapshot=<id>`. Parts before the last two snapshots are never needed again.
+    `merge` takes saved rows and a batch's rows, and returns what replaces the saved ones. With
+    `block`, the table is partitioned by that expression, and a batch reads and rewrites only the
+    blocks that its rows name. Without, the table must be small, for it is rewritten whole.
     """
 
     name: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 50
+    merge: Merge
+    block: Callable[[], Column] | None = None
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table as of its last finished batch. The stream may be running meanwhile."""
-        paths = self._current_parts(spark, folder)
-        rows = self._scan(spark, paths)
-        return self.combine(rows) if self.combine and len(paths) > 1 else rows
+        """The whole table; empty before the first batch."""
+        if not matches_anything(spark, table_path(folder, self.name)):
+            return empty_table(spark, self.struct)
+        return read_table(spark, folder, self.name, self.struct).select(*self.struct.names)
+
+    def near(self, rows: DataFrame, folder: str) -> DataFrame:
+        """The saved rows that share a block with any of `rows`."""
+        return self._saved(rows.sparkSession, folder, self._blocks(rows))
 
     def add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        """Save a batch's rows. Unless it makes a snapshot, they must be combined already."""
-        kind = BATCH
-        if self.combine and (batch_id + 1) % self.snapshot_every == 0:
-            earlier = self.history(rows.sparkSession, folder, before=batch_id)
-            kind, rows = SNAPSHOT, self.combine(rows.unionByName(earlier))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(child(folder, self.name, f"{kind}={batch_id}"))
-
-    def history(self, spark: SparkSession, folder: str, before: int) -> DataFrame:
-        """The uncombined rows that made up the table just before the given batch."""
-        return self._scan(spark, self._current_parts(spark, folder, before))
-
-    def exists(self, spark: SparkSession, folder: str) -> bool:
-        return bool(self._current_parts(spark, folder))
-
-    def _current_parts(
-        self, spark: SparkSession, folder: str, before: float = math.inf
-    ) -> list[str]:
-        """Paths of the finished parts, from the newest back to the last snapshot."""
-        finished = folders_containing(spark, child(folder, self.name), SUCCESS_MARKER)
-        by_batch = {int(part.partition("=")[2]): part for part in finished}
-        paths = []
-        for batch_id, part in sorted(by_batch.items(), reverse=True):
-            if batch_id < before:
-                paths.append(child(folder, self.name, part))
-                if part.startswith(SNAPSHOT):
-                    break
-        return paths
-
-    def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(spark, StructType.fromDDL(self.schema))
-        return spark.read.schema(self.schema).parquet(*paths)
+        """Merge a batch's rows into the table.
+
+        The outcome is staged, and noted under the batch's id, before the table is touched. When
+        that batch comes again after a stop, the staged outcome is copied in and nothing is merged.
+        """
+        spark, staging = rows.sparkSession, child(folder, STAGING_FOLDER)
+        note = child(staging, f"{self.name}.batch")
+        noted = [int(number) for number in (read_text(spark, note) or "").split()]
+        if noted[:1] != [batch_id]:
+            noted = [batch_id, *self._blocks(rows)]
+            merged = self.merge(self._saved(spark, folder, set(noted[1:])), rows)
+            save_table(merged.to(self.struct), staging, self.name)
+            write_text(spark, note, " ".join(map(str, noted)))
+        self._publish(read_table(spark, staging, self.name, self.struct), set(noted[1:]), folder)
+
+    def _blocks(self, rows: DataFrame) -> set[int]:
+        return blocks_of(rows, self.block()) if self.block else set()
+
+    def _saved(self, spark: SparkSession, folder: str, blocks: set[int]) -> DataFrame:
+        if self.block is None:
+            return self.read(spark, folder)
+        return read_blocks(spark, table_path(folder, self.name), self.struct, blocks)
+
+    def _publish(self, staged: DataFrame, touched: set[int], folder: str) -> None:
+        if self.block is None:
+            save_table(staged, folder, self.name)
+            return
+        spark, path = staged.sparkSession, table_path(folder, self.name)
+        if not touched and not matches_anything(spark, child(path, "*=*")):
+            # A table without rows still needs a file, for readers to learn its columns from.
+            touched = {0}
+        replace_blocks(staged, path, self.block())
+        empty_blocks(spark, path, self.struct, touched - self._blocks(staged))
+
+
+def combining(combine: Callable[[DataFrame], DataFrame]) -> Merge:
+    """Merge by an aggregate that accepts its own output, such as sums or the latest per key."""
+    return lambda saved, incoming: combine(saved.unionByName(incoming))
+
+
+def appending(key: str) -> Merge:
+    """Merge by adding the rows of each new `key` once, however often they are delivered."""
+    return lambda saved, incoming: saved.unionByName(first_deliveries(incoming, saved, key))
+
+
+def first_deliveries(incoming: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose `key` is not saved yet. Every task thins out a flood of copies."""
+    return incoming.distinct().join(saved, key, "left_anti")

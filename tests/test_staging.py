@@ -20,6 +20,9 @@ READABLE = [
     '{"return_id":9223372036854775807}',
     '{"filed_date":"2024-02-29"}',
     '{"PERIOD_YEAR":"two","quantity":"two","memo":{"period_year":"two"}}',
+    '{"period_year":2025,"memo":{"k":1,"k":2}}',
+    '{"memo":1,"memo":2,"quantity":[{"k":1,"k":2}],"quantity":3,"period_year":2025}',
+    '{"broken":1,"items":2,"_seal":3}',
 ]
 UNREADABLE = [
     None,
@@ -31,6 +34,10 @@ UNREADABLE = [
     '{"period_year":2025} and more',
     '{"period_year":2025}{}',
     '{"period_year":2025},0]',
+    '{"period_year":2025},{"_seal":0}]}',
+    '{"period_year":{"k":1,"k":2}}',
+    '{"memo":[1,}',
+    '{"memo":NaN}',
     '{"period_year":2025,}',
     "{'period_year':2025}",
     '{"period_year":"2025"}',
@@ -83,6 +90,17 @@ def test_only_an_omitted_member_takes_the_default(spark, books):
     ]
 
 
+def test_a_negative_amount_breaks_its_rule_even_if_it_rounds_to_zero(spark, books):
+    for line_id, price in enumerate(["-0.004", "-4e-30", "-0.0", "0.004"], start=1):
+        books.staged("invoice_lines", f'{{"line_id":{line_id},"unit_price":{price}}}')
+    books.staged("tax_rates", '{"rate_id":9,"combined_rate":-0.0000004}')
+    assert sorted(values(queries.check_value_rules(spark, books.save()), "rule", "key_value")) == [
+        ("combined_rate", "9"),
+        ("unit_price", "1"),
+        ("unit_price", "2"),
+    ]
+
+
 def test_new_keys_continue_after_stored_and_stated_ones(spark, books):
     books.staged("customers", CUSTOMER)
     books.staged("customers", {"customer_id": 40})
