@@ -14,7 +14,17 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 from levyline import queries
-from levyline.plans import backfill, exports, loads, merges, standard_audit, store
+from levyline.plans import (
+    backfill,
+    close,
+    drilldown,
+    exports,
+    loads,
+    merges,
+    packages,
+    standard_audit,
+    store,
+)
 from levyline.session import build_session
 from levyline.sources.csv_files import write_csv
 from levyline.sources.tables import output_folder, save_table
@@ -23,7 +33,7 @@ from levyline.streaming.runtime import CATCH_UP, Pace
 
 Command = Callable[..., DataFrame]
 
-BATCH_JOBS = (store, loads, standard_audit, exports, merges, backfill)
+BATCH_JOBS = (store, loads, standard_audit, exports, merges, close, backfill, drilldown, packages)
 STREAMS = (billing, invoices, certificates)
 
 WRITERS = {"parquet": save_table, "csv": write_csv}
@@ -34,6 +44,7 @@ OPTION_TYPES = {
     int: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }

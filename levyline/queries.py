@@ -23,7 +23,9 @@ from levyline.operators import (
     exposure,
     integrity,
     ledger,
+    merging,
     nexus,
+    quoting,
     rate_errors,
     rate_notices,
     rate_table,
@@ -71,6 +73,19 @@ def dashboard_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tax determination
 
 
+def calculate_sales_tax(spark: SparkSession, data_dir: str, sales: str | None = None) -> DataFrame:
+    """The tax that each sale should carry and why, from rates and certificates alone.
+
+    `sales` is the path of a Parquet table with customer_id, jurisdiction_id, product_id, txn_date,
+    quantity and unit_price. Without it, the sales are the upserts of the billing feed.
+    """
+    tables = Ledger.open(spark, data_dir)
+    if sales is not None:
+        return quoting.quote_tax(spark.read.parquet(sales), tables)
+    events = tables.billing_feed.where(merging.is_upsert()).select("event_id", *quoting.SALE_INPUTS)
+    return quoting.quote_tax(events.distinct(), tables).drop(*quoting.SALE_INPUTS)
+
+
 def line_tax_determination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statutory tax of every line against what was charged."""
     return determination.line_tax_determination(Ledger.open(spark, data_dir))

@@ -8,19 +8,22 @@ import pytest
 from levyline import Ledger
 from levyline.plans.exports import export_bi_datasets
 from levyline.plans.loads import load_csv_extracts
+from levyline.plans.packages import package_name, state_audit_packages
 from levyline.schema import STORED
+from levyline.session import settings_applied
 from levyline.sources.csv_files import write_csv
 from levyline.sources.extracts import load_tables, write_extracts
 from tests.support import bag, defined_result, many_partitions, values
 
 
 def parse_files(folder: str, name: str) -> list[list[list[str]]]:
-    """The records of each non-empty file of a dataset, in order of file name."""
+    """The records of each file of a dataset, in order of file name."""
     parsed = []
-    for path in sorted(Path(folder, f"{name}.csv").glob("part-*")):
+    for path in sorted(Path(folder, f"{name}.csv").glob("[!._]*")):
+        assert path.suffix == ".csv"
         with path.open(encoding="utf-8", newline="") as file:
             parsed.append(list(csv.reader(file, strict=True)))
-    return [records for records in parsed if records]
+    return parsed
 
 
 def write_by_hand(folder: Path, **texts: str) -> str:
@@ -88,6 +91,55 @@ def test_lines_may_end_with_a_line_feed_alone(spark, tmp_path):
     assert values(tables.jurisdictions, "state_name") == ["Two\r\nlines", "Texas"]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, line_end):
+    def file_of(name: str, record: str) -> str:
+        return line_end.join([",".join(STORED[name].columns), *map(record.format, range(3000)), ""])
+
+    lines = file_of("invoice_lines", "{},1,1,2,9.50,0.48")
+    invoices = file_of("invoices", '{0},"A,""{0}",1,1,2025-03-15,0')
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "5001"}):
+        tables = load_tables(
+            spark, write_by_hand(tmp_path, invoice_lines=lines, invoices=invoices), "csv"
+        )
+        for rows in (tables.invoice_lines, tables.invoices):
+            assert rows.selectExpr("input_file_block_start()").distinct().count() > 10
+        assert sorted(values(tables.invoice_lines)) == [
+            (n, 1, 1, 2, 9.5, 0.48) for n in range(3000)
+        ]
+        assert set(values(tables.invoices, "invoice_no")) == {f'A,"{n}' for n in range(3000)}
+
+
+def test_each_state_gets_a_package_of_its_own_records(spark, books, awkward_dir, out):
+    lower_case, visitor = books.jurisdiction("ca"), books.customer(
+        'Two\nlines, "quoted"', state="TX"
+    )
+    for _ in range(9):
+        books.sale(price=10, tax=1)
+    books.sale(tax=3, jurisdiction_id=lower_case, customer_id=visitor, product_id=99)
+    books.sale(jurisdiction_id=99)
+    state_audit_packages(spark, awkward_dir, out)
+    state_audit_packages(spark, books.save(), out, rows_per_file=3)
+
+    packages = Path(out, "packages")
+    assert {path.name for path in packages.glob("*/")} == {package_name("CA"), package_name("ca")}
+    assert package_name("ca").upper() != package_name("CA").upper()
+    for package in packages.glob("*/"):
+        for name, table in STORED.items():
+            assert {tuple(records[0]) for records in parse_files(package, name)} == {
+                tuple(table.columns)
+            }
+    files = parse_files(packages / "state-CA", "invoices")
+    assert len(files) > 1 and sum(len(records) - 1 for records in files) == 9
+
+    small = packages / package_name("ca")
+    assert values(load_tables(spark, str(small), "csv").customers) == [
+        (visitor, 'Two\nlines, "quoted"', "RETAIL", "TX")
+    ]
+    manifest = (small / "manifest.csv").read_text().splitlines()
+    assert {"ca,invoice_lines,1,10,10,3.00", "ca,products,0,,,0.00"} < set(manifest)
+
+
 def test_a_missing_required_column_fails_the_load(spark, tmp_path):
     folder = write_by_hand(tmp_path, jurisdictions="jurisdiction_id,state_code\r\n1,CA\r\n")
     with pytest.raises(ValueError, match="state_name"):

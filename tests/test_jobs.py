@@ -1,16 +1,19 @@
 """Batch jobs: what they save, and how they behave when stopped or run again."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from levyline import Ledger
-from levyline.plans import backfill, merges, store
+from levyline import Ledger, queries
+from levyline.plans import backfill, close, drilldown, exports, merges, store
+from levyline.plans.loads import load_staged_rows
 from levyline.plans.standard_audit import run_all_reports
 from levyline.schema import STORED
+from levyline.session import ADAPTIVE_SETTINGS
 from levyline.sources import tables
-from tests.support import assert_as_defined, bag, saved, values
+from tests.support import assert_as_defined, bag, many_partitions, saved, values
 
 
 def snapshot(folder: str | Path) -> dict[Path, int]:
@@ -29,6 +32,30 @@ def failing_after(calls: int, function):
     return stand_in
 
 
+class TestOpening:
+    def test_a_report_uses_the_default_of_an_omitted_column_or_fails(self, spark, books):
+        books.rate("0.05")
+        books.sale(tax=1)
+        path = Path(books.save(), "invoices.parquet")
+        pq.write_table(pq.read_table(path).drop_columns("exemption_applied"), path)
+        assert values(queries.exposure_summary(spark, str(books.folder)), "amount")[0] == 4
+        pq.write_table(pq.read_table(path).drop_columns("txn_date"), path)
+        with pytest.raises(ValueError, match="invoices lacks required columns: txn_date"):
+            queries.exposure_summary(spark, str(books.folder))
+
+    def test_the_session_is_left_as_it_is(self, spark, books):
+        session = spark.newSession()
+        assert books.ledger(session).invoices.isEmpty()
+        assert not any(session.conf.get(key, None) for key in ADAPTIVE_SETTINGS)
+
+    def test_a_stopped_export_is_marked(self, spark, books, out, monkeypatch):
+        monkeypatch.setattr(exports, "write_csv", failing_after(0, None))
+        with pytest.raises(InterruptedError):
+            exports.export_state_scorecard(spark, books.save(), out)
+        with pytest.raises(RuntimeError, match="partly written"):
+            tables.require_complete(spark, out)
+
+
 class TestStore:
     def test_offending_rows_are_kept_and_listed(self, spark, books, out):
         books.line(books.invoice(), price=-1, product_id=9)
@@ -104,6 +131,13 @@ class TestStandardAudit:
         assert values(manifest, "query_name", "row_count") == [(name, 0) for name in names[::-1]]
         assert saved(spark, out, "sales_by_state").isEmpty()
 
+    def test_no_report_is_left_stale_and_no_scratch_table_behind(self, spark, empty_dir, out):
+        scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+        run_all_reports(spark, empty_dir, out, names=["category_contribution", "state_scorecard"])
+        assert not [*scratch.glob("line-detail-*"), *scratch.glob("subtotals-*")]
+        with pytest.raises(ValueError, match="state_scorecard"):
+            run_all_reports(spark, empty_dir, out, names=["category_contribution"])
+
     def test_an_unknown_report_is_refused(self, spark, empty_dir, out):
         with pytest.raises(ValueError, match="no_such_report"):
             run_all_reports(spark, empty_dir, out, names=["no_such_report"])
@@ -134,6 +168,117 @@ def test_merging_twice_changes_nothing(spark, awkward_dir, tmp_path, job, merged
         assert bag(Ledger.open(spark, str(twice))[name]) == bag(Ledger.open(spark, str(once))[name])
 
 
+def test_merged_lines_are_sorted_for_pruning_and_a_hot_invoice_is_spread(spark, books, out):
+    for number in range(900):
+        books.line(450 if number % 2 else 900 - number)
+    books.event(line=1, transaction_id=7)
+    with many_partitions(spark):
+        merges.merge_billing_feed(spark, books.save(), out)
+    files = sorted(Path(out, "invoice_lines.parquet").glob("*.parquet"))
+    ids = [pq.read_table(path)["transaction_id"].to_pylist() for path in files]
+    assert sum(ids, []) == sorted(sum(ids, []))
+    assert sum(7 in held for held in ids) == 1 and sum(450 in held for held in ids) >= 4
+
+
+class TestPeriodClose:
+    def test_it_equals_the_five_jobs_in_a_row(self, spark, sample_dir, tmp_path, out):
+        opening, steps = Ledger.open(spark, sample_dir("sf0.001")), iter(range(9))
+        current = {path.name: path for path in Path(sample_dir("sf0.001")).iterdir()}
+
+        def apply(job, **replaced) -> Path:
+            folder = tmp_path / f"in{next(steps)}"
+            folder.mkdir()
+            for name, path in (current | replaced).items():
+                (folder / name).symlink_to(path)
+            job(spark, str(folder), f"{folder}-out")
+            current.update({path.name: path for path in Path(f"{folder}-out").glob("*.parquet")})
+            return folder
+
+        inserts = opening.staged_rows.where("target_table IS DISTINCT FROM 'tax_returns'")
+        inserts.write.parquet(str(tmp_path / "inserts"))
+        apply(load_staged_rows, **{"staged_rows.parquet": tmp_path / "inserts"})
+        apply(merges.merge_billing_feed)
+        apply(merges.merge_rate_notices)
+        apply(merges.merge_certificate_changes)
+        apply(merges.upsert_amended_returns)
+        folders = {"OPENING": sample_dir("sf0.001"), "CLOSING": str(apply(lambda *_: None))}
+
+        scorecards = close.period_close(spark, sample_dir("sf0.001"), out)
+        for snapshot_name, folder in folders.items():
+            rows = scorecards.where(scorecards.snapshot == snapshot_name).drop("snapshot")
+            assert_as_defined(rows, folder, "state_scorecard")
+        assert_as_defined(
+            queries.state_scorecard(spark, out), folders["CLOSING"], "state_scorecard"
+        )
+
+    def test_new_rows_take_later_changes_but_new_keys_match_nothing(
+        self, spark, books, out, monkeypatch
+    ):
+        books.sale(price=100, tax=5)
+        books.sale(price=7000, customer_id=2)
+        books.staged(
+            "customers", {"customer_name": "New", "customer_type": "X", "state_code": "CA"}
+        )
+        books.staged(
+            "invoice_lines", {"transaction_id": 1, "product_id": 1, "quantity": 1, "unit_price": 30}
+        )
+        books.event(line=3, kind="VOID")
+        books.staged(
+            "jurisdictions", {"jurisdiction_id": 5, "state_code": "TX", "state_name": "TX"}
+        )
+        books.event(
+            line=9, transaction_id=9, jurisdiction_id=5, exemption_applied=1, tax_collected=0
+        )
+        books.notice("0.06", jurisdiction_id=5)
+        books.staged(
+            "tax_returns",
+            {"jurisdiction_id": 5, "period_year": 2026, "period_month": 7, "tax_remitted": 2},
+        )
+        books.staged(None, "{}")
+        books.event(quantity=0)
+        books.notice("-0.01")
+        books.change(kind="RENEW")
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(close, "state_scorecard", failing_after(0, None))
+            close.period_close(spark, books.save(), out)
+        with pytest.raises(RuntimeError, match="partly written"):
+            Ledger.open(spark, out)
+        assert sorted(values(close.period_close(spark, books.save(), out))) == [
+            ("CLOSING", "CA", 130, 5, 0, 5, 0),
+            ("CLOSING", "TX", 100, 0, 2, -2, 6),
+            ("OPENING", "CA", 100, 5, 0, 5, 0),
+        ]
+        kinds = ["records", "events", "notices", "changes"]
+        reasons = [values(saved(spark, out, f"quarantined_{kind}"), "reason") for kind in kinds]
+        assert reasons == [["UNREADABLE"], ["BAD_AMOUNT"], ["BAD_AMOUNT"], ["BAD_TYPE"]]
+
+
+def test_a_lookup_reads_a_small_part_of_the_drilldown_store(spark, books, out, capsys):
+    for number in range(60):
+        books.sale(f"2025-03-{number % 28 + 1:02d}", customer_id=number % 20)
+    books.line(999)
+    drilldown.ledger_drilldown(spark, books.save(), out, rows_per_block=5)
+    store_files = snapshot(out)
+
+    found = drilldown.look_up_ledger(
+        spark, out, "customer_id", 3, date(2025, 3, 4), date(2025, 3, 16)
+    )
+    assert sorted(values(found, "transaction_id", "txn_date")) == [
+        (4, "2025-03-04"),
+        (44, "2025-03-16"),
+    ]
+    assert (
+        5 * len(found.inputFiles())
+        < len(list(Path(out, "by_customer_id.parquet").rglob("*.parquet")))
+    )
+    found.explain("formatted")
+    assert "EqualTo(customer_id,3)" in capsys.readouterr().out
+    orphan = drilldown.look_up_ledger(spark, out, "transaction_id", 999)
+    assert values(orphan, "invoice_no", "line_id") == [(None, 61)]
+    assert snapshot(out) == store_files
+
+
 def test_a_corrected_date_moves_the_whole_invoice(spark, books, out):
     invoice = books.sale("2025-03-15", price=100, tax=5)
     books.line(invoice, price=40, tax=2)

@@ -10,6 +10,7 @@ from levyline import Ledger, queries
 from levyline.operators import relational
 from levyline.session import settings_applied
 from levyline.sources import scratch
+from tests.support import assert_as_defined
 
 # Sizes at which the sample tables behave like large ones.
 AS_IF_LARGE = {
@@ -66,6 +67,8 @@ def test_a_hot_holder_is_split_against_merged_certificates(lopsided):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.transaction_detail,
+        queries.calculate_sales_tax,
         queries.state_scorecard,
         queries.exposure_summary,
         queries.dashboard_subtotals,
@@ -78,8 +81,9 @@ def test_a_hot_holder_is_split_against_merged_certificates(lopsided):
     ],
 )
 def test_large_tables_are_joined_by_key_and_never_broadcast(spark, awkward_dir, as_if_large, query):
-    plan = executed_plan(query(spark, awkward_dir))
-    assert not re.search("Broadcast|Cartesian|EvalPython", plan)
+    result = query(spark, awkward_dir)
+    assert not re.search("Broadcast|Cartesian|EvalPython|ExistenceJoin", executed_plan(result))
+    assert_as_defined(result, awkward_dir, query.__name__)
 
 
 def test_small_lookups_are_broadcast_but_not_those_of_unknown_size(spark, awkward_dir):
