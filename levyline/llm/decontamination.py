@@ -61,7 +61,8 @@ def find_contamination(
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
     found = leaks.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
     rows = id_and_text(documents, text_hash()).drop("text")
-    return rows.join(found, [rows[key].eqNullSafe(found[key]) for key in DOCUMENT_KEY], "left").select(
+    same = [rows[key].eqNullSafe(found[key]) for key in DOCUMENT_KEY]
+    return rows.join(found, same, "left").select(
         rows["doc_id"],
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

@@ -28,7 +28,9 @@ class Adam:
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self.steps += 1
         rate *= (1 - self.SCALE_MOMENTUM**self.steps) ** 0.5 / (1 - self.MOMENTUM**self.steps)
-        for values, gradient, mean, square in zip(self.parameters, gradients, self.means, self.squares):
+        for values, gradient, mean, square in zip(
+            self.parameters, gradients, self.means, self.squares
+        ):
             mean += (1 - self.MOMENTUM) * (gradient - mean)
             square += (1 - self.SCALE_MOMENTUM) * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + self.EPSILON)

@@ -65,7 +65,9 @@ def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [word_keys(piece["text"], endings)[0] for piece in pieces([batch])]
-            yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["key", "count"])
+            yield pa.record_batch(
+                list(np.unique(np.concatenate(keys), return_counts=True)), ["key", "count"]
+            )
 
     words = settle(
         rows.select("text")
@@ -86,8 +88,16 @@ def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
     tokens = np.where(rank < n_tokens - endings, rank, n_tokens - endings + keys % endings)
     # One extra word with one use per ending leaves room for words that the corpus lacks.
     ending = by_ending["ending"].to_numpy()
-    uses = 1 + np.bincount(ending, by_ending["uses"].to_numpy(), endings) - np.bincount(keys % endings, counts, endings)
-    types = 1 + np.bincount(ending, by_ending["words"].to_numpy(), endings) - np.bincount(keys % endings, None, endings)
+    uses = (
+        1
+        + np.bincount(ending, by_ending["uses"].to_numpy(), endings)
+        - np.bincount(keys % endings, counts, endings)
+    )
+    types = (
+        1
+        + np.bincount(ending, by_ending["words"].to_numpy(), endings)
+        - np.bincount(keys % endings, None, endings)
+    )
     token_counts = np.bincount(tokens, counts, n_tokens) + np.pad(uses, (n_tokens - endings, 0))
     order = np.argsort(keys)
     return Lexicon(

@@ -56,7 +56,9 @@ def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
     shortest one that is `roomy`. The home is the first `doc_id` found near the document.
     """
     width = forest.max_depth * VALUE_BYTES
-    labels = F.array(*[F.substring("signature", tree * width + 1, width) for tree in range(forest.trees)])
+    labels = F.array(
+        *[F.substring("signature", tree * width + 1, width) for tree in range(forest.trees)]
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_described(leaves, forest) for leaves in batches)
@@ -98,7 +100,11 @@ def visited_nodes(documents: DataFrame, forest: Forest, threshold: float) -> Dat
         documents.withColumn("reach", F.array_max(F.filter(depths, suffices)))
         .select(*others, "reach", F.inline("leaves"))
         .withColumn("depth", F.explode(F.sequence(F.lit(forest.min_depth), "matched")))
-        .select(*others, F.xxhash64("tree", prefix).alias("node"), (F.col("depth") == stop).alias("probed"))
+        .select(
+            *others,
+            F.xxhash64("tree", prefix).alias("node"),
+            (F.col("depth") == stop).alias("probed"),
+        )
     )
 
 

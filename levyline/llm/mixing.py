@@ -80,7 +80,9 @@ def _scheduled(
     slices = stash(rows.groupBy("origin", "slice").count(), "mix-slices")
     lanes = stash(_lanes(slices, weights, block_size, period), "mix-lanes")
 
-    earlier = Window.partitionBy("origin").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("origin").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
     slices = slices.join(lanes, "origin").withColumn(
         "before", F.col("before") + F.coalesce(F.sum("count").over(earlier), F.lit(0))
     )
@@ -188,7 +190,10 @@ def _one_period(lanes: DataFrame) -> DataFrame:
     )
     won = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, fill_slot)["won"]
     return plan.select("*", F.posexplode(won).alias("phase", "winner")).select(
-        F.col("lanes")[F.col("winner.index")]["lane"].alias("lane"), "winner.turn", "phase", "period"
+        F.col("lanes")[F.col("winner.index")]["lane"].alias("lane"),
+        "winner.turn",
+        "phase",
+        "period",
     )
 
 

@@ -75,7 +75,9 @@ def drop_near_duplicates(
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_hash())
     repeated_leaders = (
         rows.join(broadcast_if_small(decided.where("leads")), DOCUMENT_KEY, "left_semi")
-        .withColumn("turn", F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.to_json("row"))))
+        .withColumn(
+            "turn", F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.to_json("row")))
+        )
         .where("turn = 1")
     )
     single = rows.join(broadcast_if_small(decided), DOCUMENT_KEY, "left_anti")
@@ -92,7 +94,11 @@ def _classes(
     sets = settle(
         sketches.where(comparable)
         .groupBy(*DIGEST, "size", "signature")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"), F.count("*").alias("copies"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("text_hash", "doc_id").alias("text_hash"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("id", F.monotonically_increasing_id()),
         "shingle-sets",
     )
@@ -117,7 +123,9 @@ def _classes(
     apart = sketches.where(~comparable).select(
         *DOCUMENT_KEY, F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")
     )
-    return sketches.where(comparable).join(outcomes, DIGEST).select(*apart.columns).unionByName(apart)
+    return (
+        sketches.where(comparable).join(outcomes, DIGEST).select(*apart.columns).unionByName(apart)
+    )
 
 
 def _sketches(rows: DataFrame, width: int, forest: Forest) -> DataFrame:
@@ -125,21 +133,28 @@ def _sketches(rows: DataFrame, width: int, forest: Forest) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(batch["text"], width)
-        signature = binary_array(sets.signatures(length).ravel(), np.arange(len(batch) + 1) * length)
+        signature = binary_array(
+            sets.signatures(length).ravel(), np.arange(len(batch) + 1) * length
+        )
         keys = {name: batch[name] for name in DOCUMENT_KEY}
         return keys | dict(zip(DIGEST, sets.digests()), size=sets.sizes, signature=signature)
 
-    schema = "doc_id long, text_hash long, digest_high long, digest_low long, size long, signature binary"
+    schema = """doc_id long, text_hash long, digest_high long, digest_low long, size long,
+        signature binary"""
     return map_texts(rows, compute, schema)
 
 
 def _cells(sets: DataFrame, forest: Forest, cell_documents: int) -> DataFrame:
     """The sets that have company in the forest, with their `leaves` and `cell`."""
-    members = settle(matched_leaves(sets, forest).join(sets.drop("signature", *DIGEST), "id"), "leaves")
+    members = settle(
+        matched_leaves(sets, forest).join(sets.drop("signature", *DIGEST), "id"), "leaves"
+    )
     load = F.greatest(F.count("*") / cell_documents, F.sum("size") / CELL_SHINGLES)
     large = members.groupBy("home").agg(F.ceil(load).alias("n_cells")).where("n_cells > 1")
     part = F.coalesce(F.pmod(F.xxhash64(*DOCUMENT_KEY), "n_cells"), F.lit(0).cast("long"))
-    return join_summary(members, large, ["home"], "left").withColumn("cell", F.xxhash64("home", part))
+    return join_summary(members, large, ["home"], "left").withColumn(
+        "cell", F.xxhash64("home", part)
+    )
 
 
 def _tiles(cells: DataFrame, forest: Forest, threshold: float) -> DataFrame:
@@ -160,14 +175,21 @@ def _tiles(cells: DataFrame, forest: Forest, threshold: float) -> DataFrame:
 
 
 def _verified(
-    rows: DataFrame, sets: DataFrame, threshold: float, width: int, forest: Forest, cell_documents: int
+    rows: DataFrame,
+    sets: DataFrame,
+    threshold: float,
+    width: int,
+    forest: Forest,
+    cell_documents: int,
 ) -> DataFrame:
-    """Per tile and linked set: its `links` there, counted in rows, and a `root` it is chained to."""
+    """Per tile and linked set: its `links` there, in rows, and a `root` it is chained to."""
     cells = settle(_cells(sets, forest, cell_documents), "cells")
     sides = _tiles(cells, forest, threshold).withColumn(
         "cell", F.explode(F.array_distinct(F.array("low", "high")))
     )
-    seats = settle(sides.join(cells.select("cell", "id", "copies", "size", *DOCUMENT_KEY), "cell"), "seats")
+    seats = settle(
+        sides.join(cells.select("cell", "id", "copies", "size", *DOCUMENT_KEY), "cell"), "seats"
+    )
     n_parts = parts_for(seats, seats.agg(F.sum("size")).first()[0], 2 * CELL_SHINGLES)
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -190,7 +212,9 @@ def _links_in_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
     sets = ShingleSets.of(tile["text"], width)
     common = sets.overlaps(left, right)
     linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(left, right)] = common / (sets.sizes[left, None] + sets.sizes[right] - common) >= threshold
+    linked[np.ix_(left, right)] = (
+        common / (sets.sizes[left, None] + sets.sizes[right] - common) >= threshold
+    )
     linked |= linked.T
     np.fill_diagonal(linked, False)
 

@@ -58,7 +58,9 @@ def train_masked_model(
     network = WindowNetwork.initial(shape, lexicon.token_counts, seed)
     for step in range(epochs * averagings):
         epoch, turn = divmod(step, averagings)
-        share = rows.where(F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(averagings)) == turn)
+        share = rows.where(
+            F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(averagings)) == turn
+        )
         rate = learning_rate * (1 - step / (epochs * averagings))
         network = _trained_on(share, network, shared_lexicon, rate, seed + step)
     return MaskedModel(lexicon, network)
@@ -72,7 +74,9 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     likelihood 0 and a null perplexity.
     """
     shape = model.network.shape
-    shared = documents.sparkSession.sparkContext.broadcast((vars(model.lexicon), model.network.weights))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (vars(model.lexicon), model.network.weights)
+    )
 
     def score(batch: pa.RecordBatch) -> dict:
         lexicon, weights = shared.value
@@ -115,7 +119,11 @@ def _trained_on(
         if seen:
             slices = np.arange(len(cuts) - 1)
             yield pa.record_batch(
-                {"slice": slices, "seen": np.full(len(slices), seen), "weights": binary_array(copy.weights, cuts)}
+                {
+                    "slice": slices,
+                    "seen": np.full(len(slices), seen),
+                    "weights": binary_array(copy.weights, cuts),
+                }
             )
 
     def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,4 +143,6 @@ def _trained_on(
         .toArrow()
         .sort_by("slice")
     )
-    return WindowNetwork(shape, binary_parts(means["weights"], np.float32)[0]) if len(means) else network
+    return WindowNetwork(shape, binary_parts(means["weights"], np.float32)[0]) if len(
+        means
+    ) else network

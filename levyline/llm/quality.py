@@ -153,7 +153,9 @@ def upper_bound(failures: int, trials: int, level: float) -> float:
     low, high = failures / max(trials, 1), 1.0
     for _ in range(40):
         middle = (low + high) / 2
-        low, high = (middle, high) if binomial_cdf(failures, trials, middle) > level else (low, middle)
+        low, high = (
+            (middle, high) if binomial_cdf(failures, trials, middle) > level else (low, middle)
+        )
     return high
 
 

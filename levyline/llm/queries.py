@@ -43,7 +43,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdicts, losing at most 5% of the good documents of any language."""
-    return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return quality.judge_quality(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    )
 
 
 def is_held_out() -> Column:
@@ -95,11 +97,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.schedule_mix(documents, mixing.capped_weights(documents))
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files in id order, and return `token_checksums` of the files."""
     folder = output_dir or new_folder(spark, "tokens")
     token_files.write_token_files(
-        table(spark, data_dir, "documents"), folder, token_files.default_tokenizer(), END_OF_DOCUMENT
+        table(spark, data_dir, "documents"),
+        folder,
+        token_files.default_tokenizer(),
+        END_OF_DOCUMENT,
     )
     return token_checksums(spark, folder)
 

@@ -47,7 +47,10 @@ class ShingleSets:
 
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """Two 64-bit numbers per text that only texts with the same set share."""
-        sums = (piece_sums(hashes, self.offsets, np.uint64) for hashes in (self.hashes, mix(self.hashes)))
+        sums = (
+            piece_sums(hashes, self.offsets, np.uint64)
+            for hashes in (self.hashes, mix(self.hashes))
+        )
         return tuple(total.view(np.int64) for total in sums)
 
     def signatures(self, length: int) -> np.ndarray:
@@ -59,7 +62,9 @@ class ShingleSets:
         smallest = np.zeros((length, len(filled)), np.uint32)
         permuted = np.empty_like(shingles)
         for row, multiplier in zip(smallest, multipliers):
-            row[filled] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
+            row[filled] = np.minimum.reduceat(
+                np.multiply(shingles, multiplier, out=permuted), starts
+            )
         return np.ascontiguousarray(mix(smallest.T), np.uint16)
 
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

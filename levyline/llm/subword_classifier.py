@@ -55,9 +55,14 @@ class SubwordBags:
         uses, counts = np.unique(owners_of(terms.offsets) << 32 | word, return_counts=True)
         example = np.zeros(n_words, np.int64)
         example[word] = np.arange(len(word))
-        distinct = Words(terms.data, terms.starts[example], terms.ends[example], np.array([0, n_words]))
+        distinct = Words(
+            terms.data, terms.starts[example], terms.ends[example], np.array([0, n_words])
+        )
 
-        found = [(numbered.dictionary.to_numpy(), np.arange(n_words)), *_ngrams(distinct.spellings())]
+        found = [
+            (numbered.dictionary.to_numpy(), np.arange(n_words)),
+            *_ngrams(distinct.spellings()),
+        ]
         subword = np.concatenate([_bucket(hashes) for hashes, _ in found])
         owner = np.concatenate([owner for _, owner in found], dtype=np.int32)
         share = counts / terms.counts[uses >> 32]
@@ -66,7 +71,9 @@ class SubwordBags:
 
     def uses(self, chosen_texts: np.ndarray) -> np.ndarray:
         """Per bucket, how many distinct words of the chosen texts hold it."""
-        per_word = np.bincount(self.word[chosen_texts[self.text]], minlength=len(self.subwords_per_word))
+        per_word = np.bincount(
+            self.word[chosen_texts[self.text]], minlength=len(self.subwords_per_word)
+        )
         return np.bincount(self.subword, per_word[self.word_of_subword], 1 << BUCKET_BITS)
 
     def weights(self, row_of_bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +103,9 @@ class SubwordClassifier:
         text, row, weight = SubwordBags.of(texts).weights(_rows_by_bucket(self.buckets))
         return softmax(self.logits(text, row, weight, len(texts)))[:, 1]
 
-    def logits(self, text: np.ndarray, row: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+    def logits(
+        self, text: np.ndarray, row: np.ndarray, weight: np.ndarray, count: int
+    ) -> np.ndarray:
         # Averaging is linear, so each embedding meets the output layer once, not once per use.
         return _sums(text, row, weight, self.embeddings @ self.output, count) + self.bias
 
@@ -126,7 +135,9 @@ def fit_classifier(
     optimiser = Adam([unscaled, output, bias])
     for _ in range(training.steps):
         model = SubwordClassifier(buckets, scale * unscaled, output, bias)
-        errors = importance * (softmax(model.logits(text, row, weight, len(labels))) - np.eye(2)[labels])
+        errors = importance * (
+            softmax(model.logits(text, row, weight, len(labels))) - np.eye(2)[labels]
+        )
         pull = _sums(row, text, weight, errors, len(buckets))
         gradients = [
             scale * (pull @ output.T) + training.weight_decay * unscaled,
@@ -186,4 +197,6 @@ def _sums(
     to: np.ndarray, source: np.ndarray, weight: np.ndarray, values: np.ndarray, count: int
 ) -> np.ndarray:
     """The product of the sparse matrix with entries (`to`, `source`, `weight`) and `values`."""
-    return np.stack([np.bincount(to, weight * column[source], count) for column in values.T], axis=1)
+    return np.stack(
+        [np.bincount(to, weight * column[source], count) for column in values.T], axis=1
+    )

@@ -48,7 +48,9 @@ def remove_repeated_bytes(
         return pa.concat_tables(_matched_spans(family, batch) for batch in batches)
 
     spans = settle(
-        passages.originals.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
+        passages.originals.withColumn(
+            "shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int")
+        )
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(index_shard, "doc_id long, text_hash long, start long, end long"),

@@ -76,12 +76,16 @@ def split_lines(texts: Texts) -> Words:
 
 
 def split_terms(texts: Texts) -> Words:
-    """The runs of letters and digits, in lower case.
+    """The runs of letters and digits, in lower case and with "ss" for "ß", as capitals spell it.
 
     Beyond ASCII, everything counts as a letter except the punctuation blocks of Latin-1
     (U+0080 to U+00BF), general use (U+2000 to U+207F) and CJK (U+3000 to U+303F).
     """
     data, offsets = binary_parts(pc.utf8_lower(texts))
+    data = data.copy()
+    accented = np.flatnonzero(data == 0xC3)
+    sharp_s = accented[data[accented + 1] == 0x9F]
+    data[sharp_s] = data[sharp_s + 1] = ord("s")
     inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
     latin, general, cjk = (np.flatnonzero(data == lead) for lead in (0xC2, 0xE2, 0xE3))
     wide = np.concatenate([general[data[general + 1] <= 0x81], cjk[data[cjk + 1] == 0x80]])

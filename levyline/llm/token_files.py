@@ -170,7 +170,9 @@ def _tokenised(
     return (
         rows.repartitionByRange(parts_for(rows, text_bytes(rows), PART_BYTES), *order)
         .sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("part"), "doc_id", F.make_valid_utf8("text").alias("text"))
+        .select(
+            F.spark_partition_id().alias("part"), "doc_id", F.make_valid_utf8("text").alias("text")
+        )
         .mapInArrow(tokenise, DRAFT_SCHEMA)
     )
 
@@ -187,7 +189,9 @@ def _in_groups(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[p
         yield group
 
 
-def _draft(shard: pa.RecordBatch, start: int, ids: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+def _draft(
+    shard: pa.RecordBatch, start: int, ids: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
     def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
         return list_array(values, np.array([0, len(values)]))
 
@@ -215,7 +219,7 @@ def _drafted_ids(packed: pa.Buffer) -> np.ndarray:
 
 
 def _ids_by_frequency(drafts: DataFrame) -> np.ndarray:
-    """Every id up to the highest in use, most frequent first. The vocabulary bounds their number."""
+    """Every id up to the highest in use, most frequent first. The vocabulary bounds them."""
     seen = (
         drafts.select(F.inline(F.arrays_zip("seen_ids", "seen_counts")))
         .groupBy("seen_ids")
@@ -241,7 +245,8 @@ def _write_shards(drafts: DataFrame, id_of_rank: np.ndarray, folder: str) -> Dat
     rank_of_id = np.argsort(id_of_rank).astype(np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, doc_ids, lengths, ids in (row for batch in batches for row in zip(*batch.columns)):
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for start, doc_ids, lengths, ids in rows:
             ranks = rank_of_id.take(_drafted_ids(ids.as_buffer()))
             shard = Shard(start.as_py(), doc_ids.values, lengths.values.to_numpy(), ranks)
             name, content = f"tokens-{shard.start:016d}.svb", shard.to_bytes()

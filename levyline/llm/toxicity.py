@@ -35,7 +35,9 @@ def train_toxicity(
     Equal texts count once, as toxic if any of them is. With labels of one class only, every text
     gets the same score, on that class's side. With no labels at all it is one third.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    verdicts = (
+        labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    )
     texts = id_and_text(documents, text_hash()).where(F.col("text").isNotNull())
     labelled = settle(
         texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))
@@ -95,6 +97,8 @@ def _score(spark: SparkSession, model: SubwordClassifier) -> Column:
         classifier = SubwordClassifier(**parameters.value)
         for texts in batches:
             parts = pieces([pa.record_batch({"text": texts})], limit=PIECE_BYTES)
-            yield pa.array(np.concatenate([[], *(classifier.probabilities(part["text"]) for part in parts)]))
+            yield pa.array(
+                np.concatenate([[], *(classifier.probabilities(part["text"]) for part in parts)])
+            )
 
     return toxicity(F.make_valid_utf8(F.col("text").cast("string")))

@@ -57,7 +57,17 @@ class UrlVocabulary:
 
 # Terms of adult, gambling and pill-spam sites. The most ambiguous soft terms count half.
 DEFAULT_VOCABULARY = UrlVocabulary(
-    strict=("camgirl", "casino", "cialis", "hentai", "porn", "porno", "sportsbook", "viagra", "xxx"),
+    strict=(
+        "camgirl",
+        "casino",
+        "cialis",
+        "hentai",
+        "porn",
+        "porno",
+        "sportsbook",
+        "viagra",
+        "xxx",
+    ),
     soft={
         "adult": 1.0,
         "bet": 1.0,

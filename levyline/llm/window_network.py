@@ -60,6 +60,7 @@ class WindowNetwork:
         cuts = offsets_of(np.array([prod(part) for part in shape.layout]))
         self.shape = shape
         self.weights = np.zeros(cuts[-1], np.float32) if weights is None else weights
+        parts = np.split(self.weights, cuts[1:-1])
         (
             self.embeddings,
             self.to_hidden,
@@ -68,14 +69,16 @@ class WindowNetwork:
             self.class_bias,
             self.to_member,
             self.member_bias,
-        ) = (part.reshape(size) for part, size in zip(np.split(self.weights, cuts[1:-1]), shape.layout))
+        ) = (part.reshape(size) for part, size in zip(parts, shape.layout))
 
     @classmethod
     def initial(cls, shape: Shape, token_counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that ignores its context so far, and predicts the tokens' frequencies."""
         network, random = cls(shape), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
-        network.to_hidden[:] = random.normal(0, len(network.to_hidden) ** -0.5, network.to_hidden.shape)
+        network.to_hidden[:] = random.normal(
+            0, len(network.to_hidden) ** -0.5, network.to_hidden.shape
+        )
         counts = token_counts.reshape(shape.classes, shape.classes) + 0.1
         network.class_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
         network.member_bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
@@ -95,7 +98,9 @@ class WindowNetwork:
         order = self._by_class(tokens)
         contexts, tokens = contexts[order], tokens[order]
         inputs, hidden, class_errors, member_errors = self._forward(contexts, tokens)
-        for errors, chosen in zip((class_errors, member_errors), np.divmod(tokens, self.shape.classes)):
+        for errors, chosen in zip(
+            (class_errors, member_errors), np.divmod(tokens, self.shape.classes)
+        ):
             errors /= _row_sums(errors)[:, None]
             errors[np.arange(len(tokens)), chosen] -= 1
 

@@ -68,7 +68,13 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     rows = [(first_id + number, text) for number, text in enumerate(texts)]
     rows += [(first_id + 20, repeated)] * 2 + [(first_id + 21, repeated)]
     rows += [(first_id + 22, prose(903, 30)), (first_id + 22, f"{prose(904, 5)} {repeated}")]
-    return [*rows, (None, repeated), (None, None), (-(2**63), prose(905, 25)), (2**63 - 1, repeated)]
+    return [
+        *rows,
+        (None, repeated),
+        (None, None),
+        (-(2**63), prose(905, 25)),
+        (2**63 - 1, repeated),
+    ]
 
 
 def documents(spark, rows, schema: str = "doc_id long, text string") -> DataFrame:

@@ -38,7 +38,7 @@ def brute_force(rows):
 
 
 def tangled_rows():
-    """A flood of near copies, a drifting chain, pairs at and under the threshold, and boilerplate."""
+    """A flood of near copies, a drifting chain, pairs around the threshold, and boilerplate."""
     base, boilerplate, long = prose(1, 150), prose(2, 60), prose(3, 400).split()
     texts = [edited(base, seed, 1 + seed % 3) for seed in range(120)] + [base] * 30
     texts += [" ".join(long[start : start + 104]) for start in range(0, 200, 8)]
@@ -52,11 +52,15 @@ def tangled_rows():
 
 @pytest.mark.parametrize("sizes", [{}, {"cell_documents": 16, "forest": Forest(crowd=8)}])
 def test_classes_and_links_are_those_of_all_pairs(spark, sizes):
-    assert bag(jaccard_classes(documents(spark, tangled_rows()), **sizes)) == brute_force(tangled_rows())
+    assert bag(jaccard_classes(documents(spark, tangled_rows()), **sizes)) == brute_force(
+        tangled_rows()
+    )
 
 
 def test_the_query_matches_all_pairs_of_the_sample_documents(spark, sample_dir):
-    rows = queries.table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text").collect()
+    rows = (
+        queries.table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text").collect()
+    )
     assert bag(queries.near_duplicate_classes(spark, sample_dir("sf0.01"))) == brute_force(rows)
 
 

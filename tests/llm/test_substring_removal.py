@@ -58,7 +58,8 @@ def tangled_rows():
 def outcome(result, count, kept_units):
     assert all(row.n_removed == row[count] - len(kept_units(row)) for row in result)
     return Counter(
-        (row.doc_id, row[count], tuple(kept_units(row)), tuple(map(tuple, row.spans))) for row in result
+        (row.doc_id, row[count], tuple(kept_units(row)), tuple(map(tuple, row.spans)))
+        for row in result
     )
 
 
@@ -112,7 +113,11 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_owners(owned):
     for owner, text in owned:
         earlier = ["", *(other for its_owner, other in owned if its_owner < owner)]
         assert automaton.matching_statistics(text.encode(), owner) == [
-            max(end - start for start in range(end + 1) if any(text[start:end] in other for other in earlier))
+            max(
+                end - start
+                for start in range(end + 1)
+                if any(text[start:end] in other for other in earlier)
+            )
             for end in range(1, len(text) + 1)
         ]
     assert len(automaton.moves) <= 1 + 2 * sum(len(text) for _, text in owned)
@@ -133,7 +138,9 @@ def test_the_family_finds_exactly_the_strings_of_smaller_owners(batches, depth):
             offset + at
             for offset, owner, text in zip(offsets, owners, texts)
             for at in range(len(text) - depth + 1)
-            if any(text[at : at + depth] in other for its_owner, other in earlier if its_owner < owner)
+            if any(
+                text[at : at + depth] in other for its_owner, other in earlier if its_owner < owner
+            )
         ]
 
 

@@ -43,7 +43,9 @@ def test_merged_spans_are_the_runs_of_covered_places(spans):
     starts = np.array([start for start, _ in spans], np.int64)
     ends = starts + np.array([length for _, length in spans], np.int64)
     covered = "".join("x" if ((starts <= at) & (at < ends)).any() else " " for at in range(40))
-    assert list(zip(*merged_spans(starts, ends))) == [run.span() for run in re.finditer("x+", covered)]
+    assert list(zip(*merged_spans(starts, ends))) == [
+        run.span() for run in re.finditer("x+", covered)
+    ]
 
 
 def test_an_item_over_the_limit_gets_a_slice_of_its_own():

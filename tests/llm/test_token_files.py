@@ -74,13 +74,21 @@ def test_stream_vbyte_layout():
 def test_files_hold_every_row_in_id_order_with_ranks_by_frequency(spark, tokenizer, tmp_path):
     folder = tmp_path / "with a blank"
     rows = [*((doc_id * 7 % 50, prose(doc_id, 40)) for doc_id in range(50)), *odd_rows()]
-    shards = write_token_files(documents(spark, rows), str(folder), default_tokenizer(), 70_000, shard_bytes=999)
+    shards = write_token_files(
+        documents(spark, rows), str(folder), default_tokenizer(), 70_000, shard_bytes=999
+    )
     assert {shard.file for shard in shards.collect()} | {RANKS_FILE} == set(os.listdir(folder))
 
     read = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
     expected = [(doc_id, (*ids_of(tokenizer, text), 70_000)) for doc_id, text in rows]
-    assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in read) == Counter(expected)
-    assert [row.doc_id for row in read] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
+    assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in read) == Counter(
+        expected
+    )
+    assert [row.doc_id for row in read] == [
+        None,
+        None,
+        *sorted(row[0] for row in rows if row[0] is not None),
+    ]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
     counts = Counter(token for _, ids in expected for token in ids)
