@@ -13,11 +13,11 @@ Which of them really are equal is left to the index that the caller builds over
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import (
@@ -47,7 +47,7 @@ from levyline.llm.corpus import (
     text_hash,
 )
 from levyline.llm.texts import Texts, split_words
-from levyline.operators.relational import broadcast_if_small, join_summary
+from levyline.operators.relational import broadcast_if_small, join_summary, union_all
 
 BLOCK_BYTES = 16 << 20
 
@@ -107,40 +107,43 @@ class Passages:
 def shared_passages(
     documents: DataFrame, units: Units, window: int, route_bytes: int = ROUTE_BYTES
 ) -> Passages:
-    """Passages that cover every `window` units found in two documents. Null ids take no part."""
+    """Passages that cover every `window` units found in two documents. Null ids take no part.
+
+    A route gets crowded when many documents share its seeds but differ around them. It is then
+    cut up and routed anew: first by seed, which makes a flood of near copies fall into equal
+    pieces, and then by whole window, which scatters the contexts of a common short line.
+    """
     if window < 1:
         raise ValueError("A window holds at least one unit.")
-    routed = settle(_routed(documents, units, window), "passages")
-    passages = _without_crowded_routes(routed, units, window, route_bytes)
-
-    passages = passages.withColumn("digest", F.unhex(F.sha2("content", 256)))
-    firsts = passages.groupBy("route", "digest").agg(F.min("doc_id").alias("first"))
-    is_original = F.col("doc_id") == F.col("first")
-    end = F.col("start") + (F.octet_length("content") / units.size).cast("long")
-    marked = settle(
-        join_summary(passages, firsts, ["route", "digest"]).select(
-            "route",
-            *DOCUMENT_KEY,
-            "start",
-            end.alias("end"),
-            is_original.alias("is_original"),
-            F.when(is_original, F.col("content")).alias("content"),
-        ),
-        "marked-passages",
-    )
-    return Passages(
-        marked.where("is_original").select("route", *DOCUMENT_KEY, "start", "content"),
-        marked.where(~F.col("is_original")).select(*DOCUMENT_KEY, "start", "end"),
-    )
+    seeding = _Seeding(units, window, width=max(3 * window // 5, 1))
+    passages = _sorted_out(_routed(documents, seeding), units)
+    originals, copies = [], [passages.copies]
+    for finer in (seeding, replace(seeding, width=window)):
+        loads = passages.originals.groupBy("route").agg(
+            F.sum(F.octet_length("content")).alias("load")
+        )
+        crowded = broadcast_if_small(settle(loads.where(F.col("load") > route_bytes), "crowded"))
+        if crowded.isEmpty():
+            break
+        originals.append(passages.originals.join(crowded, "route", "left_anti"))
+        passages = _sorted_out(
+            _rerouted(passages.originals.join(crowded, "route", "left_semi"), finer), units
+        )
+        copies.append(passages.copies)
+    return Passages(union_all([*originals, passages.originals]), union_all(copies))
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Every row's `doc_id` and `text`, with the `starts` and `ends` of its `spans` or nulls."""
-    gathered = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("all"))
+    gathered = spans.groupBy(*DOCUMENT_KEY).agg(
+        F.collect_list(F.struct("start", "end")).alias("all")
+    )
     return (
         id_and_text(documents, text_hash())
         .join(gathered, DOCUMENT_KEY, "left")
-        .select("doc_id", "text", F.col("all.start").alias("starts"), F.col("all.end").alias("ends"))
+        .select(
+            "doc_id", "text", F.col("all.start").alias("starts"), F.col("all.end").alias("ends")
+        )
     )
 
 
@@ -162,26 +165,57 @@ def removal(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, pa.
 
 @dataclass(frozen=True)
 class _Stretches:
-    """Consecutive windows of one text with one seed. They start at `firsts` up to `lasts`."""
+    """Spans of a batch's sequence, each made of consecutive windows of one text with one seed."""
 
     seeds: np.ndarray
     text: np.ndarray
-    firsts: np.ndarray
-    lasts: np.ndarray
-
-
-def _stretches(sequence: np.ndarray, offsets: np.ndarray, units: Units, window: int) -> _Stretches:
-    width = max(window // 2, 1)
-    seeds = _sliding_minimum(units.run_hashes(sequence, width) * GOLDEN, window - width + 1)
-    opens = run_heads(seeds)
-    opens[offsets[offsets < len(seeds)]] = True
-    firsts = np.flatnonzero(opens)
-    text = owners_of(np.searchsorted(firsts, offsets))
-    lasts = np.minimum(np.append(firsts, len(seeds))[1:] - 1, offsets[text + 1] - window)
-    inside = firsts <= lasts
-    return _Stretches(
-        mix(seeds[firsts[inside]]).view(np.int64), text[inside], firsts[inside], lasts[inside]
-    )
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> _Stretches:
+        return _Stretches(*(values[chosen] for values in vars(self).values()))
+
+    def joined(self) -> _Stretches:
+        """The same windows, with overlapping spans of one text and seed made one."""
+        ordered = self[np.lexsort((self.seeds, self.text))]
+        opens = run_heads(ordered.text, ordered.seeds)
+        opens[1:] |= ordered.starts[1:] >= ordered.ends[:-1]
+        return replace(ordered[opens], ends=ordered.ends[np.roll(opens, -1)])
+
+    def passages(self, rows: pa.RecordBatch, sequence: np.ndarray, origins: np.ndarray) -> pa.Table:
+        """The spans, routed by their seeds. `origins` are where the rows' documents would start."""
+        lengths = self.ends - self.starts
+        return pa.table(
+            {
+                "route": self.seeds,
+                "doc_id": rows["doc_id"].take(self.text),
+                "text_hash": rows["text_hash"].take(self.text),
+                "start": self.starts - origins[self.text],
+                "content": binary_array(
+                    sequence[ranges(self.starts, lengths)], offsets_of(lengths)
+                ),
+            }
+        )
+
+
+@dataclass(frozen=True)
+class _Seeding:
+    """The seed of a `window` is the smallest hash of any `width` consecutive units in it."""
+
+    units: Units
+    window: int
+    width: int
+
+    def stretches(self, sequence: np.ndarray, offsets: np.ndarray) -> _Stretches:
+        hashes = self.units.run_hashes(sequence, self.width) * GOLDEN
+        seeds = _sliding_minimum(hashes, self.window - self.width + 1)
+        opens = run_heads(seeds)
+        opens[offsets[offsets < len(seeds)]] = True
+        starts = np.flatnonzero(opens)
+        text = owners_of(np.searchsorted(starts, offsets))
+        ends = np.minimum(np.append(starts, len(seeds))[1:] - 1 + self.window, offsets[text + 1])
+        found = _Stretches(mix(seeds[starts]).view(np.int64), text, starts, ends)
+        return found[ends - starts >= self.window]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -193,7 +227,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _routed(documents: DataFrame, units: Units, window: int) -> DataFrame:
+def _routed(documents: DataFrame, seeding: _Seeding) -> DataFrame:
     """Blocks of documents send their seeds to buckets, learn which are shared, and cut passages.
 
     A block reports a seed for its first two documents only, so a seed that a third of all
@@ -212,7 +246,7 @@ def _routed(documents: DataFrame, units: Units, window: int) -> DataFrame:
     def report_seeds(block: pa.Table) -> pa.Table:
         seeds, doc_ids = [], []
         for piece in pieces(block.to_batches()):
-            stretches = _stretches(*units.split(piece["text"]), units, window)
+            stretches = seeding.stretches(*seeding.units.split(piece["text"]))
             seeds.append(shortened(stretches.seeds))
             doc_ids.append(piece["doc_id"].to_numpy()[stretches.text])
         seeds, first, shared = _first_holders(np.concatenate(seeds), np.concatenate(doc_ids))
@@ -235,15 +269,18 @@ def _routed(documents: DataFrame, units: Units, window: int) -> DataFrame:
         seeds, routes = seeds[order], routes[order]
         found = []
         for piece in pieces(block.to_batches()):
-            sequence, offsets = units.split(piece["text"])
-            stretches = _stretches(sequence, offsets, units, window)
+            sequence, offsets = seeding.units.split(piece["text"])
+            stretches = seeding.stretches(sequence, offsets)
             places, shared = look_up(seeds, shortened(stretches.seeds))
-            found.append(_passages(piece, sequence, offsets, stretches, shared, routes[places[shared]], window))
+            routed = replace(stretches[shared], seeds=routes[places[shared]])
+            found.append(routed.joined().passages(piece, sequence, offsets))
         return pa.concat_tables(found)
 
     message = "to int, sender int, seeds binary, doc_ids binary"
     reports = blocks.groupBy("block").applyInArrow(report_seeds, message)
-    answers = reports.repartitionById(n_blocks, "to").groupBy("to").applyInArrow(answer_blocks, message)
+    answers = (
+        reports.repartitionById(n_blocks, "to").groupBy("to").applyInArrow(answer_blocks, message)
+    )
     answers = answers.repartitionById(n_blocks, "to").groupBy("to")
     return blocks.groupBy("block").cogroup(answers).applyInArrow(cut_passages, PASSAGE_SCHEMA)
 
@@ -275,63 +312,35 @@ def _unpacked(messages: pa.Table) -> tuple[np.ndarray, ...]:
     return senders, seeds, binary_parts(messages["doc_ids"], np.int64)[0].copy()
 
 
-def _passages(
-    piece: pa.RecordBatch,
-    sequence: np.ndarray,
-    offsets: np.ndarray,
-    stretches: _Stretches,
-    shared: np.ndarray,
-    routes: np.ndarray,
-    window: int,
-) -> pa.Table:
-    """Join the `shared` stretches of a text that overlap and have the same route."""
-    order = np.lexsort((routes, stretches.text[shared]))
-    chosen, routes = np.flatnonzero(shared)[order], routes[order]
-    text, starts, ends = stretches.text[chosen], stretches.firsts[chosen], stretches.lasts[chosen] + window
-    opens = run_heads(text, routes)
-    opens[1:] |= starts[1:] >= ends[:-1]
-    text, starts, lengths = text[opens], starts[opens], ends[np.roll(opens, -1)] - starts[opens]
-    return pa.table(
-        {
-            "route": routes[opens],
-            "doc_id": piece["doc_id"].take(text),
-            "text_hash": piece["text_hash"].take(text),
-            "start": starts - offsets[text],
-            "content": binary_array(sequence[ranges(starts, lengths)], offsets_of(lengths)),
-        }
-    )
+def _rerouted(passages: DataFrame, seeding: _Seeding) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "content"):
+            sequence, offsets = binary_parts(piece["content"], seeding.units.dtype)
+            origins = offsets[:-1] - piece["start"].to_numpy()
+            yield from (
+                seeding.stretches(sequence, offsets).passages(piece, sequence, origins).to_batches()
+            )
 
+    return passages.mapInArrow(cut, PASSAGE_SCHEMA)
 
-def _without_crowded_routes(
-    passages: DataFrame, units: Units, window: int, route_bytes: int
-) -> DataFrame:
-    """Cut the passages of a crowded route into single windows, each routed by its own content.
 
-    A route gets crowded when many documents share its seeds but differ around them, as with a
-    common line that is shorter than a window, or a flood of near copies.
-    """
-    crowded = settle(
-        passages.select("route", F.xxhash64("content"), F.octet_length("content").alias("size"))
-        .distinct()
-        .groupBy("route")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") > route_bytes)
-        .select("route"),
-        "crowded-routes",
-    )
-    crowded = broadcast_if_small(crowded)
-
-    def window_at(skipped: Column) -> Column:
-        return F.substring("content", skipped * units.size + 1, window * units.size)
-
-    last = (F.octet_length("content") / units.size).cast("int") - window
-    windows = (
-        passages.join(crowded, "route", "left_semi")
-        .select(
+def _sorted_out(passages: DataFrame, units: Units) -> Passages:
+    passages = settle(passages, "passages").withColumn("digest", F.unhex(F.sha2("content", 256)))
+    firsts = passages.groupBy("route", "digest").agg(F.min("doc_id").alias("first"))
+    is_original = F.col("doc_id") == F.col("first")
+    end = F.col("start") + (F.octet_length("content") / units.size).cast("long")
+    marked = settle(
+        join_summary(passages, firsts, ["route", "digest"]).select(
+            "route",
             *DOCUMENT_KEY,
             "start",
-            F.posexplode(F.transform(F.sequence(F.lit(0), last), window_at)).alias("skipped", "content"),
-        )
-        .withColumns({"route": F.xxhash64("content"), "start": F.col("start") + F.col("skipped")})
+            end.alias("end"),
+            is_original.alias("is_original"),
+            F.when(is_original, F.col("content")).alias("content"),
+        ),
+        "marked-passages",
+    )
+    return Passages(
+        marked.where("is_original").select("route", *DOCUMENT_KEY, "start", "content"),
+        marked.where(~F.col("is_original")).select(*DOCUMENT_KEY, "start", "end"),
     )
-    return passages.join(crowded, "route", "left_anti").unionByName(windows.drop("skipped"))
