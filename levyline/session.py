@@ -42,6 +42,12 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every expression makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A run of many reports generates far more than Spark's default of 100 classes, and a
+            # class loader per session would have each of them compiled again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Adaptive execution prints the plan for the event log after every stage.
+            "spark.sql.ui.explainMode": "simple",
             **(settings or {}),
         }
     )
