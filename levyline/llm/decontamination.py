@@ -87,7 +87,7 @@ def leaked_items(
     """Every pair of a document and an item that it covers enough, with `coverage` and `tiles`."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
-    items = benchmark.groupBy(F.col("text").cast("string")).agg(
+    items = benchmark.groupBy(F.make_valid_utf8(F.col("text").cast("string")).alias("text")).agg(
         F.min(F.col("item_id").cast("long")).alias("item_id")
     )
     items = stash(items.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -225,6 +225,7 @@ def _suspects(documents: DataFrame, bloom: np.ndarray, min_match: int) -> DataFr
         return dict(zip(rows.schema.names, rows.columns), seeds=list_array(seeds, offsets))
 
     rows = on_all_cores(id_and_text(documents, text_hash()))
+    rows = rows.withColumn("text", F.make_valid_utf8("text"))
     return map_texts(rows, compute, "doc_id long, text string, text_hash long, seeds array<long>")
 
 

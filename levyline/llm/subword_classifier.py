@@ -25,12 +25,15 @@ NGRAM_SIZES = (3, 4, 5, 6)
 
 @dataclass(frozen=True)
 class Training:
-    """`min_evidence` is in standard errors: how unevenly the classes must use a subword."""
+    """`min_evidence` is in standard errors: how unevenly the classes must use a subword.
+
+    `weight_decay` is shared out over the texts, so it holds a large sample back less.
+    """
 
     dimensions: int = 16
     steps: int = 150
     learning_rate: float = 0.1
-    weight_decay: float = 1e-6
+    weight_decay: float = 1e-3
     min_evidence: float = 3.0
     seed: int = 0
 
@@ -132,7 +135,7 @@ def fit_classifier(
     random = np.random.default_rng(training.seed)
     unscaled = random.normal(0, 0.01, (len(buckets), training.dimensions))
     output, bias = random.normal(0, 1, (training.dimensions, 2)), np.log(prior)
-    optimiser = Adam([unscaled, output, bias])
+    optimiser, decay = Adam([unscaled, output, bias]), training.weight_decay / max(len(labels), 1)
     for _ in range(training.steps):
         model = SubwordClassifier(buckets, scale * unscaled, output, bias)
         errors = importance * (
@@ -140,8 +143,8 @@ def fit_classifier(
         )
         pull = _sums(row, text, weight, errors, len(buckets))
         gradients = [
-            scale * (pull @ output.T) + training.weight_decay * unscaled,
-            model.embeddings.T @ pull + training.weight_decay * output,
+            scale * (pull @ output.T) + decay * unscaled,
+            model.embeddings.T @ pull + decay * output,
             errors.sum(axis=0),
         ]
         optimiser.step(gradients, training.learning_rate)
