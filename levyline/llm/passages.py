@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from levyline.llm.arrays import (
     at_every_byte,
     binary_array,
     binary_parts,
+    bounded_slices,
     list_array,
     list_parts,
     look_up,
@@ -39,6 +41,7 @@ from levyline.llm.arrays import (
 )
 from levyline.llm.corpus import (
     DOCUMENT_KEY,
+    PIECE_BYTES,
     id_and_text,
     parts_for,
     pieces,
@@ -54,7 +57,7 @@ BLOCK_BYTES = 16 << 20
 # A route with more distinct content than this is broken up by window, so none is unbounded.
 ROUTE_BYTES = 1 << 20
 
-PASSAGE_SCHEMA = "route long, doc_id long, text_hash long, start long, content binary"
+PASSAGE_SCHEMA = "route long, doc_id long, text_hash long, start long, end long, content binary"
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,7 @@ def shared_passages(
     if window < 1:
         raise ValueError("A window holds at least one unit.")
     seeding = _Seeding(units, window, width=max(3 * window // 5, 1))
-    passages = _sorted_out(_routed(documents, seeding), units)
+    passages = _sorted_out(_routed(documents, seeding))
     originals, copies = [], [passages.copies]
     for finer in (seeding, replace(seeding, width=window)):
         loads = passages.originals.groupBy("route").agg(
@@ -126,9 +129,8 @@ def shared_passages(
         if crowded.isEmpty():
             break
         originals.append(passages.originals.join(crowded, "route", "left_anti"))
-        passages = _sorted_out(
-            _rerouted(passages.originals.join(crowded, "route", "left_semi"), finer), units
-        )
+        moving = passages.originals.join(crowded, "route", "left_semi")
+        passages = _sorted_out(_rerouted(moving, finer))
         copies.append(passages.copies)
     return Passages(union_all([*originals, passages.originals]), union_all(copies))
 
@@ -191,6 +193,7 @@ class _Stretches:
                 "doc_id": rows["doc_id"].take(self.text),
                 "text_hash": rows["text_hash"].take(self.text),
                 "start": self.starts - origins[self.text],
+                "end": self.ends - origins[self.text],
                 "content": binary_array(
                     sequence[ranges(self.starts, lengths)], offsets_of(lengths)
                 ),
@@ -317,30 +320,43 @@ def _rerouted(passages: DataFrame, seeding: _Seeding) -> DataFrame:
         for piece in pieces(batches, "content"):
             sequence, offsets = binary_parts(piece["content"], seeding.units.dtype)
             origins = offsets[:-1] - piece["start"].to_numpy()
-            yield from (
-                seeding.stretches(sequence, offsets).passages(piece, sequence, origins).to_batches()
-            )
+            stretches = seeding.stretches(sequence, offsets)
+            for some in bounded_slices(stretches.ends - stretches.starts, 8 * PIECE_BYTES):
+                yield from _thinned(stretches[some].passages(piece, sequence, origins)).to_batches()
 
     return passages.mapInArrow(cut, PASSAGE_SCHEMA)
 
 
-def _sorted_out(passages: DataFrame, units: Units) -> Passages:
-    passages = settle(passages, "passages").withColumn("digest", F.unhex(F.sha2("content", 256)))
-    firsts = passages.groupBy("route", "digest").agg(F.min("doc_id").alias("first"))
-    is_original = F.col("doc_id") == F.col("first")
-    end = F.col("start") + (F.octet_length("content") / units.size).cast("long")
-    marked = settle(
-        join_summary(passages, firsts, ["route", "digest"]).select(
-            "route",
-            *DOCUMENT_KEY,
-            "start",
-            end.alias("end"),
-            is_original.alias("is_original"),
-            F.when(is_original, F.col("content")).alias("content"),
-        ),
-        "marked-passages",
+def _thinned(passages: pa.Table) -> pa.Table:
+    """Settle the copies that a task can see by itself, so that they are never shuffled.
+
+    They lose their content, and those that follow each other in a document become one row.
+    """
+    doc_ids, hashes, starts, ends = (
+        passages[name].to_numpy() for name in (*DOCUMENT_KEY, "start", "end")
     )
-    return Passages(
-        marked.where("is_original").select("route", *DOCUMENT_KEY, "start", "content"),
-        marked.where(~F.col("is_original")).select(*DOCUMENT_KEY, "start", "end"),
+    content = pc.dictionary_encode(passages["content"]).combine_chunks().indices.to_numpy()
+    first = np.full(len(passages), doc_ids.max())
+    np.minimum.at(first, content, doc_ids)
+    is_copy = doc_ids > first[content]
+    opens = run_heads(doc_ids, hashes, is_copy) | ~is_copy
+    opens[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    thinned = {name: passages[name].filter(opens) for name in passages.column_names}
+    thinned["end"] = np.maximum.reduceat(ends, np.flatnonzero(opens))
+    thinned["content"] = pc.if_else(is_copy[opens], None, thinned["content"])
+    return pa.table(thinned)
+
+
+def _sorted_out(passages: DataFrame) -> Passages:
+    """Tell originals from copies. A row without content is known to be a copy already."""
+    passages, has_content = settle(passages, "passages"), F.isnotnull("content")
+    undecided = passages.where(has_content).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    firsts = undecided.groupBy("route", "digest").agg(F.min("doc_id").alias("first"))
+    decided = settle(
+        join_summary(undecided, firsts, ["route", "digest"])
+        .withColumn("content", F.when(F.col("doc_id") == F.col("first"), F.col("content")))
+        .select(*passages.columns),
+        "marked-passages",
     )
+    copies = decided.unionByName(passages).where(~has_content)
+    return Passages(decided.where(has_content), copies.select(*DOCUMENT_KEY, "start", "end"))
