@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from levyline.sources.scratch import stash
 # Pieces of this size keep numpy's temporary arrays small enough for the processor's cache.
 PIECE_BYTES = 512 << 10
 
+TASKS_PER_CORE = 16
+
 # What tells rows apart when one id has come with different texts.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -55,6 +57,19 @@ def parts_for(rows: DataFrame, total: int | None, per_part: int) -> int:
     return max(-(-(total or 0) // per_part), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame, n_parts: int) -> int:
+    """A task for each part, up to as many as a shuffle of this session can afford."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_parts, max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
+def in_parts(rows: DataFrame, number: Column, n_parts: int) -> GroupedData:
+    """Group by `part`, the remainder of `number`. Every task takes equally many parts in turn."""
+    numbered = rows.withColumn("part", F.pmod(number, F.lit(n_parts)).cast("int"))
+    return numbered.repartitionById(tasks_for(rows, n_parts), "part").groupBy("part")
+
+
 def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

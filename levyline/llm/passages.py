@@ -1,10 +1,8 @@
 """Bring passages that may repeat each other together, without comparing all texts with all.
 
-Texts are sequences of units, either words or bytes. Every window of units names one shorter run
-inside it, its minimizer, as its seed (Roberts and others, 2004), so equal windows have equal
-seeds. A window whose seed no other document has cannot be a repeat. All other windows are sent
-along the route of their seed, which is the first document that has it. Neighbouring windows
-mostly share a route and travel as one passage.
+A window whose seed, as `minimizers` defines it, no other document has cannot be a repeat. All
+other windows are sent along the route of their seed, which is the first document that has it.
+Neighbouring windows mostly share a route and travel as one passage.
 
 The guarantee is that equal windows of different documents lie in passages with equal `route`.
 Which of them really are equal is left to the index that the caller builds over each route.
@@ -12,7 +10,7 @@ Which of them really are equal is left to the index that the caller builds over
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,79 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import (
-    GOLDEN,
-    at_every_byte,
     binary_array,
     binary_parts,
     bounded_slices,
-    list_array,
-    list_parts,
     look_up,
-    merged_spans,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
     run_heads,
     run_offsets,
-    window_hashes,
 )
 from levyline.llm.corpus import (
     DOCUMENT_KEY,
     PIECE_BYTES,
     id_and_text,
+    in_parts,
     parts_for,
     pieces,
     settle,
     text_bytes,
     text_hash,
 )
-from levyline.llm.texts import Texts, split_words
+from levyline.llm.minimizers import Seeding, Units
 from levyline.operators.relational import broadcast_if_small, join_summary, union_all
 
 BLOCK_BYTES = 16 << 20
 
-# A route with more distinct content than this is broken up by window, so none is unbounded.
+# A route with more distinct content than this is broken up, so that none is unbounded.
 ROUTE_BYTES = 1 << 20
 
 PASSAGE_SCHEMA = "route long, doc_id long, text_hash long, start long, end long, content binary"
 
 
-@dataclass(frozen=True)
-class Units:
-    """How texts become a sequence and its offsets, and how runs of that sequence are hashed."""
-
-    dtype: type
-    split: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
-    run_hashes: Callable[[np.ndarray, int], np.ndarray]
-
-    @property
-    def size(self) -> int:
-        return np.dtype(self.dtype).itemsize
-
-
-def _hashed_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    return words.hashes(), words.offsets
-
-
-def _byte_run_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    if width < 8:
-        return window_hashes(mix(data), width)
-    count = max(len(data) - width + 1, 0)
-    eights = at_every_byte(data, "<u8") * GOLDEN
-    eights ^= eights >> np.uint64(32)
-    hashes = eights[width - 8 : width - 8 + count].copy()
-    for skipped in range(0, width - 8, 8):
-        hashes *= GOLDEN
-        hashes += eights[skipped : skipped + count]
-    return hashes
-
-
-WORDS = Units(np.uint64, _hashed_words, window_hashes)
-BYTES = Units(np.uint8, binary_parts, _byte_run_hashes)
-
-
 @dataclass(frozen=True)
 class Passages:
     """`originals` holds each distinct passage of a route in its first document (`PASSAGE_SCHEMA`).
@@ -118,7 +72,7 @@ def shared_passages(
     """
     if window < 1:
         raise ValueError("A window holds at least one unit.")
-    seeding = _Seeding(units, window, width=max(3 * window // 5, 1))
+    seeding = Seeding(units, window, width=max(3 * window // 5, 1))
     passages = _sorted_out(_routed(documents, seeding))
     originals, copies = [], [passages.copies]
     for finer in (seeding, replace(seeding, width=window)):
@@ -135,102 +89,7 @@ def shared_passages(
     return Passages(union_all([*originals, passages.originals]), union_all(copies))
 
 
-def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every row's `doc_id` and `text`, with the `starts` and `ends` of its `spans` or nulls."""
-    gathered = spans.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("start", "end")).alias("all")
-    )
-    return (
-        id_and_text(documents, text_hash())
-        .join(gathered, DOCUMENT_KEY, "left")
-        .select(
-            "doc_id", "text", F.col("all.start").alias("starts"), F.col("all.end").alias("ends")
-        )
-    )
-
-
-def removal(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """For rows of `with_spans`: which of their units stay, and each row's maximal removed spans."""
-    starts, span_offsets = list_parts(batch["starts"])
-    ends, _ = list_parts(batch["ends"])
-    # One unused place between texts keeps the spans of neighbours from touching.
-    spaced = offsets + np.arange(len(offsets))
-    shift = spaced[owners_of(span_offsets)]
-    starts, ends = merged_spans(starts + shift, ends + shift)
-    row_offsets = np.searchsorted(starts, spaced)
-    row = owners_of(row_offsets)
-    stays = np.ones(offsets[-1], bool)
-    stays[ranges(starts - row, ends - starts)] = False
-    spans = pa.StructArray.from_arrays([starts - spaced[row], ends - spaced[row]], ["start", "end"])
-    return stays, list_array(spans, row_offsets)
-
-
-@dataclass(frozen=True)
-class _Stretches:
-    """Spans of a batch's sequence, each made of consecutive windows of one text with one seed."""
-
-    seeds: np.ndarray
-    text: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-    def __getitem__(self, chosen: np.ndarray) -> _Stretches:
-        return _Stretches(*(values[chosen] for values in vars(self).values()))
-
-    def joined(self) -> _Stretches:
-        """The same windows, with overlapping spans of one text and seed made one."""
-        ordered = self[np.lexsort((self.seeds, self.text))]
-        opens = run_heads(ordered.text, ordered.seeds)
-        opens[1:] |= ordered.starts[1:] >= ordered.ends[:-1]
-        return replace(ordered[opens], ends=ordered.ends[np.roll(opens, -1)])
-
-    def passages(self, rows: pa.RecordBatch, sequence: np.ndarray, origins: np.ndarray) -> pa.Table:
-        """The spans, routed by their seeds. `origins` are where the rows' documents would start."""
-        lengths = self.ends - self.starts
-        return pa.table(
-            {
-                "route": self.seeds,
-                "doc_id": rows["doc_id"].take(self.text),
-                "text_hash": rows["text_hash"].take(self.text),
-                "start": self.starts - origins[self.text],
-                "end": self.ends - origins[self.text],
-                "content": binary_array(
-                    sequence[ranges(self.starts, lengths)], offsets_of(lengths)
-                ),
-            }
-        )
-
-
-@dataclass(frozen=True)
-class _Seeding:
-    """The seed of a `window` is the smallest hash of any `width` consecutive units in it."""
-
-    units: Units
-    window: int
-    width: int
-
-    def stretches(self, sequence: np.ndarray, offsets: np.ndarray) -> _Stretches:
-        hashes = self.units.run_hashes(sequence, self.width) * GOLDEN
-        seeds = _sliding_minimum(hashes, self.window - self.width + 1)
-        opens = run_heads(seeds)
-        opens[offsets[offsets < len(seeds)]] = True
-        starts = np.flatnonzero(opens)
-        text = owners_of(np.searchsorted(starts, offsets))
-        ends = np.minimum(np.append(starts, len(seeds))[1:] - 1 + self.window, offsets[text + 1])
-        found = _Stretches(mix(seeds[starts]).view(np.int64), text, starts, ends)
-        return found[ends - starts >= self.window]
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _routed(documents: DataFrame, seeding: _Seeding) -> DataFrame:
+def _routed(documents: DataFrame, seeding: Seeding) -> DataFrame:
     """Blocks of documents send their seeds to buckets, learn which are shared, and cut passages.
 
     A block reports a seed for its first two documents only, so a seed that a third of all
@@ -240,8 +99,7 @@ def _routed(documents: DataFrame, seeding: _Seeding) -> DataFrame:
     """
     rows = id_and_text(documents, text_hash()).where("doc_id IS NOT NULL")
     n_blocks = parts_for(rows, text_bytes(rows), BLOCK_BYTES)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
-    blocks = blocks.repartitionById(n_blocks, "block")
+    blocks = in_parts(rows, F.xxhash64("doc_id"), n_blocks)
 
     def shortened(seeds: np.ndarray) -> np.ndarray:
         return ((seeds >> 33 & 0x7FFFFFFF) * n_blocks >> 31) << 32 | seeds & 0xFFFFFFFF
@@ -254,7 +112,7 @@ def _routed(documents: DataFrame, seeding: _Seeding) -> DataFrame:
             doc_ids.append(piece["doc_id"].to_numpy()[stretches.text])
         seeds, first, shared = _first_holders(np.concatenate(seeds), np.concatenate(doc_ids))
         seeds, first = np.repeat(seeds, 1 + shared), np.repeat(first, 1 + shared)
-        return _packed(seeds >> 32, block["block"][0].as_py(), seeds, first)
+        return _packed(seeds >> 32, block["part"][0].as_py(), seeds, first)
 
     def answer_blocks(bucket: pa.Table) -> pa.Table:
         block, seeds, doc_ids = _unpacked(bucket)
@@ -280,12 +138,9 @@ def _routed(documents: DataFrame, seeding: _Seeding) -> DataFrame:
         return pa.concat_tables(found)
 
     message = "to int, sender int, seeds binary, doc_ids binary"
-    reports = blocks.groupBy("block").applyInArrow(report_seeds, message)
-    answers = (
-        reports.repartitionById(n_blocks, "to").groupBy("to").applyInArrow(answer_blocks, message)
-    )
-    answers = answers.repartitionById(n_blocks, "to").groupBy("to")
-    return blocks.groupBy("block").cogroup(answers).applyInArrow(cut_passages, PASSAGE_SCHEMA)
+    reports = in_parts(blocks.applyInArrow(report_seeds, message), F.col("to"), n_blocks)
+    answers = in_parts(reports.applyInArrow(answer_blocks, message), F.col("to"), n_blocks)
+    return blocks.cogroup(answers).applyInArrow(cut_passages, PASSAGE_SCHEMA)
 
 
 def _first_holders(seeds: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -315,7 +170,7 @@ def _unpacked(messages: pa.Table) -> tuple[np.ndarray, ...]:
     return senders, seeds, binary_parts(messages["doc_ids"], np.int64)[0].copy()
 
 
-def _rerouted(passages: DataFrame, seeding: _Seeding) -> DataFrame:
+def _rerouted(passages: DataFrame, seeding: Seeding) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "content"):
             sequence, offsets = binary_parts(piece["content"], seeding.units.dtype)

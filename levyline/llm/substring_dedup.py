@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_parts, list_array, offsets_of, piece_sums
-from levyline.llm.corpus import map_texts, parts_for, pieces, settle
-from levyline.llm.passages import ROUTE_BYTES, WORDS, removal, shared_passages, with_spans
+from levyline.llm.corpus import in_parts, map_texts, parts_for, pieces, settle
+from levyline.llm.minimizers import WORDS
+from levyline.llm.passages import ROUTE_BYTES, shared_passages
+from levyline.llm.spans import SPAN_SCHEMA, removal, with_spans
 from levyline.llm.suffix_automaton import SuffixAutomaton
 from levyline.llm.texts import split_words
 
 # An automaton takes about 500 bytes per word in a task, and a tenth of that as a broadcast.
 SHARD_WORDS = 200_000
 
-SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
-
 
 def remove_repeated_words(
     documents: DataFrame,
@@ -73,13 +73,9 @@ def _matched_spans(passages: DataFrame, min_words: int, shard_words: int) -> Dat
     def build_and_stream(shard: pa.Table) -> pa.Table:
         return _stream(_automaton_of(shard), shard, min_words)
 
-    return (
-        passages.join(busiest, "route", "left_anti")
-        .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(build_and_stream, SPAN_SCHEMA)
-        .unionByName(_matched_by_broadcast(passages.join(busiest, "route", "left_semi"), min_words))
+    shards = in_parts(passages.join(busiest, "route", "left_anti"), F.xxhash64("route"), n_shards)
+    return shards.applyInArrow(build_and_stream, SPAN_SCHEMA).unionByName(
+        _matched_by_broadcast(passages.join(busiest, "route", "left_semi"), min_words)
     )
 
 
@@ -119,7 +115,6 @@ def _stream(
     offsets = offsets_of(np.array([len(own) for own in statistics]))
     matched = np.concatenate(statistics)
     last = np.flatnonzero((matched >= min_words) & (np.append(matched[1:], 0) <= matched))
-    last = np.union1d(last, (offsets[1:] - 1)[matched[offsets[1:] - 1] >= min_words])
     row = np.searchsorted(offsets, last, "right") - 1
     ends = passages["start"].to_numpy()[row] + last + 1 - offsets[row]
     return pa.table(

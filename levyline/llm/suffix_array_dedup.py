@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_array, binary_parts, offsets_of, piece_sums, run_offsets
-from levyline.llm.corpus import map_texts, parts_for, pieces, settle
-from levyline.llm.passages import BYTES, ROUTE_BYTES, removal, shared_passages, with_spans
+from levyline.llm.corpus import in_parts, map_texts, parts_for, pieces, settle
+from levyline.llm.minimizers import BYTES
+from levyline.llm.passages import ROUTE_BYTES, shared_passages
+from levyline.llm.spans import SPAN_SCHEMA, removal, with_spans
 from levyline.llm.suffix_arrays import SuffixArrayFamily
 
 SHARD_BYTES = 1 << 20
@@ -47,15 +49,8 @@ def remove_repeated_bytes(
         batches = pieces(shard.sort_by("doc_id").to_batches(), "content", batch_bytes)
         return pa.concat_tables(_matched_spans(family, batch) for batch in batches)
 
-    spans = settle(
-        passages.originals.withColumn(
-            "shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int")
-        )
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(index_shard, "doc_id long, text_hash long, start long, end long"),
-        "matched-bytes",
-    )
+    shards = in_parts(passages.originals, F.xxhash64("route"), n_shards)
+    spans = settle(shards.applyInArrow(index_shard, SPAN_SCHEMA), "matched-bytes")
     return map_texts(
         with_spans(documents, spans.unionByName(passages.copies)),
         _without_spans,

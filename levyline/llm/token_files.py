@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from levyline.llm import stream_vbyte
 from levyline.llm.arrays import binary_array, bounded_slices, list_array, offsets_of
-from levyline.llm.corpus import id_and_text, parts_for, pieces, settle, text_bytes, text_hash
+from levyline.llm.corpus import (
+    id_and_text,
+    parts_for,
+    pieces,
+    settle,
+    tasks_for,
+    text_bytes,
+    text_hash,
+)
 from levyline.llm.tokenizing import BulkTokenizer
 from levyline.sources.files import child, entries, locate
 
@@ -156,6 +164,7 @@ def _tokenised(
     keys = {f"key_{index}": key for index, key in enumerate(order_by)}
     rows = id_and_text(documents, text_hash(), *(key.alias(name) for name, key in keys.items()))
     order = [*keys, "doc_id", "text_hash"]
+    n_tasks = tasks_for(rows, parts_for(rows, text_bytes(rows), PART_BYTES))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, start = None, 0
@@ -168,7 +177,7 @@ def _tokenised(
                 start += len(ids)
 
     return (
-        rows.repartitionByRange(parts_for(rows, text_bytes(rows), PART_BYTES), *order)
+        rows.repartitionByRange(n_tasks, *order)
         .sortWithinPartitions(*order)
         .select(
             F.spark_partition_id().alias("part"), "doc_id", F.make_valid_utf8("text").alias("text")

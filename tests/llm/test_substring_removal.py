@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from levyline.llm import queries
 from levyline.llm.arrays import offsets_of
-from levyline.llm.passages import WORDS, shared_passages
+from levyline.llm.minimizers import WORDS
+from levyline.llm.passages import shared_passages
 from levyline.llm.substring_dedup import remove_repeated_words
 from levyline.llm.suffix_array_dedup import remove_repeated_bytes
 from levyline.llm.suffix_arrays import SuffixArrayFamily
