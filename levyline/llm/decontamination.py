@@ -14,7 +14,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import (
@@ -33,7 +33,7 @@ from levyline.llm.corpus import (
     text_hash,
 )
 from levyline.llm.texts import Texts, split_terms, windows
-from levyline.operators.relational import broadcast_if_small
+from levyline.operators.relational import broadcast_if_small, join_summary
 from levyline.sources.scratch import stash
 
 # The Bloom filter of the benchmark's seeds has this many 64-bit words, 8 MB, at any size of
@@ -41,6 +41,9 @@ from levyline.sources.scratch import stash
 FILTER_WORDS = 1 << 20
 FILTER_SHIFTS = (20, 26, 32, 38)
 
+# A seed that the benchmark has more often than this belongs to a template of its items.
+TEMPLATE_USES = 8
+
 Tile = tuple[int, int, int]
 
 
@@ -92,16 +95,17 @@ def leaked_items(
     )
     items = stash(items.withColumn("item", F.monotonically_increasing_id()), "items")
     seeds = stash(_item_seeds(items, min_match), "item-seeds")
+    seeds = stash(_telling_seeds(seeds, min_match, min_coverage), "telling-seeds")
     suspects = stash(_suspects(documents, _bloom_filter(seeds), min_match), "suspects")
 
-    # Each shared seed stands for `min_match` terms of the item. Tiles can cover no others.
-    terms = F.flatten(F.transform("places", lambda place: F.sequence(place, place + min_match - 1)))
+    # Tiles can cover no terms of an item but those of its shared and its assumed seeds.
+    at_most = (_terms_at("places", min_match) + F.col("assumed")) / F.col("n_terms")
     candidates = (
         suspects.select(*DOCUMENT_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(broadcast_if_small(seeds), "seed")
-        .groupBy("text_hash", F.col("doc_id").alias("candidate"), "item", "n_terms")
+        .groupBy("text_hash", F.col("doc_id").alias("candidate"), "item", "n_terms", "assumed")
         .agg(F.collect_set("place").alias("places"))
-        .where(F.size(F.array_distinct(terms)) / F.col("n_terms") >= min_coverage)
+        .where(at_most >= min_coverage)
         .select("candidate", F.col("text_hash").alias("candidate_hash"), "item")
     )
     is_candidate = F.col("doc_id").eqNullSafe(F.col("candidate")) & (
@@ -197,6 +201,33 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     return map_texts(items, compute, "seed long, item long, place long, n_terms long")
 
 
+def _telling_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Leave out an item's template seeds if they cannot reach the coverage by themselves.
+
+    They would pair every document that has the template with every item. No leak is lost, for it
+    must share another seed too, and the terms of the template are then `assumed` to be covered.
+    """
+    templates = seeds.groupBy("seed").count().where(F.col("count") > TEMPLATE_USES)
+    dispensable = (
+        join_summary(seeds, templates, ["seed"], "left_semi")
+        .groupBy("item", "n_terms")
+        .agg(F.collect_set("place").alias("places"))
+        .withColumn("assumed", _terms_at("places", min_match))
+        .where(F.col("assumed") / F.col("n_terms") < min_coverage)
+    )
+    return (
+        seeds.join(dispensable, ["item", "n_terms"], "left")
+        .where(F.isnull("places") | ~F.array_contains("places", F.col("place")))
+        .select(*seeds.columns, F.coalesce("assumed", F.lit(0)).alias("assumed"))
+    )
+
+
+def _terms_at(places: str, min_match: int) -> Column:
+    """How many terms the seeds that start at an array of places cover together."""
+    spans = F.transform(places, lambda place: F.sequence(place, place + min_match - 1))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     """A seed's lowest bits pick one word of the filter, and further bits set four bits in it."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in FILTER_SHIFTS)

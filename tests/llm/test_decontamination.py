@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from levyline.llm import queries
+from levyline.llm import decontamination, queries
 from levyline.llm.arrays import mix
 from levyline.llm.decontamination import drop_contaminated, find_contamination, greedy_tiles
 from tests.llm.corpora import documents, odd_rows, prose
@@ -67,6 +67,20 @@ def test_reordered_and_restyled_items_are_caught_and_lookalikes_are_not(spark):
     assert found[0].tiles == [(0, 80_000, 40)] and len(found[1].tiles) == 8
 
 
+def test_a_common_template_pairs_nothing_but_still_counts_towards_a_leak(spark, monkeypatch):
+    saved, stash = {}, decontamination.stash
+    monkeypatch.setattr(
+        decontamination, "stash", lambda rows, name: saved.setdefault(name, stash(rows, name))
+    )
+    template = prose(1, 12)
+    items = benchmark(spark, [(seed, f"{template} {prose(seed, 20)}") for seed in range(10, 60)])
+    texts = [f"{prose(seed, 30)} {template}" for seed in range(100, 200)]
+    texts[7] = f"{prose(33, 4)} {texts[7]}"
+    found = find_contamination(documents(spark, enumerate(texts)), items).where("contaminated")
+    assert values(found, "doc_id", "item_id", "coverage") == [(7, 33, 0.5)]
+    assert saved["suspects"].count() == 1
+
+
 def test_odd_rows_and_odd_items(spark):
     leaked = prose(901, 40)
     items = benchmark(
