@@ -26,6 +26,9 @@ from levyline.llm.arrays import (
 )
 from levyline.llm.texts import Texts, split_words
 
+# Hashing takes dozens of bytes per window, so even one huge text is worked through in steps.
+WINDOWS_AT_A_TIME = 1 << 15
+
 
 @dataclass(frozen=True)
 class Units:
@@ -107,14 +110,21 @@ class Seeding:
     width: int
 
     def stretches(self, sequence: np.ndarray, offsets: np.ndarray) -> Stretches:
-        hashes = self.units.run_hashes(sequence, self.width) * GOLDEN
-        seeds = _sliding_minimum(hashes, self.window - self.width + 1)
-        opens = run_heads(seeds)
-        opens[offsets[offsets < len(seeds)]] = True
+        n_windows = max(len(sequence) - self.window + 1, 0)
+        opens = np.zeros(n_windows, bool)
+        opens[offsets[offsets < n_windows]] = True
+        seeds = [np.zeros(0, np.uint64)]
+        for first in range(0, n_windows, WINDOWS_AT_A_TIME):
+            units = sequence[first : first + WINDOWS_AT_A_TIME + self.window - 1]
+            hashes = self.units.run_hashes(units, self.width) * GOLDEN
+            smallest = _sliding_minimum(hashes, self.window - self.width + 1)
+            opens_here = opens[first : first + WINDOWS_AT_A_TIME]
+            opens_here |= run_heads(smallest)
+            seeds.append(smallest[opens_here])
         starts = np.flatnonzero(opens)
         text = owners_of(np.searchsorted(starts, offsets))
-        ends = np.minimum(np.append(starts, len(seeds))[1:] - 1 + self.window, offsets[text + 1])
-        found = Stretches(mix(seeds[starts]).view(np.int64), text, starts, ends)
+        ends = np.minimum(np.append(starts, n_windows)[1:] - 1 + self.window, offsets[text + 1])
+        found = Stretches(mix(np.concatenate(seeds)).view(np.int64), text, starts, ends)
         return found[ends - starts >= self.window]
 
 
