@@ -69,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(command).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if "pace" in parameters:
-        arguments["pace"] = Pace(options.files_per_batch, options.interval)
+        arguments["pace"] = Pace(options.files_per_batch, options.interval, options.ids_per_block)
 
     spark = build_session(options.master, dict(options.conf))
     result = command(spark, **arguments)
@@ -107,6 +107,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         if name == "pace":
             parser.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
             parser.add_argument("--interval", help="keep polling this often, such as '1 minute'")
+            parser.add_argument("--ids-per-block", type=int, help="ids to a partition of a table")
         elif name not in ("spark", "data_dir", "output_dir"):
             required = parameter.default is inspect.Parameter.empty
             parser.add_argument(

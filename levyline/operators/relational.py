@@ -19,9 +19,13 @@ def is_small(rows: DataFrame) -> bool:
     This bounds the size of `rows` as long as no step multiplies them. A source of unknown
     size counts as large.
     """
+    return source_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
+def source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
-    return sum(int(str(size)) for size in sizes) <= BROADCAST_LIMIT_BYTES
+    return sum(int(str(size)) for size in sizes)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -8,19 +8,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levyline.sources.files import child, matches_anything
+from levyline.functions.money import quotient
+from levyline.sources.files import child, matches_anything, read_text, write_text
 from levyline.sources.tables import empty_table
 
 BLOCK = "block"
 
 # Neighbouring ids share a block. Numbering wraps around, which bounds the folders of a table.
-IDS_PER_BLOCK_BITS = 13
 MAX_BLOCKS = 1 << 16
+MIN_IDS_PER_BLOCK = 1 << 13
 
+BLOCK_SIZE_FILE = "_IDS_PER_BLOCK"
 
-def id_block(key: str) -> Column:
+
+def id_block(key: str, ids_per_block: int) -> Column:
     """The block of a row by its id. Ids rise with time, so recent rows lie in few blocks."""
-    return F.pmod(F.shiftright(key, IDS_PER_BLOCK_BITS), F.lit(MAX_BLOCKS)).cast("int")
+    return F.pmod(quotient(key, F.lit(ids_per_block)), F.lit(MAX_BLOCKS)).cast("int")
+
+
+def block_size(spark: SparkSession, folder: str) -> int:
+    """How many ids share a block in the tables of a folder."""
+    return int(read_text(spark, child(folder, BLOCK_SIZE_FILE)) or MIN_IDS_PER_BLOCK)
+
+
+def fix_block_size(spark: SparkSession, folder: str, ids_per_block: int) -> None:
+    """Set a folder's `block_size`, unless it has one: saved rows must stay where they are found."""
+    if not read_text(spark, child(folder, BLOCK_SIZE_FILE)):
+        write_text(spark, child(folder, BLOCK_SIZE_FILE), str(ids_per_block))
 
 
 def blocks_of(rows: DataFrame, block: Column) -> set[int]:

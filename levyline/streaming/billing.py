@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.functions import tax
@@ -24,8 +24,14 @@ from levyline.operators.merging import is_upsert, usable
 from levyline.operators.remittance import period_totals
 from levyline.schema import BILLING_FEED
 from levyline.sources.blocks import id_block
-from levyline.sources.tables import output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    cached,
+    read_stream,
+    run_stream,
+    stream_folder,
+)
 from levyline.streaming.sink import StreamTable, appending, combining, first_deliveries
 
 
@@ -41,10 +47,6 @@ def _per_hour(activity: DataFrame) -> DataFrame:
     )
 
 
-def _posting_month() -> Column:
-    return F.year("hour_start") * 100 + F.month("hour_start")
-
-
 def _with_changes(liability: DataFrame, changes: DataFrame) -> DataFrame:
     totals = liability.withColumnRenamed("live_lines", "line_count").unionByName(changes)
     return net_totals(totals).withColumnRenamed("line_count", "live_lines")
@@ -64,7 +66,7 @@ HOURLY_TOTALS = StreamTable(
     "state_code string, hour_start timestamp_ntz, upserts bigint, voids bigint, "
     "posted_sales decimal(18,2), posted_tax decimal(18,2)",
     combining(_per_hour),
-    _posting_month,
+    lambda _: F.year("hour_start") * 100 + F.month("hour_start"),
 )
 STANDING_EVENTS = StreamTable(
     "standing_events",
@@ -85,7 +87,7 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land each billing event exactly once, as accepted or quarantined. Returns every outcome."""
-    folder = output_folder(spark, data_dir, output_dir, "feed-ingest")
+    folder = stream_folder(spark, data_dir, output_dir, "feed-ingest", BILLING_FEED, pace)
     feed = read_stream(spark, data_dir, BILLING_FEED, pace)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +114,7 @@ def stream_collection_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise one alert for each new or corrected line that is taxed wrongly. None is retracted."""
-    folder = output_folder(spark, data_dir, output_dir, "collection-alerts")
+    folder = stream_folder(spark, data_dir, output_dir, "collection-alerts", BILLING_FEED, pace)
     ledger = Ledger.open(spark, data_dir)
     upserts = usable_events(read_stream(spark, data_dir, BILLING_FEED, pace)).where(is_upsert())
     lines = upserts.select(
@@ -142,7 +144,7 @@ def stream_hourly_tax_totals(
 
     The totals measure activity: a correction counts in full and a void subtracts nothing.
     """
-    folder = output_folder(spark, data_dir, output_dir, "hourly-totals")
+    folder = stream_folder(spark, data_dir, output_dir, "hourly-totals", BILLING_FEED, pace)
     events = usable_events(read_stream(spark, data_dir, BILLING_FEED, pace)).select(
         "event_id",
         "jurisdiction_id",
@@ -174,7 +176,7 @@ def stream_period_liability(
     Only a line's latest event stands. Each batch takes the standing events of the lines that it
     names out of the totals and puts the new standing ones in, so no other line is summed again.
     """
-    folder = output_folder(spark, data_dir, output_dir, "period-liability")
+    folder = stream_folder(spark, data_dir, output_dir, "period-liability", BILLING_FEED, pace)
     events = usable_events(read_stream(spark, data_dir, BILLING_FEED, pace)).select(
         "line_id",
         *EVENT_ORDER,

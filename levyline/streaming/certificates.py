@@ -14,8 +14,15 @@ from levyline.operators.merging import is_upsert
 from levyline.schema import CERTIFICATE_CHANGES, EXEMPTION_CERTIFICATES
 from levyline.sources.blocks import id_block
 from levyline.sources.files import child, read_text, write_text
-from levyline.sources.tables import COMPLETE, TaxTables, output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.sources.tables import COMPLETE, TaxTables
+from levyline.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    cached,
+    read_stream,
+    run_stream,
+    stream_folder,
+)
 from levyline.streaming.sink import StreamTable, combining
 
 LATEST_CHANGES = StreamTable(
@@ -49,7 +56,9 @@ def stream_certificate_register(
     Beside the certificates, each one's latest change is saved. A deletion stays there as a marker,
     so that an older upsert arriving late cannot bring the certificate back.
     """
-    folder = output_folder(spark, data_dir, output_dir, "certificate-register")
+    folder = stream_folder(
+        spark, data_dir, output_dir, "certificate-register", EXEMPTION_CERTIFICATES, pace
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

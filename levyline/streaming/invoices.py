@@ -18,10 +18,16 @@ from levyline.operators.coverage import HOLDER, uncovered
 from levyline.operators.ledger import Ledger, line_totals
 from levyline.operators.nexus import nexus_status
 from levyline.schema import INVOICE_LINES, INVOICES
-from levyline.sources.blocks import blocks_of, id_block, read_blocks, replace_blocks
+from levyline.sources.blocks import block_size, blocks_of, id_block, read_blocks, replace_blocks
 from levyline.sources.scratch import scratch_folder, scratch_scope, stash
-from levyline.sources.tables import output_folder
-from levyline.streaming.runtime import CATCH_UP, Pace, cached, read_stream, run_stream
+from levyline.streaming.runtime import (
+    CATCH_UP,
+    Pace,
+    cached,
+    read_stream,
+    run_stream,
+    stream_folder,
+)
 from levyline.streaming.sink import StreamTable, combining
 
 HEADER = ["invoice_no", "jurisdiction_id", "txn_date"]
@@ -84,7 +90,7 @@ def stream_exemption_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a list of who buys exempt without a valid certificate, so that one can be requested."""
-    folder = output_folder(spark, data_dir, output_dir, "exemption-alerts")
+    folder = stream_folder(spark, data_dir, output_dir, "exemption-alerts", INVOICES, pace)
     exempt = read_stream(spark, data_dir, INVOICES, pace).where(tax.sold_exempt())
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
@@ -114,10 +120,10 @@ def stream_nexus_monitor(
     worked out afresh from those after each batch. The invoices are laid out in blocks of ids at
     the start, and a batch looks its lines up in the blocks that they name.
     """
-    folder = output_folder(spark, data_dir, output_dir, "nexus-monitor")
+    folder = stream_folder(spark, data_dir, output_dir, "nexus-monitor", INVOICES, pace)
     ledger = Ledger.open(spark, data_dir)
     headers = ledger.with_state(ledger.invoices).select("transaction_id", "state_code", "txn_date")
-    block = id_block("transaction_id")
+    block = id_block("transaction_id", block_size(spark, folder))
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
         amounts = line_totals(batch).withColumnRenamed("invoice_amount", "sales")
@@ -141,7 +147,7 @@ def stream_invoice_assembly(
     A stream-to-stream join would hold every line in state and never report an invoice that lacks
     a half. Instead each batch adds what it knows of an invoice to that invoice's saved row.
     """
-    folder = output_folder(spark, data_dir, output_dir, "invoice-assembly")
+    folder = stream_folder(spark, data_dir, output_dir, "invoice-assembly", INVOICES, pace)
     headers = read_stream(spark, data_dir, INVOICES, pace).select("transaction_id", *HEADER)
     lines = read_stream(spark, data_dir, INVOICE_LINES, pace).select(
         "transaction_id",

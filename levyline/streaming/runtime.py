@@ -8,10 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from levyline.operators.relational import source_bytes
 from levyline.schema import Table
 from levyline.session import settings_applied
+from levyline.sources.blocks import MAX_BLOCKS, MIN_IDS_PER_BLOCK, fix_block_size
 from levyline.sources.files import child, is_folder
-from levyline.sources.tables import absent_columns, apply_defaults, read_table, table_path
+from levyline.sources.tables import (
+    absent_columns,
+    apply_defaults,
+    output_folder,
+    read_table,
+    table_path,
+)
 
 # Spark may turn adaptive execution off for a stream, but the joins in a batch need it for skew.
 BATCH_SETTINGS = {
@@ -19,6 +27,9 @@ BATCH_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A row takes about ten bytes of Parquet.
+IDS_PER_INPUT_BYTE = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,15 +37,30 @@ class Pace:
 
     Without an `interval`, such as "1 minute", it catches up with the files present and stops.
     With one, it keeps polling until it is stopped.
+
+    `ids_per_block` lays out the saved tables, and counts only at the first start. The default
+    grows with the input then present, and leaves room for about fifty times as many ids.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    ids_per_block: int | None = None
 
 
 CATCH_UP = Pace()
 
 
+def stream_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, table: Table, pace: Pace
+) -> str:
+    """The `output_folder` of a stream that follows `table`, with its size of blocks settled."""
+    folder = output_folder(spark, data_dir, output_dir, job)
+    present = source_bytes(read_table(spark, data_dir, table.name, table.struct))
+    roomy = max(present * IDS_PER_INPUT_BYTE // MAX_BLOCKS, MIN_IDS_PER_BLOCK)
+    fix_block_size(spark, folder, pace.ids_per_block or roomy)
+    return folder
+
+
 def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """The files of a table as a stream, under its declared schema. No file is too old to count."""
     path = table_path(folder, table.name)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from levyline.sources.blocks import blocks_of, empty_blocks, read_blocks, replace_blocks
+from levyline.sources.blocks import block_size, blocks_of, empty_blocks, read_blocks, replace_blocks
 from levyline.sources.files import child, matches_anything, read_text, write_text
 from levyline.sources.tables import empty_table, read_table, save_table, table_path
 
@@ -21,15 +21,15 @@ STAGING_FOLDER = "_staged"
 class StreamTable:
     """The table `<name>.parquet` of a stream's output folder, which always holds current rows.
 
-    `merge` takes saved rows and a batch's rows, and returns what replaces the saved ones. With
-    `block`, the table is partitioned by that expression, and a batch reads and rewrites only the
-    blocks that its rows name. Without, the table must be small, for it is rewritten whole.
+    `merge` takes saved rows and a batch's rows, and returns what replaces the saved ones. `block`
+    turns the folder's `block_size` into an expression to partition by, and a batch then reads and
+    rewrites only the blocks that its rows name. A small table without one is rewritten whole.
     """
 
     name: str
     schema: str
     merge: Merge
-    block: Callable[[], Column] | None = None
+    block: Callable[[int], Column] | None = None
 
     @property
     def struct(self) -> StructType:
@@ -43,7 +43,7 @@ class StreamTable:
 
     def near(self, rows: DataFrame, folder: str) -> DataFrame:
         """The saved rows that share a block with any of `rows`."""
-        return self._saved(rows.sparkSession, folder, self._blocks(rows))
+        return self._saved(rows.sparkSession, folder, self._blocks(rows, folder))
 
     def add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
         """Merge a batch's rows into the table.
@@ -55,14 +55,16 @@ class StreamTable:
         note = child(staging, f"{self.name}.batch")
         noted = [int(number) for number in (read_text(spark, note) or "").split()]
         if noted[:1] != [batch_id]:
-            noted = [batch_id, *self._blocks(rows)]
+            noted = [batch_id, *self._blocks(rows, folder)]
             merged = self.merge(self._saved(spark, folder, set(noted[1:])), rows)
             save_table(merged.to(self.struct), staging, self.name)
             write_text(spark, note, " ".join(map(str, noted)))
         self._publish(read_table(spark, staging, self.name, self.struct), set(noted[1:]), folder)
 
-    def _blocks(self, rows: DataFrame) -> set[int]:
-        return blocks_of(rows, self.block()) if self.block else set()
+    def _blocks(self, rows: DataFrame, folder: str) -> set[int]:
+        if self.block is None:
+            return set()
+        return blocks_of(rows, self.block(block_size(rows.sparkSession, folder)))
 
     def _saved(self, spark: SparkSession, folder: str, blocks: set[int]) -> DataFrame:
         if self.block is None:
@@ -77,8 +79,8 @@ class StreamTable:
         if not touched and not matches_anything(spark, child(path, "*=*")):
             # A table without rows still needs a file, for readers to learn its columns from.
             touched = {0}
-        replace_blocks(staged, path, self.block())
-        empty_blocks(spark, path, self.struct, touched - self._blocks(staged))
+        replace_blocks(staged, path, self.block(block_size(spark, folder)))
+        empty_blocks(spark, path, self.struct, touched - self._blocks(staged, folder))
 
 
 def combining(combine: Callable[[DataFrame], DataFrame]) -> Merge:

@@ -42,7 +42,6 @@ PUBLISHED = {
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_split_late_and_interrupted_input(spark, awkward_dir, tmp_path, out, monkeypatch, job):
-    monkeypatch.setattr(blocks, "IDS_PER_BLOCK_BITS", 5)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for path in Path(awkward_dir).iterdir():
@@ -60,7 +59,7 @@ def test_split_late_and_interrupted_input(spark, awkward_dir, tmp_path, out, mon
             os.utime(path, (written, written))
 
     deliver(0)
-    job(spark, str(inbox), out)
+    job(spark, str(inbox), out, Pace(ids_per_block=64))
 
     add = StreamTable.add
 
@@ -115,7 +114,7 @@ class TestStreamTable:
         combining(net_per_id),
         partial(blocks.id_block, "id"),
     )
-    block_size = 1 << blocks.IDS_PER_BLOCK_BITS
+    block_size = blocks.MIN_IDS_PER_BLOCK
 
     def rows(self, spark, *entries):
         return spark.sql(f"VALUES {', '.join(map(str, entries))}").toDF("id", "amount")
