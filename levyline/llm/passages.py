@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import (
@@ -54,11 +54,18 @@ class Passages:
     """`originals` holds each distinct passage of a route in its first document (`PASSAGE_SCHEMA`).
 
     `copies` holds the spans (`doc_id`, `text_hash`, `start`, `end`) at which later documents have
-    one of them whole. However many those are, an index sees the passage once.
+    one of them whole. However many those are, an index sees the passage once. `loads` has the
+    `load` of each `route`: the bytes of its originals.
     """
 
     originals: DataFrame
     copies: DataFrame
+    loads: DataFrame
+
+    def in_shards(self, shard_bytes: int) -> GroupedData:
+        """The originals, grouped into shards of whole routes and about `shard_bytes` each."""
+        n_shards = parts_for(self.loads, self.loads.agg(F.sum("load")).first()[0], shard_bytes)
+        return in_parts(self.originals, F.xxhash64("route"), n_shards)
 
 
 def shared_passages(
@@ -74,19 +81,19 @@ def shared_passages(
         raise ValueError("A window holds at least one unit.")
     seeding = Seeding(units, window, width=max(3 * window // 5, 1))
     passages = _sorted_out(_routed(documents, seeding))
-    originals, copies = [], [passages.copies]
+    done = []
     for finer in (seeding, replace(seeding, width=window)):
-        loads = passages.originals.groupBy("route").agg(
-            F.sum(F.octet_length("content")).alias("load")
-        )
-        crowded = broadcast_if_small(settle(loads.where(F.col("load") > route_bytes), "crowded"))
+        crowded = passages.loads.where(F.col("load") > route_bytes)
         if crowded.isEmpty():
             break
-        originals.append(passages.originals.join(crowded, "route", "left_anti"))
+        crowded = broadcast_if_small(settle(crowded, "crowded-routes"))
+        staying = passages.originals.join(crowded, "route", "left_anti")
+        loads = passages.loads.where(F.col("load") <= route_bytes)
+        done.append(Passages(staying, passages.copies, loads))
         moving = passages.originals.join(crowded, "route", "left_semi")
         passages = _sorted_out(_rerouted(moving, finer))
-        copies.append(passages.copies)
-    return Passages(union_all([*originals, passages.originals]), union_all(copies))
+    tables = zip(*(vars(part).values() for part in [*done, passages]))
+    return Passages(*map(union_all, tables))
 
 
 def _routed(documents: DataFrame, seeding: Seeding) -> DataFrame:
@@ -214,4 +221,6 @@ def _sorted_out(passages: DataFrame) -> Passages:
         "marked-passages",
     )
     copies = decided.unionByName(passages).where(~has_content)
-    return Passages(decided.where(has_content), copies.select(*DOCUMENT_KEY, "start", "end"))
+    originals = decided.where(has_content)
+    loads = originals.groupBy("route").agg(F.sum(F.octet_length("content")).alias("load"))
+    return Passages(originals, copies.select(*DOCUMENT_KEY, "start", "end"), settle(loads, "loads"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_parts, list_array, offsets_of, piece_sums
-from levyline.llm.corpus import in_parts, map_texts, parts_for, pieces, settle
+from levyline.llm.corpus import map_texts, pieces, settle
 from levyline.llm.minimizers import WORDS
-from levyline.llm.passages import ROUTE_BYTES, shared_passages
+from levyline.llm.passages import ROUTE_BYTES, Passages, shared_passages
 from levyline.llm.spans import SPAN_SCHEMA, removal, with_spans
 from levyline.llm.suffix_automaton import SuffixAutomaton
 from levyline.llm.texts import split_words
@@ -48,7 +49,7 @@ def remove_repeated_words(
     with a null id neither loses words nor causes a loss.
     """
     passages = shared_passages(documents, WORDS, min_words, route_bytes)
-    spans = settle(_matched_spans(passages.originals, min_words, shard_words), "matched-words")
+    spans = settle(_matched_spans(passages, min_words, shard_words), "matched-words")
     return map_texts(
         with_spans(documents, spans.unionByName(passages.copies)),
         _without_spans,
@@ -57,25 +58,26 @@ def remove_repeated_words(
     )
 
 
-def _matched_spans(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    words = F.sum(F.octet_length("content") / WORDS.size).cast("long").alias("words")
-    routes = settle(passages.groupBy("route").agg(words), "route-sizes")
-    order = [F.desc("words"), F.asc("route")]
+def _matched_spans(passages: Passages, min_words: int, shard_words: int) -> DataFrame:
+    shard_bytes, order = shard_words * WORDS.size, [F.desc("load"), F.asc("route")]
     # Every route has a window's worth of words, so no more than this many fit into one shard.
-    busiest = F.broadcast(
-        routes.orderBy(*order)
+    busiest = (
+        passages.loads.orderBy(*order)
         .limit(shard_words // min_words)
-        .select("route", F.sum("words").over(Window.orderBy(*order)).alias("total"))
-        .where(F.col("total") <= shard_words)
+        .withColumn("total", F.sum("load").over(Window.orderBy(*order)))
+        .where(F.col("total") <= shard_bytes)
     )
-    n_shards = parts_for(routes, routes.agg(F.sum("words")).first()[0], shard_words)
+    routes = ", ".join(f"{row.route}L" for row in busiest.collect())
+    is_busy = F.expr(f"route IN ({routes})") if routes else F.lit(False)
 
     def build_and_stream(shard: pa.Table) -> pa.Table:
         return _stream(_automaton_of(shard), shard, min_words)
 
-    shards = in_parts(passages.join(busiest, "route", "left_anti"), F.xxhash64("route"), n_shards)
-    return shards.applyInArrow(build_and_stream, SPAN_SCHEMA).unionByName(
-        _matched_by_broadcast(passages.join(busiest, "route", "left_semi"), min_words)
+    return (
+        replace(passages, originals=passages.originals.where(~is_busy))
+        .in_shards(shard_bytes)
+        .applyInArrow(build_and_stream, SPAN_SCHEMA)
+        .unionByName(_matched_by_broadcast(passages.originals.where(is_busy), min_words))
     )
 
 

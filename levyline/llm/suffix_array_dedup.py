@@ -11,10 +11,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_array, binary_parts, offsets_of, piece_sums, run_offsets
-from levyline.llm.corpus import in_parts, map_texts, parts_for, pieces, settle
+from levyline.llm.corpus import map_texts, pieces, settle
 from levyline.llm.minimizers import BYTES
 from levyline.llm.passages import ROUTE_BYTES, shared_passages
 from levyline.llm.spans import SPAN_SCHEMA, removal, with_spans
@@ -41,15 +40,13 @@ def remove_repeated_bytes(
     causes a loss.
     """
     passages = shared_passages(documents, BYTES, min_bytes, route_bytes)
-    total = passages.originals.agg(F.sum(F.octet_length("content"))).first()[0]
-    n_shards = parts_for(documents, total, shard_bytes)
 
     def index_shard(shard: pa.Table) -> pa.Table:
         family = SuffixArrayFamily(min_bytes, capacity=shard["content"].nbytes)
         batches = pieces(shard.sort_by("doc_id").to_batches(), "content", batch_bytes)
         return pa.concat_tables(_matched_spans(family, batch) for batch in batches)
 
-    shards = in_parts(passages.originals, F.xxhash64("route"), n_shards)
+    shards = passages.in_shards(shard_bytes)
     spans = settle(shards.applyInArrow(index_shard, SPAN_SCHEMA), "matched-bytes")
     return map_texts(
         with_spans(documents, spans.unionByName(passages.copies)),
