@@ -25,6 +25,12 @@ TASKS_PER_CORE = 16
 # What tells rows apart when one id has come with different texts.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, and its default size is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     """Only `doc_id`, `text` and the given expressions, whatever else the input holds."""
@@ -101,6 +107,5 @@ def map_texts(
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """`stash` the rows and free the shuffle files behind them, which no later step can need."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings_applied(rows.sparkSession, cleanup):
+    with settings_applied(rows.sparkSession, SETTLING):
         return stash(rows, purpose)

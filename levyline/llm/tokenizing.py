@@ -48,17 +48,20 @@ class BulkTokenizer:
 
     def encode(self, batches: Sequence[Texts]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch, its ids laid end to end and the offsets of its texts among them."""
-        if not batches:
-            return
         cut = [self._cut(texts) for texts in batches]
-        numbered = pc.dictionary_encode(pa.chunked_array([pieces for pieces, _ in cut]))
-        numbered = numbered.combine_chunks()
-        ids, offsets = self._encode_distinct(numbered.dictionary.cast(pa.string()))
-        lengths = np.diff(offsets)
-        numbers = numbered.indices.to_numpy()
-        for pieces, first_piece in cut:
-            own, numbers = numbers[: len(pieces)], numbers[len(pieces) :]
-            yield ids[ranges(offsets[own], lengths[own])], offsets_of(lengths[own])[first_piece]
+        # The system's allocator gives the large hash table back as soon as it is done with.
+        numbered = pc.dictionary_encode(
+            pa.chunked_array([pa.array([b""]), *(pieces for pieces, _ in cut)]),
+            memory_pool=pa.system_memory_pool(),
+        )
+        first_pieces = [first_piece for _, first_piece in cut]
+        del cut
+        ids, offsets = self._encode_distinct(numbered.chunk(0).dictionary.cast(pa.string()))
+        lengths, numbered = np.diff(offsets), numbered[1:]
+        for first_piece in first_pieces:
+            own = numbered[: first_piece[-1]].combine_chunks().indices.to_numpy()
+            numbered, own_lengths = numbered[first_piece[-1] :], lengths[own]
+            yield ids[ranges(offsets[own], own_lengths)], offsets_of(own_lengths)[first_piece]
 
     def _cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         data, offsets = binary_parts(texts)
