@@ -2,10 +2,8 @@
 
 1. Texts with equal shingle sets collapse into one, so copies cost nothing further.
 2. The `lsh_forest` says which sets are worth comparing.
-3. Sets that lie close together in the forest share a cell of bounded size. Two cells that meet
-   in a probed node make a tile, and a task counts the overlaps within a tile exactly.
-4. A tile reports link counts and a spanning forest, never its pairs. Connected components of
-   those forests are the classes.
+3. The `Verifier` compares them exactly. It reports link counts and a spanning forest, never pairs.
+4. The connected components of that forest are the classes.
 """
 
 from __future__ import annotations
@@ -21,19 +19,15 @@ from levyline.llm.corpus import (
     id_and_text,
     map_texts,
     on_all_cores,
-    parts_for,
     settle,
     text_hash,
 )
-from levyline.llm.lsh_forest import Forest, matched_leaves, visited_nodes
+from levyline.llm.lsh_forest import Forest
 from levyline.llm.shingles import ShingleSets
+from levyline.llm.verification import CELL_DOCUMENTS, Verifier
 from levyline.operators.components import connected_components
 from levyline.operators.relational import broadcast_if_small, join_summary
 
-# A cell holds about this many documents, or fewer if they have more shingles than that.
-CELL_DOCUMENTS = 512
-CELL_SHINGLES = 500_000
-
 DIGEST = ["digest_high", "digest_low"]
 
 
@@ -53,7 +47,7 @@ def jaccard_classes(
     words links to nothing, and nor does a row with a null id, whose class is null. A repeated
     row is linked to its repeats.
     """
-    classes = _classes(documents, threshold, shingle_words, forest, cell_documents)
+    classes = _classes(documents, Verifier(threshold, shingle_words, forest, cell_documents))
     return classes.drop("text_hash")
 
 
@@ -62,9 +56,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the `jaccard_classes`, one row with the smallest id, with all its columns.
 
-    Rows with a null id all stay.
+    If that id has come with different texts, one row of each stays. Rows with a null id all stay.
     """
-    classes = _classes(documents, threshold, shingle_words, forest, CELL_DOCUMENTS)
+    classes = _classes(documents, Verifier(threshold, shingle_words, forest))
     decided = settle(
         classes.where(F.col("n_links") > 0)
         .groupBy(*DOCUMENT_KEY, (F.col("doc_id") == F.col("class_id")).alias("leads"))
@@ -84,12 +78,10 @@ def drop_near_duplicates(
     return single.select("row").unionByName(repeated_leaders.select("row")).select("row.*")
 
 
-def _classes(
-    documents: DataFrame, threshold: float, width: int, forest: Forest, cell_documents: int
-) -> DataFrame:
-    forest.sure_depth(threshold)
+def _classes(documents: DataFrame, verifier: Verifier) -> DataFrame:
     rows = id_and_text(documents, text_hash())
-    sketches = settle(_sketches(on_all_cores(rows), width, forest), "sketches")
+    sketches = _sketches(on_all_cores(rows), verifier.shingle_words, verifier.forest)
+    sketches = settle(sketches, "sketches")
     comparable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sets = settle(
         sketches.where(comparable)
@@ -102,7 +94,7 @@ def _classes(
         .withColumn("id", F.monotonically_increasing_id()),
         "shingle-sets",
     )
-    links = settle(_verified(rows, sets, threshold, width, forest, cell_documents), "links")
+    links = settle(verifier.links(rows, sets), "links")
 
     components = connected_components(
         links.where("id <> root").select(F.col("id").alias("source"), F.col("root").alias("target"))
@@ -142,92 +134,3 @@ def _sketches(rows: DataFrame, width: int, forest: Forest) -> DataFrame:
     schema = """doc_id long, text_hash long, digest_high long, digest_low long, size long,
         signature binary"""
     return map_texts(rows, compute, schema)
-
-
-def _cells(sets: DataFrame, forest: Forest, cell_documents: int) -> DataFrame:
-    """The sets that have company in the forest, with their `leaves` and `cell`."""
-    members = settle(
-        matched_leaves(sets, forest).join(sets.drop("signature", *DIGEST), "id"), "leaves"
-    )
-    load = F.greatest(F.count("*") / cell_documents, F.sum("size") / CELL_SHINGLES)
-    large = members.groupBy("home").agg(F.ceil(load).alias("n_cells")).where("n_cells > 1")
-    part = F.coalesce(F.pmod(F.xxhash64(*DOCUMENT_KEY), "n_cells"), F.lit(0).cast("long"))
-    return join_summary(members, large, ["home"], "left").withColumn(
-        "cell", F.xxhash64("home", part)
-    )
-
-
-def _tiles(cells: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The pairs of cells (`low`, `high`) in which one probes a node that the other lies under."""
-    nodes = (
-        visited_nodes(cells.select("cell", "leaves"), forest, threshold)
-        .groupBy("node", "cell")
-        .agg(F.bool_or("probed").alias("probed"), F.count("*").alias("n_leaves"))
-    )
-    nodes = settle(nodes, "forest-nodes")
-    probes = nodes.where("probed").select("node", F.col("cell").alias("prober"))
-    return (
-        probes.join(nodes, "node")
-        .where((F.col("prober") != F.col("cell")) | (F.col("n_leaves") > 1))
-        .select(F.least("prober", "cell").alias("low"), F.greatest("prober", "cell").alias("high"))
-        .distinct()
-    )
-
-
-def _verified(
-    rows: DataFrame,
-    sets: DataFrame,
-    threshold: float,
-    width: int,
-    forest: Forest,
-    cell_documents: int,
-) -> DataFrame:
-    """Per tile and linked set: its `links` there, in rows, and a `root` it is chained to."""
-    cells = settle(_cells(sets, forest, cell_documents), "cells")
-    sides = _tiles(cells, forest, threshold).withColumn(
-        "cell", F.explode(F.array_distinct(F.array("low", "high")))
-    )
-    seats = settle(
-        sides.join(cells.select("cell", "id", "copies", "size", *DOCUMENT_KEY), "cell"), "seats"
-    )
-    n_parts = parts_for(seats, seats.agg(F.sum("size")).first()[0], 2 * CELL_SHINGLES)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold, width)
-
-    return (
-        rows.join(broadcast_if_small(seats), DOCUMENT_KEY)
-        .repartition(n_parts, "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(verify, "id long, doc_id long, links long, root long")
-    )
-
-
-def _links_in_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
-    ids, once = np.unique(tile["id"].to_numpy(), return_index=True)
-    tile = tile.take(once)
-    cell, copies = tile["cell"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(cell == tile[side][0].as_py()) for side in ("low", "high"))
-
-    sets = ShingleSets.of(tile["text"], width)
-    common = sets.overlaps(left, right)
-    linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(left, right)] = (
-        common / (sets.sizes[left, None] + sets.sizes[right] - common) >= threshold
-    )
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-
-    links = linked @ copies
-    found = {"id": ids, "doc_id": tile["doc_id"], "links": links, "root": ids[_roots(linked)]}
-    return pa.table(found).filter(links > 0)
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node of its component."""
-    roots = np.arange(len(linked))
-    while True:
-        lower = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if (lower == roots).all():
-            return roots
-        roots = lower[lower]

@@ -67,6 +67,14 @@ class ShingleSets:
             )
         return np.ascontiguousarray(mix(smallest.T), np.uint16)
 
+    def closeness_to_centre(self) -> tuple[int, np.ndarray]:
+        """A digest of the shingles that most texts have, and each text's similarity to those."""
+        distinct, which, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        central = 2 * holders > len(self.sizes)
+        common = piece_sums(central[which], self.offsets)
+        digest = distinct[central].sum(keepdims=True).view(np.int64).item()
+        return digest, common / np.maximum(self.sizes + central.sum() - common, 1)
+
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The number of common shingles of each `left` text with each `right` one."""
         order = np.argsort(self.hashes)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from levyline.llm import queries
+from levyline.llm import queries, verification
 from levyline.llm.lsh_forest import Forest, visited_nodes
 from levyline.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from levyline.llm.shingles import ShingleSets
@@ -57,6 +57,18 @@ def test_classes_and_links_are_those_of_all_pairs(spark, sizes):
     )
 
 
+def test_a_flood_of_close_copies_is_counted_without_comparing_its_cells(spark, monkeypatch):
+    saved, settle = {}, verification.settle
+    monkeypatch.setattr(
+        verification, "settle", lambda rows, name: saved.setdefault(name, settle(rows, name))
+    )
+    base = prose(1, 250)
+    rows = list(enumerate([*(edited(base, seed, 2) for seed in range(600)), edited(base, 0, 5)]))
+    classes = jaccard_classes(documents(spark, rows), cell_documents=50, forest=Forest(crowd=20))
+    assert bag(classes) == brute_force(rows)
+    assert saved["seats"].count() < 2 * len(rows)
+
+
 def test_the_query_matches_all_pairs_of_the_sample_documents(spark, sample_dir):
     rows = (
         queries.table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text").collect()
