@@ -144,3 +144,12 @@ def binary_parts(
     offsets = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def reuse_freed_memory() -> None:
+    """Keep a loop over megabyte-sized arrays from fetching fresh pages in every step.
+
+    The C library gives freed memory back to the system at once, unless it has seen a larger block
+    freed before. This one is never touched, so it costs nothing.
+    """
+    np.empty(24 << 20, np.uint8)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.arrays import binary_array, binary_parts, piece_sums
+from levyline.llm.arrays import binary_array, binary_parts, piece_sums, reuse_freed_memory
 from levyline.llm.corpus import id_and_text, map_texts, on_all_cores, pieces
 from levyline.llm.learning import Adam
 from levyline.llm.lexicon import Lexicon, build_lexicon
@@ -79,6 +79,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     )
 
     def score(batch: pa.RecordBatch) -> dict:
+        reuse_freed_memory()
         lexicon, weights = shared.value
         network = WindowNetwork(shape, weights)
         tokens, scores, offsets = Lexicon(**lexicon).encode(batch["text"])
@@ -106,6 +107,7 @@ def _trained_on(
     cuts = np.append(np.arange(0, len(network.weights), SLICE_WEIGHTS), len(network.weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         copy, random = WindowNetwork(shape, start.value.copy()), np.random.default_rng(seed)
         optimiser, seen = Adam([copy.weights]), 0
         for piece in pieces(batches, limit=SHUFFLE_BYTES):

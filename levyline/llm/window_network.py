@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from math import prod
 
 import numpy as np
@@ -18,6 +19,11 @@ from levyline.llm.arrays import offsets_of, owners_of, run_offsets
 # Logits are cut off here, which keeps exp() finite without a search for each row's maximum.
 MAX_LOGIT = 40.0
 
+# The layers of this many rows fit into the cache of one core.
+CHUNK_ROWS = 512
+
+ClassSlices = list[tuple[int, slice]]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -39,9 +45,7 @@ class Shape:
             (2 * self.reach * self.embedding, self.hidden),
             (self.hidden,),
             (self.hidden, self.classes),
-            (self.classes,),
             (self.classes, self.hidden, self.classes),
-            (self.classes, self.classes),
         ]
 
     def contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -54,7 +58,10 @@ class Shape:
 
 
 class WindowNetwork:
-    """Named views of one flat float32 vector of `weights`."""
+    """Named views of one flat float32 vector of `weights`.
+
+    The last hidden unit is always 1, so its weights are the biases of both softmax steps.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None) -> None:
         cuts = offsets_of(np.array([prod(part) for part in shape.layout]))
@@ -66,9 +73,7 @@ class WindowNetwork:
             self.to_hidden,
             self.hidden_bias,
             self.to_class,
-            self.class_bias,
             self.to_member,
-            self.member_bias,
         ) = (part.reshape(size) for part, size in zip(parts, shape.layout))
 
     @classmethod
@@ -80,62 +85,71 @@ class WindowNetwork:
             0, len(network.to_hidden) ** -0.5, network.to_hidden.shape
         )
         counts = token_counts.reshape(shape.classes, shape.classes) + 0.1
-        network.class_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
-        network.member_bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        network.to_class[-1] = np.log(counts.sum(axis=1) / counts.sum())
+        network.to_member[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
     def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """log P(token | context), for each row."""
-        order = self._by_class(tokens)
-        _, _, *odds = self._forward(contexts[order], tokens[order])
-        result, rows = np.zeros(len(tokens)), np.arange(len(tokens))
-        for step, chosen in zip(odds, np.divmod(tokens[order], self.shape.classes)):
-            result[order] += np.log(step[rows, chosen] / _row_sums(step))
+        result = np.zeros(len(tokens))
+        for rows, slices in self._chunks(tokens):
+            _, _, *odds = self._forward(contexts.take(rows, axis=0), slices)
+            for step, chosen in zip(odds, np.divmod(tokens[rows], self.shape.classes)):
+                result[rows] += np.log(step[np.arange(len(rows)), chosen] / _row_sums(step))
         return result
 
     def gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the mean of -log P(token | context), laid out like `weights`."""
-        order = self._by_class(tokens)
-        contexts, tokens = contexts[order], tokens[order]
-        inputs, hidden, class_errors, member_errors = self._forward(contexts, tokens)
-        for errors, chosen in zip(
-            (class_errors, member_errors), np.divmod(tokens, self.shape.classes)
-        ):
-            errors /= _row_sums(errors)[:, None]
+        slope = WindowNetwork(self.shape)
+        for rows, slices in self._chunks(tokens):
+            self._add_slope(slope, contexts.take(rows, axis=0), tokens[rows], slices)
+        slope.weights /= len(tokens)
+        return slope.weights
+
+    def _add_slope(
+        self, slope: WindowNetwork, contexts: np.ndarray, tokens: np.ndarray, slices: ClassSlices
+    ) -> None:
+        inputs, hidden, class_errors, member_errors = self._forward(contexts, slices)
+        steps = np.divmod(tokens, self.shape.classes)
+        for errors, chosen in zip((class_errors, member_errors), steps):
+            errors *= 1 / _row_sums(errors)[:, None]
             errors[np.arange(len(tokens)), chosen] -= 1
 
-        slope = WindowNetwork(self.shape)
-        slope.to_class[:], slope.class_bias[:] = hidden.T @ class_errors, _row_sums(class_errors.T)
-        back = class_errors @ self.to_class.T
-        for group, rows in self._class_slices(tokens):
-            slope.to_member[group] = hidden[rows].T @ member_errors[rows]
-            slope.member_bias[group] = member_errors[rows].sum(axis=0)
-            back[rows] += member_errors[rows] @ self.to_member[group].T
+        back = np.empty_like(hidden)
+        for group, rows in slices:
+            slope.to_member[group] += np.dot(hidden[rows].T, member_errors[rows])
+            np.dot(member_errors[rows], self.to_member[group].T, out=back[rows])
+        slope.to_class += hidden.T @ class_errors
+        back += class_errors @ self.to_class.T
         back *= hidden > 0
-        slope.to_hidden[:], slope.hidden_bias[:] = inputs.T @ back, _row_sums(back.T)
-
-        neighbours = contexts.T.astype(np.intp, order="C").ravel()
-        pulls = (self.to_hidden @ back.T).reshape(-1, self.shape.embedding, len(tokens))
-        for dimension, column in enumerate(slope.embeddings.T):
-            column[:] = np.bincount(neighbours, pulls[:, dimension].ravel(), len(column))
-        return slope.weights / len(tokens)
-
-    def _by_class(self, tokens: np.ndarray) -> np.ndarray:
-        return np.argsort((tokens // self.shape.classes).astype(np.uint16), kind="stable")
-
-    def _class_slices(self, tokens: np.ndarray) -> Iterator[tuple[int, slice]]:
-        classes = tokens // self.shape.classes
-        offsets = run_offsets(classes).tolist()
-        return ((classes[start], slice(start, end)) for start, end in zip(offsets, offsets[1:]))
-
-    def _forward(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        back[:, -1] = 0
+        slope.to_hidden += inputs.T @ back
+        slope.hidden_bias += _row_sums(back.T)
+
+        cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
+        np.add.at(slope.embeddings.reshape(-1), cells.ravel(), (back @ self.to_hidden.T).ravel())
+
+    def _chunks(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ClassSlices]]:
+        """The rows in order of class, a few at a time, and where each class lies among those."""
+        classes = (tokens // self.shape.classes).astype(np.uint16)
+        order = np.argsort(classes, kind="stable")
+        for start in range(0, len(order), CHUNK_ROWS):
+            rows = order[start : start + CHUNK_ROWS]
+            cuts = run_offsets(classes[rows])
+            groups = classes[rows[cuts[:-1]]].tolist()
+            yield rows, list(zip(groups, starmap(slice, pairwise(cuts.tolist()))))
+
+    def _forward(self, contexts: np.ndarray, slices: ClassSlices) -> tuple[np.ndarray, ...]:
         """For rows sorted by class: inputs, hidden layer, and the odds of classes and members."""
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(tokens), len(self.to_hidden))
-        hidden = np.maximum(inputs @ self.to_hidden + self.hidden_bias, 0)
-        classes = hidden @ self.to_class + self.class_bias
-        members = self.member_bias.take(tokens // self.shape.classes, axis=0)
-        for group, rows in self._class_slices(tokens):
-            members[rows] += hidden[rows] @ self.to_member[group]
+        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), len(self.to_hidden))
+        hidden = inputs @ self.to_hidden
+        hidden += self.hidden_bias
+        hidden.clip(0, np.inf, out=hidden)
+        hidden[:, -1] = 1
+        classes = hidden @ self.to_class
+        members = np.empty_like(classes)
+        for group, rows in slices:
+            np.dot(hidden[rows], self.to_member[group], out=members[rows])
         for logits in (classes, members):
             np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
         return inputs, hidden, classes, members
