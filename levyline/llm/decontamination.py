@@ -59,6 +59,7 @@ def find_contamination(
     `length`, in terms from 0) describe the best covered one, the lowest id among equals, and are
     null for a clean document. A null text, or one shorter than `min_match`, matches nothing.
     Items with the same text count as one, under their lowest id.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     leaks = leaked_items(documents, benchmark, min_match, min_coverage)
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))

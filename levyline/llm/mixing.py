@@ -55,6 +55,7 @@ def schedule_mix(
     Null is a source like any other. A source without a positive weight is not selected, and its
     other columns are null. Repeated rows and null ids each get a position of their own. The
     order depends on ids and `seed`, and never on texts or on how the input is partitioned.
+    Equal deadlines go by source name. Other columns are ignored, and an empty table gives no rows.
     """
     rows = documents.select("doc_id", "source")
     return _scheduled(rows, weights, block_size, period, seed).select("row.*", *SCHEDULE_COLUMNS)

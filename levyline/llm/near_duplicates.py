@@ -46,6 +46,7 @@ def jaccard_classes(
     A shorter text is one shingle, so it links to its copies only. A null text or one without
     words links to nothing, and nor does a row with a null id, whose class is null. A repeated
     row is linked to its repeats.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(documents, Verifier(threshold, shingle_words, forest, cell_documents))
     return classes.drop("text_hash")

@@ -72,6 +72,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     The likelihood is in nats and never above 0. The perplexity is per word, so it compares
     documents of different lengths: low means predictable. A null or empty text has no tokens,
     likelihood 0 and a null perplexity.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shape = model.network.shape
     shared = documents.sparkSession.sparkContext.broadcast(

@@ -72,6 +72,7 @@ def judge_quality(
     `false_rejection_bound`. A document that fails the base rules, as null and empty texts do,
     is never kept. A ratio equal to its cutoff passes. Null is a stratum like any other, and a
     stratum with too few labels for a guarantee gets the base rules only.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     signals = stash(quality_signals(documents, F.col(stratum)), "quality-signals")
     chosen = stash(calibrate(signals, labels, rules, max_false_rejection, confidence), "cutoffs")

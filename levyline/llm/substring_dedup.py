@@ -47,6 +47,7 @@ def remove_repeated_words(
     Runs are judged on the input, so the first holder keeps them, and repeats inside one document
     stay. A null text is empty. Rows with the same id do not count against each other, and a row
     with a null id neither loses words nor causes a loss.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     passages = shared_passages(documents, WORDS, min_words, route_bytes)
     spans = settle(_matched_spans(passages, min_words, shard_words), "matched-words")

@@ -106,6 +106,7 @@ def write_token_files(
     alone. A shard holds up to `shard_bytes` of text, or one longer document. Tokens of equal
     frequency rank by id. The folder must be on a file system that both Spark and pyarrow reach.
     Returns the shards: `file`, `start`, `n_documents`, `n_tokens` and `n_bytes`.
+    Other columns are ignored, and an empty table gives a finished folder without shards.
     """
     spark = documents.sparkSession
     if entries(spark, output_dir):

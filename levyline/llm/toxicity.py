@@ -75,6 +75,7 @@ def score_toxicity(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
     """One row per input row: `doc_id`, a `score` from 0 to 1, and `predicted`, 1 from one half on.
 
     The score depends on the text alone. Null texts and texts without words all get the same one.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     score = _score(documents.sparkSession, model)
     return (

@@ -105,6 +105,7 @@ def judge_urls(
     `strict_hits`, `soft_hits` and `soft_weight` report the distinct terms found anywhere in the
     percent-decoded URL, in any case. A term counts only with no letter next to it, so "essex"
     holds no "sex", unless the whole run of letters is made of terms, as in "freepokerbonus".
+    Long URLs are read whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), CAPITALS, CAPITALS.lower())
