@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. Its
 result is written as Parquet and read again as the next stage's `docs`. All stages but the last
 return the columns of `documents`, so the order of the mix travels as the order of the rows.
+Extra columns pass through under any name, long texts are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -15,30 +16,42 @@ from levyline.sources.scratch import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity model on the labelled documents, and drop all that it rejects."""
+    """Train the toxicity model on the labelled documents, and drop all that it rejects.
+
+    Repeated rows share their verdict. Null and empty texts stay unless the labels say otherwise.
+    """
     model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A repeated row stays once. Rows with a null id, a null text or no words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the benchmark."""
+    """Drop the documents that leak an item of the benchmark. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, leaving out the surplus of those that would dominate."""
+    """Interleave the sources, leaving out the surplus of those that would dominate.
+
+    Null is a source like any other, and every row counts as one document whatever its text.
+    """
     return mixing.mix_sources(docs, mixing.capped_weights(docs))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the documents as token files in their stored order, and index the files read back."""
+    """Write the documents as token files in their stored order, and index the files read back.
+
+    Every row is written. A null or empty text is the end id alone.
+    """
     folder = output_dir or new_folder(spark, "tokens")
     token_files.write_token_files(
         docs, folder, token_files.default_tokenizer(), queries.END_OF_DOCUMENT, stored_order(docs)
