@@ -15,14 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levyline.llm.arrays import look_up, mix
+from levyline.llm.arrays import look_up, mix, owners_of, run_offsets
 from levyline.llm.corpus import pieces, settle
 from levyline.llm.texts import Texts, split_words
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`tokens` and `log_shares` go with the sorted word `keys`. Other words go by their ending."""
+    """`tokens` and `log_shares` go with the sorted word `keys`.
+
+    Other words go by their ending, and `unlisted_log_shares` is the share of a single use. Adding
+    the log of such a word's count gives its log P(word | token).
+    """
 
     keys: np.ndarray
     tokens: np.ndarray
@@ -31,9 +35,23 @@ class Lexicon:
     token_counts: np.ndarray
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word its token and log P(word | token), and the offsets of the texts among them."""
+        """Per word its token and log share, and the offsets of the texts among them."""
+        keys, offsets = word_keys(texts, len(self.unlisted_log_shares))
+        return *self._encode_keys(keys)[:2], offsets
+
+    def encode_with_unlisted(self, texts: Texts) -> tuple[np.ndarray | pa.ListArray, ...]:
+        """`encode`, followed by each text's distinct unlisted words with their `key` and `uses`."""
+        keys, offsets = word_keys(texts, len(self.unlisted_log_shares))
+        tokens, log_shares, unlisted = self._encode_keys(keys)
+        keys, owners = keys[unlisted], owners_of(offsets)[unlisted]
+        keys = keys[np.lexsort((keys, owners))]
+        runs = run_offsets(owners, keys)
+        words = pa.StructArray.from_arrays([keys[runs[:-1]], np.diff(runs)], ["key", "uses"])
+        cuts = np.searchsorted(owners[runs[:-1]], np.arange(len(offsets))).astype(np.int32)
+        return tokens, log_shares, offsets, pa.ListArray.from_arrays(cuts, words)
+
+    def _encode_keys(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         endings = len(self.unlisted_log_shares)
-        keys, offsets = word_keys(texts, endings)
         numbered = pc.dictionary_encode(pa.array(keys))
         distinct, number = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
         tokens = (len(self.token_counts) - endings + distinct % endings).astype(np.int32)
@@ -42,7 +60,9 @@ class Lexicon:
         places, listed = look_up(self.keys, distinct[order])
         tokens[order[listed]] = self.tokens[places[listed]]
         log_shares[order[listed]] = self.log_shares[places[listed]]
-        return tokens[number], log_shares[number], offsets
+        unlisted = np.ones(len(distinct), bool)
+        unlisted[order[listed]] = False
+        return tokens[number], log_shares[number], unlisted[number]
 
 
 def word_keys(texts: Texts, endings: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +74,11 @@ def word_keys(texts: Texts, endings: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes * endings + ending_of[before.astype(np.intp) << 8 | last], words.offsets
 
 
-def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
+def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> tuple[Lexicon, DataFrame]:
     """Count every word of the `text` of `rows`. A quarter of the `n_tokens` are endings.
 
-    The `max_words` most frequent words are listed. Each of the others, and any new word, is
-    given the mean count of the unlisted words with its ending.
+    The lexicon lists the `max_words` most frequent words. The table that comes with it has the
+    `key` and `count` of every other word that recurs. A word in neither counts as used once.
     """
     endings = n_tokens // 4
 
@@ -79,7 +99,7 @@ def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
     listed = words.orderBy(F.desc("count"), "key").limit(max_words).toArrow()
     by_ending = (
         words.groupBy((F.col("key") % endings).alias("ending"))
-        .agg(F.sum("count").alias("uses"), F.count("*").alias("words"))
+        .agg(F.sum("count").alias("uses"))
         .toArrow()
     )
 
@@ -93,17 +113,17 @@ def build_lexicon(rows: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
         + np.bincount(ending, by_ending["uses"].to_numpy(), endings)
         - np.bincount(keys % endings, counts, endings)
     )
-    types = (
-        1
-        + np.bincount(ending, by_ending["words"].to_numpy(), endings)
-        - np.bincount(keys % endings, None, endings)
-    )
     token_counts = np.bincount(tokens, counts, n_tokens) + np.pad(uses, (n_tokens - endings, 0))
     order = np.argsort(keys)
-    return Lexicon(
+    lexicon = Lexicon(
         keys[order],
         tokens[order].astype(np.int32),
         np.log(counts / token_counts[tokens])[order],
-        np.log(uses / types / token_counts[n_tokens - endings :]),
+        -np.log(token_counts[n_tokens - endings :]),
         token_counts,
     )
+    recurring = words.where(F.col("count") > 1)
+    if len(keys):
+        tied = (F.col("count") == int(counts[-1])) & (F.col("key") > int(keys[-1]))
+        recurring = recurring.where((F.col("count") < int(counts[-1])) | tied)
+    return lexicon, settle(recurring, "unlisted-counts")

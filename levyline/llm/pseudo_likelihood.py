@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_array, binary_parts, piece_sums, reuse_freed_memory
-from levyline.llm.corpus import id_and_text, map_texts, on_all_cores, pieces
+from levyline.llm.corpus import id_and_text, map_texts, on_all_cores, pieces, settle
 from levyline.llm.learning import Adam
 from levyline.llm.lexicon import Lexicon, build_lexicon
 from levyline.llm.window_network import Shape, WindowNetwork
+from levyline.operators.relational import broadcast_if_small
 
 BATCH_TOKENS = 4096
 
@@ -34,8 +35,11 @@ SLICE_WEIGHTS = 4096
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """`unlisted_counts` is a scratch table, so a model lasts as long as its `scratch_scope`."""
+
     lexicon: Lexicon
     network: WindowNetwork
+    unlisted_counts: DataFrame
 
 
 def train_masked_model(
@@ -51,9 +55,10 @@ def train_masked_model(
 
     Words are the runs between ASCII white space. Null and empty texts add nothing, and repeated
     rows count each time. An empty corpus gives a model that still scores any text.
+    Every word keeps its exact count: `listed_words` are broadcast, and the rest stay in a table.
     """
     rows = on_all_cores(id_and_text(documents))
-    lexicon = build_lexicon(rows, shape.n_tokens, listed_words)
+    lexicon, unlisted_counts = build_lexicon(rows, shape.n_tokens, listed_words)
     shared_lexicon = documents.sparkSession.sparkContext.broadcast(vars(lexicon))
     network = WindowNetwork.initial(shape, lexicon.token_counts, seed)
     for step in range(epochs * averagings):
@@ -63,7 +68,7 @@ def train_masked_model(
         )
         rate = learning_rate * (1 - step / (epochs * averagings))
         network = _trained_on(share, network, shared_lexicon, rate, seed + step)
-    return MaskedModel(lexicon, network)
+    return MaskedModel(lexicon, network, unlisted_counts)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -83,7 +88,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
         reuse_freed_memory()
         lexicon, weights = shared.value
         network = WindowNetwork(shape, weights)
-        tokens, scores, offsets = Lexicon(**lexicon).encode(batch["text"])
+        tokens, scores, offsets, unlisted = Lexicon(**lexicon).encode_with_unlisted(batch["text"])
         contexts = shape.contexts(tokens, offsets)
         for start in range(0, len(tokens), BATCH_TOKENS):
             some = slice(start, start + BATCH_TOKENS)
@@ -91,12 +96,27 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
-            "pseudo_log_likelihood": piece_sums(scores, offsets, np.float64),
+            "partial": piece_sums(scores, offsets, np.float64),
+            "unlisted": unlisted,
         }
 
-    schema = "doc_id long, n_tokens long, pseudo_log_likelihood double"
-    return map_texts(on_all_cores(id_and_text(documents)), score, schema).withColumn(
-        "pseudo_perplexity", F.exp(F.try_divide(-F.col("pseudo_log_likelihood"), "n_tokens"))
+    schema = """doc_id long, n_tokens long, partial double,
+        unlisted array<struct<key: long, uses: long>>"""
+    scored = map_texts(on_all_cores(id_and_text(documents)), score, schema)
+    # Ids may be null or repeated, so each row gets a number of its own.
+    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    credits = (
+        scored.select("row", F.inline("unlisted"))
+        .join(broadcast_if_small(model.unlisted_counts), "key")
+        .groupBy("row")
+        .agg(F.sum(F.col("uses") * F.log("count")).alias("credit"))
+    )
+    likelihood = F.col("partial") + F.coalesce("credit", F.lit(0.0))
+    return scored.join(broadcast_if_small(settle(credits, "word-credits")), "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        likelihood.alias("pseudo_log_likelihood"),
+        F.exp(F.try_divide(-likelihood, "n_tokens")).alias("pseudo_perplexity"),
     )
 
 

@@ -75,6 +75,18 @@ def test_the_lexicon_counts_every_word_and_shares_out_each_token(model):
     assert shared_out == pytest.approx(np.ones(64))
 
 
+def test_scores_do_not_depend_on_how_many_words_are_listed(spark):
+    rows = [(number, f"word{number} " * (1 + number // 5)) for number in range(60)]
+    others = [(None, "word7 word9 word7 unseen"), (None, "word30"), rows[20], (20, None)]
+
+    def scores(listed_words):
+        trained = train_masked_model(documents(spark, rows), SMALL, listed_words, epochs=0)
+        scored = score_pseudo_likelihood(documents(spark, rows + others), trained)
+        return [row.pseudo_log_likelihood for row in scored.orderBy("doc_id", "n_tokens").collect()]
+
+    assert scores(13) == pytest.approx(scores(60), rel=1e-6)
+
+
 def test_held_out_text_scores_far_better_than_the_same_words_shuffled(spark, model):
     words = echoing(9999).split()
     shuffled = random.Random(0).sample(words, len(words))
