@@ -6,15 +6,19 @@ slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the
 with the earliest deadline. After any number t of slots, a source has then had t * w of them, give
 or take less than one.
 
-With whole-numbered shares the schedule repeats after their sum. So only one period is worked out,
-and a block's slot follows from its number. Everything here is Spark SQL.
+Windows come from the weights by integer arithmetic, whatever the number and size of the sources,
+and `scheduling` fills the slots in parallel. Everything here is Spark SQL.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from levyline.llm.corpus import parts_for
+from levyline.llm.scheduling import earliest_deadline_first
 from levyline.operators.relational import broadcast_if_small
 from levyline.sources.scratch import stash
 
@@ -22,6 +26,10 @@ from levyline.sources.scratch import stash
 SLICE_DOCUMENTS = 100_000
 MIN_SLICE_BITS = 8
 
+# Weights become whole shares whose total has this many digits. That leaves 14 of a decimal's 38
+# digits for the block numbers that they are multiplied by.
+SHARE_DIGITS = 24
+
 SCHEDULE_COLUMNS = ["weight", "block", "release", "deadline", "slot", "position", "selected"]
 
 
@@ -42,20 +50,22 @@ def schedule_mix(
     """One row per row of `documents`: its `doc_id`, `source` and place in the mix.
 
     `weights` has a `source` and a positive `weight` on any scale; repeated sources add up.
-    Whole weights that total at most `period` are kept exactly. Others are rounded to shares of
-    about `period` slots, and sources too light for one slot are scheduled together as one.
+    They are read as doubles and kept to 24 digits of their total. `period` is the number of slots
+    that are worked out in one piece, and has no effect on the result.
 
-    - `weight`: the source's share of all slots, after that rounding.
+    - `weight`: the source's share of all slots.
     - `block`: the document's block of `block_size` documents within its source.
     - `release`, `deadline`, `slot`: the block's window, and its slot inside that window.
     - `position`: the order of the document in the mix.
-    - `selected`: whether it comes before the slot at which the target weights would need more
-      of some source than there is. Later documents are surplus, and no document is repeated.
+    - `selected`: whether it is within its source's quota or its slot lies before the end of the
+      mix. The mix ends where the target weights would need more of some source than there is, and
+      a quota is a source's share of that length. The rest is surplus; no document is repeated.
 
     Null is a source like any other. A source without a positive weight is not selected, and its
     other columns are null. Repeated rows and null ids each get a position of their own. The
     order depends on ids and `seed`, and never on texts or on how the input is partitioned.
     Equal deadlines go by source name. Other columns are ignored, and an empty table gives no rows.
+    A weight so small that its positions would not fit 64 bits is refused.
     """
     rows = documents.select("doc_id", "source")
     return _scheduled(rows, weights, block_size, period, seed).select("row.*", *SCHEDULE_COLUMNS)
@@ -74,49 +84,47 @@ def _scheduled(
 ) -> DataFrame:
     if block_size < 1 or period < 1:
         raise ValueError("block_size and period must be positive.")
-    bits = max((documents.count() // SLICE_DOCUMENTS).bit_length(), MIN_SLICE_BITS)
+    n_documents = documents.count()
+    bits = max((n_documents // SLICE_DOCUMENTS).bit_length(), MIN_SLICE_BITS)
     rows = documents.select(
         F.struct("*").alias("row"), _origin(), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     ).withColumn("slice", F.shiftright("draw", 64 - bits))
     slices = stash(rows.groupBy("origin", "slice").count(), "mix-slices")
-    lanes = stash(_lanes(slices, weights, block_size, period), "mix-lanes")
+    sources = stash(_quotas(slices, weights, block_size), "mix-quotas")
 
     earlier = (
         Window.partitionBy("origin").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    slices = slices.join(lanes, "origin").withColumn(
-        "before", F.col("before") + F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    )
-    slices = stash(slices.select("origin", "slice", "lane", "share", "before", "horizon"), "mix")
+    slices = slices.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    slices = stash(slices.join(broadcast_if_small(sources), "origin"), "mix")
+
+    spread = slices.repartition(parts_for(slices, n_documents, SLICE_DOCUMENTS), "origin", "slice")
+    blocks = stash(_windows(spread, block_size), "mix-blocks")
+    slots = earliest_deadline_first(blocks, period, sources.count())
 
     in_slice = Window.partitionBy("origin", "slice").orderBy("draw", "row.doc_id")
-    # One row per slot of the period. Rounding can double the period at most.
-    turns = F.broadcast(stash(_one_period(lanes), "mix-period"))
+    wanted = (F.col("number") < F.col("quota")) | (F.col("slot") < F.col("horizon"))
     return (
         rows.withColumn("number", F.row_number().over(in_slice) - 1)
         .join(broadcast_if_small(slices), ["origin", "slice"], "left")
         .withColumn("number", F.col("before") + F.col("number"))
         .withColumn("block", _floor_div(F.col("number"), F.lit(block_size)))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(turns, ["lane", "turn"], "left")
-        .withColumn("slot", F.expr("block div share * period + phase"))
+        # Rows without a weight have no block. Distinct negative keys keep them out of one task.
+        .withColumn("turn", F.coalesce("block", F.col("draw").bitwiseOR(-(2**63))))
+        .join(broadcast_if_small(slots).select("job.*", "slot"), ["origin", "turn"], "left")
         .withColumns(
             {
-                "weight": F.col("share") / F.col("period"),
-                "release": _release(F.col("block"), F.col("share")),
-                "deadline": _deadline(F.col("block"), F.col("share")),
                 "position": F.col("slot") * block_size + F.col("number") % block_size,
-                "selected": F.coalesce(F.col("slot") < F.col("horizon"), F.lit(False)),
+                "selected": F.coalesce(wanted, F.lit(False)),
             }
         )
     )
 
 
-def _lanes(slices: DataFrame, weights: DataFrame, block_size: int, period: int) -> DataFrame:
-    """Per weighted source: its `lane`, the lane's `share` of a period, and the mix's `horizon`.
+def _quotas(slices: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """Per weighted source: its whole `share` of a `total`, their ratio `weight`, and its `quota`.
 
-    A lane is one source, or all the light ones. Then `before` counts the documents of the sources
-    that go first in it.
+    `horizon` is the number of full slots before the first source runs out.
     """
     weight = F.col("weight").cast("double")
     targets = (
@@ -126,76 +134,44 @@ def _lanes(slices: DataFrame, weights: DataFrame, block_size: int, period: int)
     )
     sources = slices.groupBy("origin").agg(F.sum("count").alias("size")).join(targets, "origin")
     sources = stash(sources, "mix-sources")
-    total, whole, lasts = sources.agg(
-        F.sum(weight), F.bool_and(weight % 1 == 0), F.min(F.col("size") / weight)
-    ).first()
-    total, lasts = total or 1.0, lasts or 0.0
-
-    slots = weight * (1.0 if whole and total <= period else period / total)
-    heavy = sources.where(slots >= 1).select(
+    lasts = F.col("size") / weight
+    scale, longest = sources.agg(F.sum(weight), F.max(lasts + block_size / weight)).first()
+    if scale and scale * longest >= 2**62:
+        raise ValueError("A weight is too small for its positions to fit 64 bits.")
+
+    places = SHARE_DIGITS - 1 - Decimal(scale or 1).adjusted()
+    sources = sources.withColumn("share", _shift_point(weight, places))
+    overall = sources.agg(
+        F.sum("share").alias("total"), F.min_by(F.struct("size", "share"), lasts).alias("scarce")
+    )
+    return sources.crossJoin(F.broadcast(overall)).select(
         "origin",
-        F.to_json("origin").alias("lane"),
-        F.round(slots).cast("long").alias("share"),
-        F.lit(0).cast("long").alias("before"),
+        "share",
+        "total",
+        (weight / (scale or 1.0)).alias("weight"),
+        F.expr("scarce.size * share div scarce.share").alias("quota"),
+        F.expr(f"scarce.size * total div scarce.share div {block_size}").alias("horizon"),
     )
-    light = sources.where(slots < 1)
-    pooled = light.agg(F.sum(slots)).first()[0]
-    if pooled is not None:
-        light = _one_after_another(light).withColumns(
-            {"lane": F.lit("light"), "share": F.lit(max(round(pooled), 1))}
-        )
-        heavy = heavy.unionByName(light.select(*heavy.columns))
-    return heavy.withColumn("horizon", F.lit(-(-round(lasts * total) // block_size)))
 
 
-def _one_after_another(sources: DataFrame) -> DataFrame:
-    """Add `before`, the total `size` of earlier sources, summed within 1,024 groups and across."""
-    sources = sources.withColumn("group", F.pmod(F.xxhash64("origin"), F.lit(1024)))
-    groups = sources.groupBy("group").agg(F.sum("size").alias("size"))
-    groups = groups.select(
-        "group", (F.sum("size").over(Window.orderBy("group")) - F.col("size")).alias("base")
-    )
-    within = F.sum("size").over(Window.partitionBy("group").orderBy("origin")) - F.col("size")
-    return sources.join(F.broadcast(groups), "group").withColumn("before", F.col("base") + within)
-
-
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """Earliest deadline first over one `period`: the `lane` and its `turn` for each `phase`."""
-    plan = (
-        lanes.select("lane", "share")
-        .distinct()
-        .agg(
-            F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"),
-            F.sum("share").alias("period"),
-        )
+def _windows(slices: DataFrame, block_size: int) -> DataFrame:
+    """A `job` for each block that starts in one of the `slices`. `turn` is the block's number."""
+    numbers = F.sequence("before", F.col("before") + F.col("count") - 1)
+    release = F.expr("turn * total div share").alias("release")
+    deadline = F.expr("((turn + 1) * total + share - 1) div share").alias("deadline")
+    return (
+        slices.withColumn("number", F.explode(numbers))
+        .where(F.col("number") % block_size == 0)
+        .withColumn("turn", _floor_div(F.col("number"), F.lit(block_size)))
+        .select(F.struct(deadline, "origin", "turn", release).alias("job"))
     )
 
-    def fill_slot(state: Column, phase: Column) -> Column:
-        def bid(turn: Column, index: Column) -> Column:
-            share = F.col("lanes")[index]["share"]
-            offer = F.struct(_deadline(turn, share), index.alias("index"), turn.alias("turn"))
-            return F.when(_release(turn, share) <= phase, offer)
-
-        def award(winner: Column) -> Column:
-            turns = F.transform(
-                state["turns"], lambda turn, index: turn + (index == winner["index"]).cast("int")
-            )
-            choice = F.struct(winner["index"].alias("index"), winner["turn"].alias("turn"))
-            return F.struct(turns.alias("turns"), F.array_append(state["won"], choice).alias("won"))
-
-        # Passing the winner through a one-element array evaluates it once, not once per lane.
-        return F.transform(F.array(F.array_min(F.transform(state["turns"], bid))), award)[0]
 
-    start = F.struct(F.array_repeat(F.lit(0), F.size("lanes")), F.array()).cast(
-        "struct<turns: array<long>, won: array<struct<index: int, turn: long>>>"
-    )
-    won = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, fill_slot)["won"]
-    return plan.select("*", F.posexplode(won).alias("phase", "winner")).select(
-        F.col("lanes")[F.col("winner.index")]["lane"].alias("lane"),
-        "winner.turn",
-        "phase",
-        "period",
-    )
+def _shift_point(value: Column, places: int) -> Column:
+    """A double times 10 ** `places` as a whole decimal. Editing the exponent adds no error."""
+    parts = F.split(value.cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + places
+    return F.concat(parts[0], F.lit("E"), exponent.cast("string")).cast("decimal(38, 0)")
 
 
 def _origin() -> Column:
@@ -203,13 +179,5 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _release(block: Column, share: Column) -> Column:
-    return _floor_div(block * F.col("period"), share)
-
-
-def _deadline(block: Column, share: Column) -> Column:
-    return _floor_div((block + 1) * F.col("period") + share - 1, share)
-
-
 def _floor_div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -65,7 +65,7 @@ def test_the_order_ignores_partitioning_and_keeps_all_columns(spark):
     assert Counter(doc_id < 40 for doc_id in order) == {True: 40, False: 13}
 
 
-def test_a_dominant_source_is_held_back_and_many_tiny_ones_share_a_lane(spark):
+def test_a_dominant_source_is_held_back_and_many_tiny_ones_are_kept(spark):
     given = corpus(
         spark, {"hot": 600, "usual": 100} | {f"tiny{number}": 1 for number in range(300)}
     )
@@ -75,6 +75,28 @@ def test_a_dominant_source_is_held_back_and_many_tiny_ones_share_a_lane(spark):
     assert len({row.position for row in schedule}) == 1000
 
 
+def assert_exact_mix(mixed, shares):
+    total = sum(shares.values())
+    weights = {source: Fraction(share, total) for source, share in shares.items()}
+    assert Counter(row.source for row in mixed) == shares
+    assert [(row.slot, row.source, row.block) for row in mixed] == list(
+        earliest_deadline_first(weights, total)
+    )
+    for row in mixed:
+        weight = weights[row.source]
+        assert row.weight == pytest.approx(float(weight))
+        assert row.release == floor(row.block / weight)
+        assert row.deadline == ceil((row.block + 1) / weight)
+        assert row.slot * weight - row.block < 1 and row.block + 1 - (row.slot + 1) * weight < 1
+
+
+def test_large_weights_keep_their_full_quota_and_lag_less_than_a_block(spark):
+    sizes = {f"s{number}": 11 + 97 * number for number in range(15)}
+    given = corpus(spark, sizes | {"hot": 9650})
+    schedule = schedule_mix(given, capped_weights(given))
+    assert_exact_mix(schedule.where("selected").orderBy("slot").collect(), sizes | {"hot": 2000})
+
+
 def test_null_sources_repeated_rows_and_missing_weights(spark):
     rows = [(*row, None) for row in odd_rows()] + [(1, "x", "unweighted"), (2, "x", "zero")]
     weights = targets(
