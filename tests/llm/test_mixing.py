@@ -97,6 +97,13 @@ def test_large_weights_keep_their_full_quota_and_lag_less_than_a_block(spark):
     assert_exact_mix(schedule.where("selected").orderBy("slot").collect(), sizes | {"hot": 2000})
 
 
+@pytest.mark.parametrize("period", [16, 2048])
+def test_every_light_source_has_windows_of_its_own(spark, period):
+    sizes = {"a": 5000, "b": 3301} | {f"light{number}": 1 + number % 4 for number in range(30)}
+    schedule = schedule_mix(corpus(spark, sizes), targets(spark, sizes.items()), period=period)
+    assert_exact_mix(schedule.where("selected").orderBy("slot").collect(), sizes)
+
+
 def test_null_sources_repeated_rows_and_missing_weights(spark):
     rows = [(*row, None) for row in odd_rows()] + [(1, "x", "unweighted"), (2, "x", "zero")]
     weights = targets(
