@@ -55,7 +55,8 @@ class UrlVocabulary:
     soft_limit: float = 2.0
 
 
-# Terms of adult, gambling and pill-spam sites. The most ambiguous soft terms count half.
+# Terms of adult, gambling and pill-spam sites. The most ambiguous soft terms count half, and the
+# least ambiguous one and a half, so that they block together with any other term.
 DEFAULT_VOCABULARY = UrlVocabulary(
     strict=(
         "camgirl",
@@ -71,15 +72,19 @@ DEFAULT_VOCABULARY = UrlVocabulary(
     soft={
         "adult": 1.0,
         "bet": 1.0,
+        "bets": 1.5,
         "betting": 1.0,
         "bonus": 0.5,
         "cheap": 0.5,
         "escort": 1.0,
+        "escorts": 1.0,
         "free": 0.5,
         "jackpot": 1.0,
+        "jackpots": 1.0,
         "nude": 1.0,
+        "nudes": 1.0,
         "payday": 1.0,
-        "pills": 1.0,
+        "pills": 1.5,
         "poker": 1.0,
         "roulette": 1.0,
         "sex": 1.0,

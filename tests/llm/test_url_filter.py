@@ -2,7 +2,7 @@
 
 import pytest
 
-from levyline.llm.queries import URL_RULES
+from levyline.llm.queries import URL_RULES, url_verdicts
 from levyline.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlVocabulary, judge_urls
 from tests.support import values
 
@@ -58,6 +58,26 @@ def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
     )
 
 
+def test_a_telling_soft_term_blocks_with_any_other_but_not_alone(spark):
+    cases = {
+        "http://cheap-pills.test": BLOCK,
+        "http://freebets.test": BLOCK,
+        "http://a.test/poker/jackpots": BLOCK,
+        "http://a.test/sleeping-pills": ALLOW,
+        "http://a.test/hedge-your-bets": ALLOW,
+        "http://a.test/free-alphabets": ALLOW,
+        "http://a.test/cheap-flights/free-luggage": ALLOW,
+    }
+    assert values(judged(spark, cases), "verdict") == list(cases.values())
+
+
+def test_soft_terms_block_the_spam_hosts_of_the_sample_pages(spark, sample_dir):
+    unruled = url_verdicts(spark, sample_dir("sf0.1")).where("rule IS NULL").collect()
+    for name in ("cheap-pills", "free-bets"):
+        pages = [page for page in unruled if name in page.host and not page.strict_hits]
+        assert {page.verdict for page in pages} == {BLOCK}
+
+
 def test_equal_rules_repeated_rows_and_an_empty_vocabulary(spark):
     rules = [UrlRule(BLOCK, "test", "/"), UrlRule(ALLOW, "test", "/")]
     urls = ["http://a.test/", "http://a.test/", "http://casino.example/"]
