@@ -4,20 +4,20 @@ Each tree labels a document with a few values of its signature. Sorted by label,
 are the leaves of a prefix trie, and a node is a run of leaves with a common prefix. Two documents
 of similarity s share a tree's node at depth d with probability s^d.
 
-A document starts at its leaves and shortens its prefixes in all trees, one step at a time, until
-a partner right at the threshold would be under one of its nodes with the target recall. It stops
-short of crowded nodes, which boilerplate makes, if the other trees can make up for them.
+A document's candidates are all leaves under its nodes at one depth: the greatest at which a partner
+right at the threshold is under one of them with the target recall. Crowded nodes are searched like
+any other. A longer prefix escapes a crowd of near copies only by holding the document's own edits,
+which no partner shares, so choosing depths by the data would void the recall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levyline.llm.arrays import binary_parts, run_heads
@@ -27,7 +27,7 @@ VALUE_BYTES = 2
 
 @dataclass(frozen=True)
 class Forest:
-    """`trees` tries searched between `max_depth` and `min_depth`; `crowd` leaves crowd a node."""
+    """`trees` tries searched between `max_depth` and `min_depth`; `crowd` sets make a crowd."""
 
     recall: float = 0.9999
     trees: int = 24
@@ -52,8 +52,8 @@ class Forest:
 def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
     """Per `id` of `signatures` that has company in some trie: its `leaves` there, and a `home`.
 
-    A leaf has its `tree` and `label`, the longest prefix `matched` by another leaf, and the
-    shortest one that is `roomy`. The home is the first `doc_id` found near the document.
+    A leaf has its `tree` and `label`, and the longest prefix `matched` by another leaf. The home
+    is the first `doc_id` found near the document.
     """
     width = forest.max_depth * VALUE_BYTES
     labels = F.array(
@@ -66,45 +66,24 @@ def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
     return (
         signatures.select("id", "doc_id", F.posexplode(labels).alias("tree", "label"))
         .orderBy("label", "tree", "id")
-        .mapInArrow(describe, "id long, tree int, label binary, matched int, roomy int, home long")
+        .mapInArrow(describe, "id long, tree int, label binary, matched int, home long")
         .groupBy("id")
         .agg(
-            F.collect_list(F.struct("tree", "label", "matched", "roomy")).alias("leaves"),
+            F.collect_list(F.struct("tree", "label", "matched")).alias("leaves"),
             F.min("home").alias("home"),
         )
     )
 
 
 def visited_nodes(documents: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Replace the `leaves` of each row by the shared trie `node`s above them.
-
-    `probed` marks the nodes at which its search stops. All leaves under those are candidates.
-    """
-    sure = forest.sure_depth(threshold)
-
-    def log_miss(depth: Column) -> Column:
-        return F.log1p(-F.least(F.pow(F.lit(threshold), depth), F.lit(1 - 1e-15)))
-
-    def suffices(depth: Column) -> Column:
-        alone = (forest.trees - F.size("leaves")) * log_miss(depth)
-        total = F.aggregate(
-            "leaves", alone, lambda total, leaf: total + log_miss(F.greatest(depth, leaf["roomy"]))
-        )
-        return total <= log1p(-forest.recall)
-
-    depths = F.sequence(F.lit(forest.min_depth), F.lit(forest.max_depth))
-    stop = F.when(F.col("reach").isNull(), sure).otherwise(F.greatest("reach", "roomy"))
-    prefix = F.substring("label", 1, F.col("depth") * VALUE_BYTES)
+    """Replace the `leaves` of each row by the shared trie `node`s above them at the sure depth."""
+    depth = forest.sure_depth(threshold)
+    prefix = F.substring("label", 1, depth * VALUE_BYTES)
     others = [name for name in documents.columns if name != "leaves"]
     return (
-        documents.withColumn("reach", F.array_max(F.filter(depths, suffices)))
-        .select(*others, "reach", F.inline("leaves"))
-        .withColumn("depth", F.explode(F.sequence(F.lit(forest.min_depth), "matched")))
-        .select(
-            *others,
-            F.xxhash64("tree", prefix).alias("node"),
-            (F.col("depth") == stop).alias("probed"),
-        )
+        documents.select(*others, F.inline("leaves"))
+        .where(F.col("matched") >= depth)
+        .select(*others, F.xxhash64("tree", prefix).alias("node"))
     )
 
 
@@ -117,7 +96,6 @@ def _described(leaves: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     values = binary_parts(leaves["label"], np.uint16)[0].reshape(-1, forest.max_depth)
     doc_ids = leaves["doc_id"].to_numpy()
     matched = np.zeros(len(leaves), np.int32)
-    roomy = np.full(len(leaves), forest.min_depth, np.int32)
     opens = run_heads(*values[:, : forest.min_depth].T)
     home = np.minimum.reduceat(doc_ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     for depth in range(forest.min_depth, forest.max_depth + 1):
@@ -125,7 +103,6 @@ def _described(leaves: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         node = np.cumsum(opens) - 1
         size = np.bincount(node)[node]
         matched[(size > 1) | (node == 0) | (node == node[-1])] = depth
-        roomy[size >= forest.crowd] = min(depth + 1, forest.max_depth)
     described = {name: leaves[name] for name in ("id", "tree", "label")}
-    described |= {"matched": matched, "roomy": roomy, "home": home}
+    described |= {"matched": matched, "home": home}
     return pa.record_batch(described).filter(matched > 0)

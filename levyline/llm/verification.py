@@ -117,35 +117,24 @@ class Verifier:
         )
 
     def _meetings(self, members: DataFrame) -> DataFrame:
-        """Per `id`, the `others`: groups under a node that it probes, or that probe one over it."""
+        """Per `id`, the `others`: groups that have a leaf under one of its nodes."""
         groups = members.select("id", "group", "n_cells", "in_clique", "leaves")
         visits = visited_nodes(groups, self.forest, self.threshold)
         nodes = settle(
-            visits.groupBy("node", "group", "n_cells", "in_clique").agg(
-                F.bool_or("probed").alias("probed"), F.count("*").alias("n_leaves")
-            ),
-            "forest-nodes",
+            visits.groupBy("node", "group", "n_cells", "in_clique").count(), "forest-nodes"
         )
-        present = nodes.select(
-            "node", F.struct("group", "n_cells").alias("other"), F.col("probed").alias("probing")
-        )
-        has_open_pairs = (F.col("n_leaves") > 1) & ~F.col("in_clique")
+        present = nodes.select("node", F.struct("group", "n_cells").alias("other"))
+        has_open_pairs = (F.col("count") > 1) & ~F.col("in_clique")
         company = (
-            nodes.where("probed")
-            .join(present, "node")
-            .unionByName(nodes.where("NOT probed").join(present.where("probing"), "node"))
+            nodes.join(present, "node")
             .where((F.col("other.group") != F.col("group")) | has_open_pairs)
             .groupBy("node", "group")
-            .agg(
-                F.collect_list("other").alias("present"),
-                F.collect_list(F.when(F.col("probing"), F.col("other"))).alias("probing"),
-            )
+            .agg(F.collect_list("other").alias("present"))
         )
-        met = F.when(F.col("probed"), F.col("present")).otherwise(F.col("probing"))
         return (
             join_summary(visits, company, ["node", "group"])
             .groupBy("id")
-            .agg(F.array_distinct(F.flatten(F.collect_set(met))).alias("others"))
+            .agg(F.array_distinct(F.flatten(F.collect_set("present"))).alias("others"))
         )
 
 

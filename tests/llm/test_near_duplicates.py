@@ -1,4 +1,4 @@
-"""The Jaccard join against all pairs, and the forest's recall and adaptivity."""
+"""The Jaccard join against all pairs, and the forest's recall."""
 
 from collections import Counter
 from itertools import combinations
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from levyline.llm import queries, verification
-from levyline.llm.lsh_forest import Forest, visited_nodes
+from levyline.llm.lsh_forest import Forest, matched_leaves, visited_nodes
 from levyline.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from levyline.llm.shingles import ShingleSets
 from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
@@ -103,18 +103,36 @@ def test_prefixes_agree_as_often_as_the_recall_bound_assumes():
         assert trees.var() == pytest.approx(24 * 0.8**depth * (1 - 0.8**depth), rel=0.15)
 
 
-def test_prefixes_stop_short_of_a_crowd_when_other_trees_make_up_for_it(spark):
-    def leaves(crowded):
-        return [(tree, bytes(range(16)), 8, 8 if tree < crowded else 4) for tree in range(24)]
-
-    searchers = spark.createDataFrame(
-        [(crowded, leaves(crowded)) for crowded in (0, 6, 24)],
-        "crowded int, leaves array<struct<tree: int, label: binary, matched: int, roomy: int>>",
+def test_a_crowd_is_searched_at_the_sure_depth_in_every_tree(spark):
+    base, forest = prose(1, 184), Forest()
+    texts = pa.array([edited(base, seed, 2) for seed in range(1500)])
+    signatures = ShingleSets.of(texts, 5).signatures(forest.signature_length)
+    sets = spark.createDataFrame(
+        [(number, number, row.tobytes()) for number, row in enumerate(signatures)],
+        "id long, doc_id long, signature binary",
     )
-    nodes = visited_nodes(searchers, Forest(), 0.8).collect()
-    stops = 4 + np.array([row.probed for row in nodes]).reshape(3, 24, 5).argmax(axis=2)
-    assert stops.tolist() == [[5] * 24, [8] * 6 + [4] * 18, [5] * 24]
-    assert ((1 - 0.8**stops).prod(axis=1) <= 1 - Forest().recall).all()
+    visits = visited_nodes(matched_leaves(sets, forest), forest, 0.8).toPandas()
+    met = np.eye(len(texts), dtype=bool)
+    for _, ids in visits.groupby("node")["id"]:
+        met[np.ix_(ids, ids)] = True
+
+    depth, expected = forest.sure_depth(0.8), np.zeros_like(met)
+    for labels in signatures.reshape(len(texts), forest.trees, -1).swapaxes(0, 1):
+        node = np.unique(labels[:, :depth], axis=0, return_inverse=True)[1].ravel()
+        expected |= node[:, None] == node
+    assert (met == expected).all()
+    assert (1 - 0.8**depth) ** forest.trees <= 1 - forest.recall
+
+
+def test_a_crowd_near_the_threshold_keeps_the_recall(spark):
+    base = prose(1, 184)
+    texts = [edited(base, seed, 2) for seed in range(1500)]
+    sets, everyone = ShingleSets.of(pa.array(texts), 5), np.arange(len(texts))
+    common = sets.overlaps(everyone, everyone)
+    links = (5 * common >= 4 * (sets.sizes[:, None] + sets.sizes - common)).sum() - len(texts)
+    classes = jaccard_classes(documents(spark, enumerate(texts)))
+    found = sum(row.n_links for row in classes.collect())
+    assert Forest().recall * links <= found <= links
 
 
 def test_a_recall_that_the_forest_cannot_give_is_refused(spark):
