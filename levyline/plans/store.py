@@ -11,6 +11,7 @@ from levyline.operators import integrity
 from levyline.operators.ledger import Ledger, transaction_detail
 from levyline.operators.relational import union_all
 from levyline.schema import STORED, Table
+from levyline.sizing import sized_job
 from levyline.sources.extracts import load_for_saving
 from levyline.sources.tables import TaxTables, output_folder, replacing, save_table, save_tables
 
@@ -37,6 +38,7 @@ YEARLY_SALES_BY_CUSTOMER_TYPE = f"""
 """
 
 
+@sized_job
 def build_tax_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:

@@ -36,6 +36,7 @@ from levyline.operators import (
     staging,
 )
 from levyline.operators.ledger import Ledger
+from levyline.sizing import sized_report
 
 # Sales
 
@@ -351,6 +352,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_not_null(staging.with_staged(Ledger.open(spark, data_dir)))
 
 
+@sized_report
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, over stored and staged rows together."""
     return integrity.check_unique_keys(staging.with_staged(Ledger.open(spark, data_dir)))

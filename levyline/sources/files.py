@@ -42,6 +42,13 @@ def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
     return [(status.getPath().toString(), status.getLen()) for status in found]
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files and folders that a glob pattern stands for."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
