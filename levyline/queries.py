@@ -46,6 +46,7 @@ def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.transaction_detail(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, gross sales, taxable base and tax collected per state."""
     return sales.sales_by_state(Ledger.open(spark, data_dir))
@@ -56,16 +57,19 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, share of sales and tax per product category."""
     return sales.category_contribution(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def exemption_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales sold as exempt, per customer type."""
     return sales.exemption_utilization(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def dashboard_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and tax by state, category and quarter, with every subtotal."""
     return sales.dashboard_subtotals(Ledger.open(spark, data_dir))

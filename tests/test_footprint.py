@@ -55,3 +55,7 @@ def test_the_number_of_partitions_follows_the_size_of_the_tables(spark, tmp_path
 
 def test_keys_are_counted_in_small_tasks(spark, awkward_dir, tiny_tasks):
     assert_spread_by_size(spark, awkward_dir, queries.check_unique_keys)
+
+
+def test_subtotals_are_joined_in_small_tasks(spark, awkward_dir, tiny_tasks):
+    assert_spread_by_size(spark, awkward_dir, queries.dashboard_subtotals)
