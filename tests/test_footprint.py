@@ -59,3 +59,7 @@ def test_keys_are_counted_in_small_tasks(spark, awkward_dir, tiny_tasks):
 
 def test_subtotals_are_joined_in_small_tasks(spark, awkward_dir, tiny_tasks):
     assert_spread_by_size(spark, awkward_dir, queries.dashboard_subtotals)
+
+
+def test_invoices_are_judged_in_small_tasks(spark, awkward_dir, tiny_tasks):
+    assert_spread_by_size(spark, awkward_dir, queries.invoice_tax_variance)
