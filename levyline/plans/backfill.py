@@ -12,6 +12,7 @@ from levyline.functions.dates import month_label, month_start
 from levyline.functions.money import total
 from levyline.operators.determination import wrongly_taxed_lines
 from levyline.operators.ledger import Ledger
+from levyline.sizing import sized_job
 from levyline.sources.files import child, entries, read_text, write_text
 from levyline.sources.tables import empty_table, output_folder, read_table, table_path
 
@@ -19,6 +20,7 @@ ARCHIVE = "findings"
 PROGRESS_FILE = "_COMPLETE_MONTHS"
 
 
+@sized_job
 def monthly_findings_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -36,6 +36,7 @@ from levyline.operators.sales import (
 )
 from levyline.plans.shared_views import INVOICES, LINES, View, share_views, subtotalled
 from levyline.session import map_concurrently
+from levyline.sizing import sized_job
 from levyline.sources.files import matches_anything
 from levyline.sources.scratch import scratch_scope
 from levyline.sources.tables import output_folder, replacing, save_table, table_path
@@ -88,6 +89,7 @@ def standard_reports(as_of: date) -> dict[str, Report]:
     return {f"Q{number}": report for number, report in enumerate(reports, start=1)}
 
 
+@sized_job
 def run_all_reports(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from levyline.operators import integrity
 from levyline.operators.ledger import Ledger, transaction_detail
 from levyline.operators.relational import union_all
 from levyline.schema import STORED, Table
-from levyline.sizing import sized_job
+from levyline.sizing import sized_job, sized_report
 from levyline.sources.extracts import load_for_saving
 from levyline.sources.tables import TaxTables, output_folder, replacing, save_table, save_tables
 
@@ -92,6 +92,7 @@ def query_store(spark: SparkSession, data_dir: str, statement: str) -> DataFrame
     return spark.sql(statement)
 
 
+@sized_report
 def sql_over_saved_store(
     spark: SparkSession,
     data_dir: str,

@@ -41,6 +41,7 @@ from levyline.sizing import sized_report
 # Sales
 
 
+@sized_report
 def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice line with its invoice, customer, jurisdiction, product and dated rate."""
     return ledger.transaction_detail(Ledger.open(spark, data_dir))
@@ -91,6 +92,7 @@ def calculate_sales_tax(spark: SparkSession, data_dir: str, sales: str | None =
     return quoting.quote_tax(events.distinct(), tables).drop(*quoting.SALE_INPUTS)
 
 
+@sized_report
 def line_tax_determination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statutory tax of every line against what was charged."""
     return determination.line_tax_determination(Ledger.open(spark, data_dir))
@@ -128,6 +130,7 @@ def customer_refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return determination.customer_refunds_due(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def rate_change_impact(
     spark: SparkSession, data_dir: str, state_code: str = "CA", tax_category: str = "TPP"
 ) -> DataFrame:
@@ -135,16 +138,19 @@ def rate_change_impact(
     return rate_errors.rate_change_impact(Ledger.open(spark, data_dir), state_code, tax_category)
 
 
+@sized_report
 def superseded_rate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines still charged at the previous rate after a change."""
     return rate_errors.superseded_rate_lines(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def home_state_sourcing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interstate sales taxed at the home state's rate instead of the destination's."""
     return rate_errors.home_state_sourcing_errors(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def systemic_rate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when billing was wrong so often that its rate setup is suspect."""
     return rate_errors.systemic_rate_errors(Ledger.open(spark, data_dir))
@@ -160,6 +166,7 @@ def taxability_matrix(
     return rate_table.taxability_matrix(Ledger.open(spark, data_dir), states)
 
 
+@sized_report
 def missing_rate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines for which there is no rate."""
     return rate_table.missing_rate_lines(Ledger.open(spark, data_dir))
@@ -272,6 +279,7 @@ def filing_status_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return remittance.filing_status_by_period(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def draft_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross sales, deductions and tax due for each monthly return."""
     return remittance.draft_return_lines(Ledger.open(spark, data_dir))
@@ -327,6 +335,7 @@ def certificate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return certificate_changes.certificate_change_impact(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def rate_notice_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pending rate notices change the tax due on past sales."""
     return rate_notices.rate_notice_restatement(Ledger.open(spark, data_dir))
@@ -414,6 +423,7 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_invoice_quantiles(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def approx_frequent_finding_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few products behind a large share of all wrongly taxed lines."""
     return sketches.approx_frequent_finding_products(Ledger.open(spark, data_dir))
@@ -427,6 +437,7 @@ def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return categories.product_category_classifier(Ledger.open(spark, data_dir).products)
 
 
+@sized_report
 def miscollection_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = miscollection.DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -449,6 +460,7 @@ def customer_compliance_segments(spark: SparkSession, data_dir: str) -> DataFram
     return segments.customer_compliance_segments(Ledger.open(spark, data_dir))
 
 
+@sized_report
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices ranked by how unusual they are for their customer."""
     return anomalies.invoice_anomaly_scores(Ledger.open(spark, data_dir))

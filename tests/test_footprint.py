@@ -6,7 +6,7 @@ import pytest
 
 from levyline import queries, sizing
 from levyline.session import settings_applied
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, values
 
 
 @pytest.fixture
@@ -63,3 +63,9 @@ def test_subtotals_are_joined_in_small_tasks(spark, awkward_dir, tiny_tasks):
 
 def test_invoices_are_judged_in_small_tasks(spark, awkward_dir, tiny_tasks):
     assert_spread_by_size(spark, awkward_dir, queries.invoice_tax_variance)
+
+
+def test_unrated_lines_are_found_in_small_tasks_and_stay_in_order(spark, awkward_dir, tiny_tasks):
+    assert_spread_by_size(spark, awkward_dir, queries.missing_rate_lines)
+    keys = values(queries.missing_rate_lines(spark, awkward_dir), "state_code", "txn_date")
+    assert len(keys) > 1 and keys == sorted(keys)
