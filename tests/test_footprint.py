@@ -1,10 +1,12 @@
 """Large tables get more tasks instead of larger ones, and jobs move no more than they must."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
 
-from levyline import queries, sizing
+from levyline import Ledger, queries, sizing
+from levyline.operators import determination
 from levyline.session import settings_applied
 from tests.support import assert_as_defined, values
 
@@ -69,3 +71,20 @@ def test_unrated_lines_are_found_in_small_tasks_and_stay_in_order(spark, awkward
     assert_spread_by_size(spark, awkward_dir, queries.missing_rate_lines)
     keys = values(queries.missing_rate_lines(spark, awkward_dir), "state_code", "txn_date")
     assert len(keys) > 1 and keys == sorted(keys)
+
+
+def shuffles(rows, capsys) -> list[tuple[set[str], str]]:
+    """The columns and the kind of partitioning of each shuffle in the plan."""
+    rows.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput.*: (.*)\nArguments: (\w+)", capsys.readouterr().out)
+    return [(set(re.findall(r"(\w+)#", columns)), kind) for columns, kind in found]
+
+
+def sorted_columns(rows, capsys) -> set[str]:
+    (columns,) = [names for names, kind in shuffles(rows, capsys) if kind == "rangepartitioning"]
+    return columns
+
+
+def test_derived_amounts_stay_out_of_the_sort_of_the_facts(spark, awkward_dir, capsys):
+    facts = determination.fact_detail(Ledger.open(spark, awkward_dir))
+    assert not sorted_columns(facts, capsys) & {"line_amount", "expected_tax", "variance"}
