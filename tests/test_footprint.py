@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from levyline import Ledger, queries, sizing
-from levyline.operators import determination
+from levyline.operators import determination, relational
 from levyline.session import settings_applied
 from tests.support import assert_as_defined, values
 
@@ -88,3 +88,18 @@ def sorted_columns(rows, capsys) -> set[str]:
 def test_derived_amounts_stay_out_of_the_sort_of_the_facts(spark, awkward_dir, capsys):
     facts = determination.fact_detail(Ledger.open(spark, awkward_dir))
     assert not sorted_columns(facts, capsys) & {"line_amount", "expected_tax", "variance"}
+
+
+@pytest.mark.parametrize("large", [None, "products", "tax_rates"])
+def test_small_lookups_stay_out_of_the_sort_of_the_facts(spark, awkward_dir, capsys, large):
+    ledger = Ledger.open(spark, awkward_dir)
+    if large:
+        unsized = spark.createDataFrame(ledger[large].rdd, ledger[large].schema)
+        assert not relational.is_small(unsized)
+        ledger = ledger.replace(**{large: unsized})
+    facts = determination.fact_detail(ledger)
+    carried = {None: set(), "products": {"sku"}, "tax_rates": {"sku", "combined_rate"}}
+    assert sorted_columns(facts, capsys) & {"sku", "combined_rate"} == carried[large]
+    assert_as_defined(facts, awkward_dir, "export_fact_detail")
+    keys = values(facts, "txn_date", "invoice_no")
+    assert keys == sorted(keys)
