@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyline.functions.columns import or_zero
 from levyline.operators.ordering import RunningSum, scan
-from levyline.operators.relational import broadcast_if_small
+from levyline.operators.relational import broadcast_if_small, is_small
 from levyline.schema import Table
+from levyline.sources.scratch import COMPACT, stash
 
 UPSERT = "UPSERT"
 
@@ -45,16 +46,41 @@ def apply_changes(stored: DataFrame, decisions: DataFrame, table: Table) -> Data
     An upsert replaces the whole row or inserts it. Any other `change_type` removes it. A small
     log is matched against the stored rows where they lie.
     """
+    if table.sort_key and not is_small(decisions):
+        return _apply_while_sorting(stored, stash(decisions, "decisions", **COMPACT), table)
     key = table.primary_key
     named = broadcast_if_small(decisions.select(key))
-    replaced = stored.join(named, key, "left_semi").select(key, F.lit(UPDATED).alias("origin"))
-    upserts = (
+    kept = stored.join(named, key, "left_anti").select(*table.columns, F.lit(KEPT).alias("origin"))
+    return kept.unionByName(_upserts(decisions, stored.join(named, key, "left_semi"), table))
+
+
+def _apply_while_sorting(stored: DataFrame, decisions: DataFrame, table: Table) -> DataFrame:
+    """`apply_changes` with one shuffle of whole rows, which also serves to save them in order.
+
+    Each outdated row gets a marker that has its sort key and no origin, and so lands beside it.
+    """
+    key = table.primary_key
+    outdated = stored.select(*table.sort_key).join(decisions.select(key), key, "left_semi")
+    outdated = stash(outdated, "outdated-rows", **COMPACT)
+    origin = F.col("origin")
+    return (
+        stored.select(*table.columns, F.lit(KEPT).alias("origin"))
+        .unionByName(_upserts(decisions, outdated, table))
+        .unionByName(outdated, allowMissingColumns=True)
+        .repartitionByRange(*table.sort_key)
+        .withColumn("marked", F.bool_or(origin.isNull()).over(Window.partitionBy(*table.sort_key)))
+        .where(~F.col("marked") | (origin != KEPT))
+        .drop("marked")
+    )
+
+
+def _upserts(decisions: DataFrame, outdated: DataFrame, table: Table) -> DataFrame:
+    replaced = outdated.select(table.primary_key, F.lit(UPDATED).alias("origin"))
+    return (
         decisions.where(is_upsert())
-        .join(replaced, key, "left")
+        .join(replaced, table.primary_key, "left")
         .select(*table.columns, F.coalesce("origin", F.lit(INSERTED)).alias("origin"))
     )
-    kept = stored.join(named, key, "left_anti").select(*table.columns, F.lit(KEPT).alias("origin"))
-    return kept.unionByName(upserts)
 
 
 def number_new_rows(merged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -13,21 +13,25 @@ from levyline.operators.ledger import Ledger
 from levyline.operators.merging import quarantined, usable
 from levyline.operators.remittance import period_totals
 from levyline.schema import INVOICE_LINES
+from levyline.sizing import sized_job
+from levyline.sources.scratch import scratch_scope
 from levyline.sources.tables import output_folder, replacing, save_table, save_tables
 
 
+@sized_job
 def merge_billing_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new, corrected and voided lines into the invoices and lines. Returns the lines."""
     ledger = Ledger.open(spark, data_dir)
-    saved = _save_all(
-        spark,
-        output_folder(spark, data_dir, output_dir, "billing-merge"),
-        invoice_lines=billing_feed.merged_lines(ledger),
-        invoices=billing_feed.merged_invoices(ledger),
-        quarantined_events=quarantined(billing_feed.screen_events(ledger.billing_feed)),
-    )
+    with scratch_scope():
+        saved = _save_all(
+            spark,
+            output_folder(spark, data_dir, output_dir, "billing-merge"),
+            invoice_lines=billing_feed.merged_lines(ledger),
+            invoices=billing_feed.merged_invoices(ledger),
+            quarantined_events=quarantined(billing_feed.screen_events(ledger.billing_feed)),
+        )
     header = ["jurisdiction_id", "txn_date", "exemption_applied"]
     return (
         saved["invoice_lines"]

@@ -6,9 +6,9 @@ from contextlib import contextmanager
 import pytest
 
 from levyline import Ledger, queries, sizing
-from levyline.operators import determination, relational
+from levyline.operators import billing_feed, determination, relational
 from levyline.session import settings_applied
-from tests.support import assert_as_defined, values
+from tests.support import assert_as_defined, bag, values
 
 
 @pytest.fixture
@@ -103,3 +103,25 @@ def test_small_lookups_stay_out_of_the_sort_of_the_facts(spark, awkward_dir, cap
     assert_as_defined(facts, awkward_dir, "export_fact_detail")
     keys = values(facts, "txn_date", "invoice_no")
     assert keys == sorted(keys)
+
+
+def test_a_large_feed_is_merged_and_sorted_in_one_shuffle(spark, books, monkeypatch, capsys):
+    for invoice in (1, 1, 2, None, None):
+        books.line(invoice)
+        books.redeliver("invoice_lines")
+    books.invoice()
+    books.event(line=1)
+    books.event(line=3, kind="VOID")
+    books.event(line=4, transaction_id=7)
+    books.event(line=9)
+    ledger, merges = books.ledger(spark), (billing_feed.merged_lines, billing_feed.merged_invoices)
+    expected = [bag(merge(ledger)) for merge in merges]
+
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines, invoices = (merge(ledger) for merge in merges)
+        moves = shuffles(lines.orderBy("transaction_id", "line_id"), capsys)
+    # The upserts are dealt by key, and then all rows by range.
+    whole_rows = [kind for columns, kind in moves if "unit_price" in columns]
+    assert whole_rows == ["hashpartitioning", "rangepartitioning"]
+    assert [bag(lines), bag(invoices)] == expected
