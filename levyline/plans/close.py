@@ -13,10 +13,12 @@ from levyline.operators.merging import quarantined, usable
 from levyline.operators.relational import union_all
 from levyline.operators.staging import rows_for
 from levyline.schema import STORED, TAX_RETURNS
+from levyline.sizing import sized_job
 from levyline.sources.scratch import scratch_scope
 from levyline.sources.tables import output_folder, replacing, save_table, save_tables
 
 
+@sized_job
 def period_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all inbound tables to a new store. Returns the state scorecard before and after.
 

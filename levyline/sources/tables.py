@@ -122,7 +122,7 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     if name in TABLES and TABLES[name].sort_key:
         rows = rows.orderBy(*TABLES[name].sort_key)
-    rows.write.mode("overwrite").parquet(table_path(folder, name))
+    rows.write.mode("overwrite").parquet(table_path(folder, name), compression="zstd")
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 

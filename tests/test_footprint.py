@@ -2,12 +2,15 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from levyline import Ledger, queries, sizing
 from levyline.operators import billing_feed, determination, relational
 from levyline.session import settings_applied
+from levyline.sources.tables import save_table
 from tests.support import assert_as_defined, bag, values
 
 
@@ -125,3 +128,9 @@ def test_a_large_feed_is_merged_and_sorted_in_one_shuffle(spark, books, monkeypa
     whole_rows = [kind for columns, kind in moves if "unit_price" in columns]
     assert whole_rows == ["hashpartitioning", "rangepartitioning"]
     assert [bag(lines), bag(invoices)] == expected
+
+
+def test_saved_tables_are_tightly_compressed(spark, awkward_dir, out):
+    save_table(Ledger.open(spark, awkward_dir).invoice_lines, out, "invoice_lines")
+    footers = map(pq.read_metadata, Path(out).rglob("part-*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
