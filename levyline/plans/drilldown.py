@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 from levyline.operators.relational import union_all
 from levyline.schema import INVOICE_LINES, INVOICES
 from levyline.session import map_concurrently
+from levyline.sizing import sized_job
 from levyline.sources.blocks import BLOCK, blocks_of, read_blocks
 from levyline.sources.files import child, read_text, write_text
-from levyline.sources.scratch import scratch_scope, stash
+from levyline.sources.scratch import COMPACT
 from levyline.sources.tables import (
     TaxTables,
     empty_table,
@@ -40,7 +41,15 @@ LEDGER_ROW = StructType(
 BLOCKS_FILE = "_BLOCKS"
 ROW_GROUP_BYTES = 8 << 20
 
+# These copies need no shuffle: the join has already brought each invoice's rows together, and the
+# few jurisdictions fill long runs of every file. Short row groups let a lookup skip the rest of a
+# file, and their dictionaries or Bloom filters rule out the files that lack the value.
+SORTED_PER_FILE = ("transaction_id", "jurisdiction_id")
+SHORT_ROW_GROUP_BYTES = 512 << 10
+KEYS_PER_SHORT_ROW_GROUP = 25_000
 
+
+@sized_job
 def ledger_drilldown(
     spark: SparkSession,
     data_dir: str,
@@ -53,11 +62,15 @@ def ledger_drilldown(
     in its month, each under the name of its `lookup`. Of equal sales the lowest `line_id` counts.
     """
     folder = output_folder(spark, data_dir, output_dir, "drilldown")
-    with replacing(spark, folder), scratch_scope():
-        rows = stash(ledger_rows(TaxTables.open(spark, data_dir)), "ledger-rows")
-        n_blocks = rows.count() // rows_per_block + 1
+    with replacing(spark, folder):
+        tables = TaxTables.open(spark, data_dir)
+        n_blocks = max(tables.invoice_lines.count(), tables.invoices.count()) // rows_per_block + 1
+        first, *others = LOOKUP_KEYS.values()
+        # The first copy also keeps the rows that lack its key, because the others are made from it.
+        _save_copy(ledger_rows(tables), folder, first, n_blocks)
+        rows = spark.read.schema(LEDGER_ROW).parquet(_copy_path(folder, first)).drop(BLOCK)
         map_concurrently(
-            spark, lambda key: _save_copy(rows, folder, key, n_blocks), LOOKUP_KEYS.values()
+            spark, lambda key: _save_copy(rows.dropna(subset=key), folder, key, n_blocks), others
         )
         write_text(spark, child(folder, BLOCKS_FILE), str(n_blocks))
         largest = (
@@ -116,12 +129,18 @@ def ledger_rows(tables: TaxTables) -> DataFrame:
 
 
 def _save_copy(rows: DataFrame, folder: str, key: str, n_blocks: int) -> None:
-    in_order = (
-        rows.where(F.col(key).isNotNull())
-        .withColumn(BLOCK, _block(F.col(key), n_blocks))
-        .orderBy(BLOCK, key, "txn_date", "transaction_id", "line_id")
-    )
-    writer = in_order.write.partitionBy(BLOCK).option("parquet.block.size", ROW_GROUP_BYTES)
+    rows = rows.withColumn(BLOCK, _block(F.col(key), n_blocks))
+    order = [BLOCK, key, "txn_date", "transaction_id", "line_id"]
+    if key in SORTED_PER_FILE:
+        in_order = rows.sortWithinPartitions(*order)
+        layout = {
+            "parquet.block.size": SHORT_ROW_GROUP_BYTES,
+            f"parquet.bloom.filter.enabled#{key}": True,
+            f"parquet.bloom.filter.expected.ndv#{key}": KEYS_PER_SHORT_ROW_GROUP,
+        }
+    else:
+        in_order, layout = rows.orderBy(*order), {"parquet.block.size": ROW_GROUP_BYTES}
+    writer = in_order.write.partitionBy(BLOCK).options(**COMPACT, **layout)
     writer.option("partitionOverwriteMode", "static").parquet(_copy_path(folder, key), "overwrite")
 
 

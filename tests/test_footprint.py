@@ -9,6 +9,7 @@ import pytest
 
 from levyline import Ledger, queries, sizing
 from levyline.operators import billing_feed, determination, relational
+from levyline.plans import drilldown
 from levyline.session import settings_applied
 from levyline.sources.tables import save_table
 from tests.support import assert_as_defined, bag, values
@@ -134,3 +135,13 @@ def test_saved_tables_are_tightly_compressed(spark, awkward_dir, out):
     save_table(Ledger.open(spark, awkward_dir).invoice_lines, out, "invoice_lines")
     footers = map(pq.read_metadata, Path(out).rglob("part-*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_the_drilldown_store_is_compact_and_finds_lines_without_an_invoice_id(spark, books, out):
+    books.sale()
+    books.line(None, product_id=7)
+    drilldown.ledger_drilldown(spark, books.save(), out)
+    assert values(drilldown.look_up_ledger(spark, out, "product_id", 7), "line_id") == [2]
+    assert values(drilldown.look_up_ledger(spark, out, "jurisdiction_id", 1), "line_id") == [1]
+    footers = map(pq.read_metadata, Path(out).rglob("part-*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
