@@ -12,9 +12,10 @@ from levyline.functions.columns import or_zero, zero_filled
 from levyline.operators.relational import broadcast_if_small, union_all
 from levyline.plans.store import CONTROL_COLUMNS, control_figures
 from levyline.schema import STORED
+from levyline.sizing import sized_job
 from levyline.sources.csv_files import LINE_END, csv_line, csv_path, read_csv, write_csv_sets
 from levyline.sources.files import child, write_text
-from levyline.sources.scratch import scratch_scope, stash
+from levyline.sources.scratch import COMPACT, scratch_scope, stash
 from levyline.sources.tables import TaxTables, empty_table, output_folder, replacing, save_table
 
 PACKAGES = "packages"
@@ -23,6 +24,7 @@ MANIFEST = "manifest"
 MAX_FOLDER_NAME = 100
 
 
+@sized_job
 def state_audit_packages(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +76,8 @@ def _rows_by_state(tables: TaxTables, states: list[str]) -> dict[str, DataFrame]
         if "jurisdiction_id" in table.columns
     }
     sales = rows["invoices"].select("transaction_id", "package")
-    rows["invoice_lines"] = stash(tables.invoice_lines.join(sales, "transaction_id"), "state-lines")
+    lines = tables.invoice_lines.join(sales, "transaction_id")
+    rows["invoice_lines"] = stash(lines, "state-lines", **COMPACT)
     for name, users in (
         ("products", ["invoice_lines"]),
         ("customers", ["invoices", "exemption_certificates"]),

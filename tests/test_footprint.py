@@ -11,6 +11,7 @@ from levyline import Ledger, queries, sizing
 from levyline.operators import billing_feed, determination, relational
 from levyline.plans import drilldown
 from levyline.session import settings_applied
+from levyline.sources.csv_files import write_csv_sets
 from levyline.sources.tables import save_table
 from tests.support import assert_as_defined, bag, values
 
@@ -145,3 +146,15 @@ def test_the_drilldown_store_is_compact_and_finds_lines_without_an_invoice_id(sp
     assert values(drilldown.look_up_ledger(spark, out, "jurisdiction_id", 1), "line_id") == [1]
     footers = map(pq.read_metadata, Path(out).rglob("part-*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_csv_sets_are_written_without_a_scratch_copy(spark, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    rows = spark.range(40).selectExpr("id % 2 AS side", "id")
+    write_csv_sets({"ids": rows, "none": rows.limit(0)}, out, ["even", "odd"], rows_per_file=7)
+    assert set(shared.rglob("*.parquet")) <= before
+    files = [path.read_text().split() for path in Path(out, "odd", "ids.csv").glob("*.csv")]
+    assert [lines[0] for lines in files] == ["id"] * 3
+    ids = [list(map(int, lines[1:])) for lines in files]
+    assert ids == list(map(sorted, ids)) and sorted(sum(ids, [])) == list(range(1, 40, 2))
