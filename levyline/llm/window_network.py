@@ -66,7 +66,10 @@ class WindowNetwork:
     def __init__(self, shape: Shape, weights: np.ndarray | None = None) -> None:
         cuts = offsets_of(np.array([prod(part) for part in shape.layout]))
         self.shape = shape
-        self.weights = np.zeros(cuts[-1], np.float32) if weights is None else weights
+        weights = np.zeros(cuts[-1], np.float32) if weights is None else weights
+        # An unpickled array has a private copy of its dtype, and passes it on to its products.
+        # np.add.at takes its fast path only for numpy's own, which the view restores.
+        self.weights = weights.view(weights.dtype.type)
         parts = np.split(self.weights, cuts[1:-1])
         (
             self.embeddings,

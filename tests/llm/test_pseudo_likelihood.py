@@ -1,5 +1,6 @@
 """The masked model: exact probabilities and gradients, and what it learns from both sides."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -58,6 +59,14 @@ def test_the_gradient_is_that_of_finite_differences(network):
     assert network.gradient(contexts, tokens) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_broadcast_weights_get_the_native_dtype_back_and_the_same_gradient(network):
+    received = WindowNetwork(SMALL, pickle.loads(pickle.dumps(network.weights)))
+    assert received.to_hidden.dtype is network.weights.dtype
+    tokens = np.arange(SMALL.n_tokens)
+    contexts = SMALL.contexts(tokens, np.array([0, len(tokens)]))
+    assert np.array_equal(received.gradient(contexts, tokens), network.gradient(contexts, tokens))
+
+
 def test_words_are_predicted_from_the_left_and_from_the_right(model):
     tokens, _, offsets = model.lexicon.encode(pa.array([echoing(9999)]))
     chances = np.exp(
